@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from post_analytics.operators import cells as ops
 from post_analytics.operators.posts import normalize_statuses
-from post_analytics.plans.sql_fragments import CELL_COUNTS3, CELLS3, STATUS_POSTS
+from post_analytics.plans.sql_fragments import ALPHABET_SQL, CELL_COUNTS3, CELLS3, STATUS_POSTS
 from post_analytics.session import scratch_path
 from post_analytics.sources.geojson import export_features
-from post_analytics.sources.tables import read_statuses
+from post_analytics.sources.archive import consolidated_to_posts
+from post_analytics.sources.tables import read_archive_windows, read_statuses
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +164,58 @@ SELECT geohash, '' AS shard,
                        'stroke-opacity', 0.5, 'fill', '#ff0000', 'fill-opacity', c::DOUBLE / m))::VARCHAR AS feature
 FROM cells, totals
 """
+
+
+def geohash_heatmap_geojson(spark: SparkSession, data_dir: str, n: int = 3, path: str | None = None) -> DataFrame:
+    """End-to-end heat map of the consolidated archive, written as one GeoJSON FeatureCollection.
+
+    Returns the cells with count, share, scaled share, description and ring.
+    """
+    posts = consolidated_to_posts(read_archive_windows(spark, data_dir))
+    features = ops.features_of(ops.heatmap_cells(posts, n), n)
+    stored = export_features(features, path or scratch_path(spark, "heatmap-geojson"), 0)
+    return stored.select(
+        "geohash", "c", "p", F.col("fill_opacity").alias("p_scaled"), "description", "ring"
+    )
+
+
+GEOHASH_HEATMAP_GEOJSON_SQL = f"""
+WITH posts AS (SELECT location.latitude AS latitude, location.longitude AS longitude FROM archive_windows),
+{CELLS3}, {CELL_COUNTS3}
+SELECT geohash, c, 100.0 * c / t AS p, c::DOUBLE / m AS p_scaled,
+       'geohash: ' || geohash || ', tweets: ' || c::VARCHAR AS description,
+       [[west, north], [east, north], [east, south], [west, south], [west, north]] AS ring
+FROM cells, totals
+"""
+
+
+MULTI_PRECISION_CELLS_SQL = f"""
+WITH {STATUS_POSTS},
+lv AS (SELECT m AS precision, (5 * m + 1) // 2 AS lb, (5 * m) // 2 AS ab FROM range(1, 7) t(m)),
+pts AS (SELECT latitude, longitude FROM posts
+        WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+          AND NOT isnan(latitude) AND NOT isnan(longitude)),
+est AS (SELECT precision, lb, ab, latitude, longitude,
+               360.0::DOUBLE / (1::BIGINT << lb) AS wx, 180.0::DOUBLE / (1::BIGINT << ab) AS wy
+        FROM pts, lv),
+e2 AS (SELECT *, least(floor((longitude + 180) / wx), (1::BIGINT << lb) - 1)::BIGINT AS qx0,
+                 least(floor((latitude + 90) / wy), (1::BIGINT << ab) - 1)::BIGINT AS qy0 FROM est),
+q AS (SELECT *,
+             CASE WHEN longitude < -180 + qx0 * wx THEN qx0 - 1
+                  WHEN qx0 < (1::BIGINT << lb) - 1 AND longitude >= -180 + (qx0 + 1) * wx THEN qx0 + 1
+                  ELSE qx0 END AS qx,
+             CASE WHEN latitude < -90 + qy0 * wy THEN qy0 - 1
+                  WHEN qy0 < (1::BIGINT << ab) - 1 AND latitude >= -90 + (qy0 + 1) * wy THEN qy0 + 1
+                  ELSE qy0 END AS qy
+      FROM e2),
+coded AS (SELECT precision,
+                 list_sum(list_transform(range(5 * precision), lambda p:
+                   CASE WHEN p % 2 = 0 THEN ((qx >> (lb - 1 - p // 2)) & 1) ELSE ((qy >> (ab - 1 - p // 2)) & 1) END
+                   << (5 * precision - 1 - p)))::BIGINT AS code
+          FROM q)
+SELECT precision::INTEGER AS precision,
+       array_to_string(list_transform(range(precision), lambda i:
+         substr({ALPHABET_SQL}, ((code >> (5 * (precision - 1 - i))) & 31)::INTEGER + 1, 1)), '') AS geohash,
+       count(*) AS c
+FROM coded GROUP BY ALL
+"""

@@ -100,6 +100,9 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return post_ops.preview(_posts(spark, data_dir), n)
 
 
+PREVIEW_SQL = f"WITH {STATUS_POSTS} {_POST_SELECT} ORDER BY id LIMIT 20"
+
+
 def window_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status's five-minute window."""
     return windows.assign_window(_posts(spark, data_dir))

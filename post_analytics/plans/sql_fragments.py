@@ -5,6 +5,9 @@ the length-3 geohash by explicit bisection arithmetic. Both are plain text
 used to build the per-job reference statements.
 """
 
+# The geohash base-32 alphabet as an SQL string literal.
+ALPHABET_SQL = "'0123456789bcdefghjkmnpqrstuvwxyz'"
+
 STATUS_POSTS = """
 posts AS (
   SELECT s."user".id AS user_id,

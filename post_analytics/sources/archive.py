@@ -68,14 +68,36 @@ def compact(df: DataFrame, target: str, max_files: int = 100) -> int:
     return df.sparkSession.read.parquet(target).count()
 
 
-def write_window_archive(posts: DataFrame, target: str, window_col: str = "window_end_ms") -> None:
+def write_window_archive(
+    posts: DataFrame,
+    target: str,
+    window_col: str = "window_end_ms",
+    rows_per_file: int = 1_000_000,
+    num_partitions: int | None = None,
+    key: str = "id",
+) -> None:
     """Write posts partitioned by window end, replacing only the windows written.
 
-    Rows are rebalanced by window before writing so each window becomes few
-    files; adaptive execution splits a window that is unusually large.
+    A cheap first pass counts rows per window (one small row per window);
+    each window is then split into ``ceil(rows / rows_per_file)`` groups by a
+    hash of ``key`` and rows are hash-partitioned on (window, group). A
+    window holding a third of all rows is spread over many tasks and files,
+    while ordinary windows still become a single file written in parallel
+    with the others. The per-window table is joined back by broadcast when
+    adaptive execution finds it small, which it is: it grows with the time
+    span, not with the data.
     """
+    spark = posts.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = posts.groupBy(window_col).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__splits")
+    )
+    grouped = posts.join(splits, window_col).withColumn(
+        "__group", F.pmod(F.xxhash64(F.col(key)), F.col("__splits"))
+    )
     (
-        posts.hint("rebalance", window_col)
+        grouped.repartition(n, window_col, "__group")
+        .drop("__splits", "__group")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(window_col)
@@ -85,4 +107,4 @@ def write_window_archive(posts: DataFrame, target: str, window_col: str = "windo
 
 def read_window_archive(spark: SparkSession, root: str) -> DataFrame:
     """Read a window archive; filters on ``window_end_ms`` prune partitions."""
-    return spark.read.parquet(root).select(*POST_COLUMNS, "window_end_ms")
+    return spark.read.parquet(root).select(*POST_COLUMNS, F.col("window_end_ms").cast("long"))

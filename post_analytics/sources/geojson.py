@@ -37,7 +37,7 @@ def feature_json(features: DataFrame) -> F.Column:
 
 
 def feature_rows(features: DataFrame, shard_length: int = 0) -> DataFrame:
-    """``geohash, shard, feature`` (plus ``c`` and ``p`` for ordering) per cell."""
+    """Feature columns plus ``geohash``, ``shard`` (first ``shard_length`` characters) and ``feature`` JSON."""
     if shard_length < 0:
         raise ValueError("shard prefix length must be 0 or more")
     shard = F.substring(F.col("id"), 1, shard_length) if shard_length else F.lit("")
@@ -45,8 +45,7 @@ def feature_rows(features: DataFrame, shard_length: int = 0) -> DataFrame:
         F.col("id").alias("geohash"),
         shard.alias("shard"),
         feature_json(features).alias("feature"),
-        "c",
-        "p",
+        *features.columns,
     )
 
 
