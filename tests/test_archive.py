@@ -3,7 +3,7 @@ import os
 
 from post_analytics.plans.archive import backfill_posts, consolidate
 from post_analytics.schemas import LEGACY_WINDOW
-from post_analytics.sources.archive import read_legacy_window_folders
+from post_analytics.sources.archive import read_legacy_window_folders, read_window_archive
 from tests.rows import status, statuses
 
 
@@ -41,5 +41,9 @@ def test_backfill_partitions_by_window_and_rerun_replaces(spark, scratch):
     out = backfill_posts(statuses(spark, rows), target)
     assert sorted((r.id, r.window_end_ms) for r in out.collect()) == [(1, 300000), (2, 600000)]
     assert sorted(os.listdir(target))[-2:] == ["window_end_ms=300000", "window_end_ms=600000"]
-    again = backfill_posts(statuses(spark, rows[:1]), target)
-    assert sorted((r.id, r.window_end_ms) for r in again.collect()) == [(1, 300000), (2, 600000)]
+    backfill_posts(statuses(spark, rows[:1]), target)
+    table = read_window_archive(spark, target)
+    assert sorted((r.id, r.window_end_ms) for r in table.collect()) == [(1, 300000), (2, 600000)]
+    sliced = table.where("window_end_ms = 600000")
+    assert [r.id for r in sliced.collect()] == [2]
+    assert "PartitionFilters: [isnotnull(window_end_ms" in sliced._jdf.queryExecution().executedPlan().toString()
