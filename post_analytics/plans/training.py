@@ -119,19 +119,23 @@ def _metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
-def train_tree(posts: DataFrame, fraction: float, model_path: str, seed: int = 1) -> TreeTraining:
+def train_tree(
+    posts: DataFrame, fraction: float, model_path: str, seed: int = 1, word2vec: dict | None = None
+) -> TreeTraining:
     """Sample, label, split 70/30, fit tokens, word vectors, label index and tree on the
     training side, evaluate on the test side and save the model.
 
     The training side is read several times while fitting, so it is
     persisted for the fit and released afterwards; returned tables are
     recomputed from the source if used later, and give the same rows.
+    ``word2vec`` overrides word-vector settings (for example ``min_count`` and
+    ``num_partitions`` for corpora whose vocabulary or size outgrow one task).
     """
     sample = sampling.sample_seeded(posts, fraction, seed)
     train, test = sampling.split(with_label(sample), (0.7, 0.3), seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vectors = fx.fit_word_vectors(train, seed=seed)
+        vectors = fx.fit_word_vectors(train, **{"seed": seed, **(word2vec or {})})
         model = models.require_two_classes(models.tree_pipeline(word_vectors=vectors, seed=seed).fit(train))
     finally:
         train.unpersist()
