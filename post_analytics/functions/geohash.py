@@ -213,14 +213,15 @@ def with_geohash_box(df: DataFrame, gh: str, out: str = "box") -> DataFrame:
     return with_box(staged, code, length, out).drop(code, length)
 
 
-def box_ring(box: Column | str) -> Column:
-    """Closed ring of [longitude, latitude] points: NW, NE, SE, SW, NW."""
+def box_ring(box: Column | str, counter_clockwise: bool = False) -> Column:
+    """Closed ring of [longitude, latitude] points.
+
+    By default NW, NE, SE, SW, NW (clockwise). ``counter_clockwise`` gives
+    NW, SW, SE, NE, NW, the exterior-ring orientation RFC 7946 recommends.
+    """
     box = _col(box)
     west, south, east, north = (box[f] for f in ("west", "south", "east", "north"))
-    return F.array(
-        F.array(west, north),
-        F.array(east, north),
-        F.array(east, south),
-        F.array(west, south),
-        F.array(west, north),
-    )
+    corners = [(west, north), (east, north), (east, south), (west, south)]
+    if counter_clockwise:
+        corners = [corners[0]] + corners[:0:-1]
+    return F.array(*[F.array(x, y) for x, y in corners + corners[:1]])

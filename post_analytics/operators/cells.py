@@ -118,7 +118,7 @@ def cell_polygons(posts: DataFrame, n: int = 3) -> DataFrame:
     return boxed.select("geohash", box_ring("box").alias("ring"))
 
 
-def features_of(cells: DataFrame, n: int) -> DataFrame:
+def features_of(cells: DataFrame, n: int, counter_clockwise: bool = False) -> DataFrame:
     """Styled map features from heat-map cells (``geohash, c, p, p_scaled``).
 
     Keeps ``c`` and ``p`` for ordering. Uses the ``cell`` code when present.
@@ -133,7 +133,7 @@ def features_of(cells: DataFrame, n: int) -> DataFrame:
         F.lit(0.5).alias("stroke_opacity"),
         F.lit("#ff0000").alias("fill"),
         F.col("p_scaled").alias("fill_opacity"),
-        box_ring("box").alias("ring"),
+        box_ring("box", counter_clockwise).alias("ring"),
         "c",
         "p",
     )

@@ -18,7 +18,7 @@ from post_analytics.sources.archive import (
     legacy_windows_to_posts,
     write_window_archive,
 )
-from post_analytics.sources.tables import read_archive_windows, read_statuses
+from post_analytics.sources.tables import read_archive_windows, read_statuses, table_path
 from post_analytics.plans.sql_fragments import STATUS_POSTS
 
 
@@ -60,8 +60,15 @@ def consolidate(windows: DataFrame, target: str, max_files: int = 100) -> Consol
 
 
 def consolidate_archive(spark: SparkSession, data_dir: str, target: str | None = None, max_files: int = 100) -> DataFrame:
-    """Consolidate the archive windows (to a new shared folder by default) and return the table."""
+    """Consolidate the archive windows (to a new shared folder by default) and return the table.
+
+    The target may not lie inside the source: overwriting it would delete
+    input that is still being read.
+    """
+    source = table_path(data_dir, "archive_windows").rstrip("/")
     target = target or scratch_path(spark, "consolidated")
+    if target.rstrip("/") == source or target.startswith(source + "/"):
+        raise ValueError(f"compaction target {target} lies inside its source {source}")
     return consolidate(read_archive_windows(spark, data_dir), target, max_files).table
 
 

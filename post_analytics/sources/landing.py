@@ -47,9 +47,10 @@ def is_status(parsed: str = "status") -> Column:
 def status_rows(parsed_lines: DataFrame, parsed: str = "status") -> DataFrame:
     """Typed status rows of the lines that are statuses."""
     s = F.col(parsed)
+    line_no = F.col("line_no") if "line_no" in parsed_lines.columns else F.lit(None).cast("long")
     return parsed_lines.where(is_status(parsed)).select(
         "path",
-        "line_no",
+        line_no.alias("line_no"),
         s["id"].alias("id"),
         s["user"]["id"].alias("user_id"),
         s["user"]["screen_name"].alias("screen_name"),
@@ -107,3 +108,11 @@ def lines_to_posts(lines: DataFrame) -> DataFrame:
 def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
     """Landed ``.jsonl`` files as ``(path, value)`` lines, for replays of a landing zone."""
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
+
+
+def stream_landed_text(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed ``.jsonl`` files as a stream of ``(path, value)`` lines; each new file is read once."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).select(F.col("_metadata.file_path").alias("path"), "value")

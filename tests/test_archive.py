@@ -1,6 +1,8 @@
 import glob
 import os
 
+import pytest
+
 from post_analytics.plans.archive import backfill_posts, consolidate
 from post_analytics.schemas import LEGACY_WINDOW
 from post_analytics.sources.archive import read_legacy_window_folders, read_window_archive
@@ -47,3 +49,11 @@ def test_backfill_partitions_by_window_and_rerun_replaces(spark, scratch):
     sliced = table.where("window_end_ms = 600000")
     assert [r.id for r in sliced.collect()] == [2]
     assert "PartitionFilters: [isnotnull(window_end_ms" in sliced._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compaction_refuses_a_target_inside_its_source(spark, data_root):
+    from post_analytics.plans.archive import consolidate_archive
+
+    source = f"{data_root}/sf0.001"
+    with pytest.raises(ValueError):
+        consolidate_archive(spark, source, target=f"{source}/archive_windows.parquet/out")

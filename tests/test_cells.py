@@ -60,3 +60,10 @@ def test_single_collection(spark, scratch):
     export_geojson(_posts(spark), scratch, n=3, shard_length=0)
     text = "".join(open(f).read() for f in glob.glob(f"{scratch}/collections/collection=all/part-*"))
     assert len(json.loads(text)["features"]) == cells.cell_counts(_posts(spark), 3).count()
+
+
+def test_counter_clockwise_ring(spark):
+    feats = cells.features_of(cells.heatmap_cells(_posts(spark), 1), 1, counter_clockwise=True).collect()
+    for f in feats:
+        (w, n), (w2, s), (e, s2), (e2, n2), last = f.ring
+        assert (w, n) == tuple(last) and w == w2 and s == s2 and e == e2 and n == n2 and s < n and w < e

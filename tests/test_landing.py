@@ -1,3 +1,5 @@
+import os
+
 from post_analytics.sources.landing import lines_to_posts, parse_status_lines, reject_status_lines
 
 # Made-up landed lines, including the kinds of damage a collector produces.
@@ -49,3 +51,16 @@ def test_post_time_falls_back_to_text_date(spark):
     assert str(posts[5].created_at) == "2026-03-02 00:29:16"
     assert posts[1].location.asDict() == {"latitude": 20.25, "longitude": 10.5}
     assert posts[1].has_media and not posts[5].has_media
+
+
+def test_landed_text_files_stream(spark, scratch):
+    from post_analytics.sources.landing import stream_landed_text
+    from post_analytics.streaming.jobs import start_status_read
+    from post_analytics.streaming.sinks import run_to_end
+
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.jsonl", "w") as f:
+        f.write("\n".join(LINES[:5]) + "\n")
+    q = start_status_read(stream_landed_text(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
+    run_to_end(q)
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 3, 5]

@@ -41,3 +41,13 @@ def test_correct_and_incorrect_partition_the_rows(spark):
     assert (row.n, row.n_correct, row.n_incorrect) == (5, 3, 2)
     empty = evaluation.accuracy(df.limit(0)).first()
     assert empty.n == 0 and empty.accuracy is None
+
+
+def test_accuracy_equals_spark_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    rows = [(float(i % 2), float((i // 3) % 2)) for i in range(100)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    ours = evaluation.accuracy(df).first().accuracy
+    theirs = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(df)
+    assert abs(ours - theirs) < 1e-12
