@@ -6,9 +6,10 @@ are left out of cells and totals.
 
 Plans are built so that the posts are scanned and shuffled once: rows are
 reduced to a ``long`` cell code, counted with partial (map-side) aggregation,
-and text, boxes and features are made once per cell afterwards. Totals are a
-one-row aggregate of the cell table joined back by broadcast: never a window
-over all cells, which would pull every cell into one task.
+and text, boxes and features are made once per cell afterwards. Totals are
+scalar subqueries over the cell table: Spark merges them into one aggregate,
+reuses the cell-count shuffle for it and hands each task the two numbers. No
+join and no window over all cells, which would pull every cell into one task.
 """
 
 from __future__ import annotations
@@ -55,27 +56,31 @@ def cell_counts(posts: DataFrame, n: int = 3) -> DataFrame:
     return _counted_cells(posts, n).select("geohash", "c")
 
 
-def _with_totals(cells: DataFrame) -> DataFrame:
-    """Attach ``total`` (sum of c) and ``max_c`` to every cell through a one-row broadcast."""
-    totals = cells.agg(F.sum("c").alias("total"), F.max("c").alias("max_c"))
-    return cells.crossJoin(F.broadcast(totals))
+def _total(cells: DataFrame) -> F.Column:
+    """T, the posts with a cell, as a scalar subquery over the cell table."""
+    return cells.select(F.sum("c")).scalar()
+
+
+def _largest(cells: DataFrame) -> F.Column:
+    """M, the largest cell count, as a scalar subquery over the cell table."""
+    return cells.select(F.max("c")).scalar()
 
 
 def cell_share(posts: DataFrame, n: int = 3) -> DataFrame:
     """Cells with ``p`` = 100 * c / T, T the posts with a cell."""
-    cells = _with_totals(_counted_cells(posts, n))
-    return cells.select("geohash", "c", (F.lit(100.0) * F.col("c") / F.col("total")).alias("p"))
+    cells = _counted_cells(posts, n)
+    return cells.select("geohash", "c", (F.lit(100.0) * F.col("c") / _total(cells)).alias("p"))
 
 
 def heatmap_cells(posts: DataFrame, n: int) -> DataFrame:
     """Heat-map cells keeping the ``cell`` code, for building features."""
-    cells = _with_totals(_counted_cells(posts, n))
+    cells = _counted_cells(posts, n)
     return cells.select(
         "cell",
         "geohash",
         "c",
-        (F.lit(100.0) * F.col("c") / F.col("total")).alias("p"),
-        (F.col("c") / F.col("max_c")).alias("p_scaled"),
+        (F.lit(100.0) * F.col("c") / _total(cells)).alias("p"),
+        (F.col("c") / _largest(cells)).alias("p_scaled"),
     )
 
 

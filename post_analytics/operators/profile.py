@@ -23,22 +23,21 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The mean is taken over exact decimal values, because sums of 64-bit ids
     overflow a ``long``. The deviation is computed on values centred on the
-    column minimum (a one-row aggregate, broadcast back): ids near 2**61
-    lose their low bits as doubles, centred differences do not.
+    column minimum (a scalar subquery): ids near 2**61 lose their low bits
+    as doubles, centred differences do not.
     """
-    pivots = df.agg(*[F.min(c).cast("decimal(20,0)").alias(f"pivot{i}") for i, c in enumerate(columns)])
-    centred = df.select(*columns).crossJoin(F.broadcast(pivots))
+    pivots = {i: df.select(F.min(c).cast("decimal(20,0)")).scalar() for i, c in enumerate(columns)}
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c)
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x.cast("decimal(38,0)")).cast("double").alias(f"mean{i}"),
-            F.stddev_samp((x.cast("decimal(20,0)") - F.col(f"pivot{i}")).cast("double")).alias(f"sd{i}"),
+            F.stddev_samp((x.cast("decimal(20,0)") - pivots[i]).cast("double")).alias(f"sd{i}"),
             F.min(x).cast("long").alias(f"min{i}"),
             F.max(x).cast("long").alias(f"max{i}"),
         ]
-    stats = centred.agg(*aggs)
+    stats = df.agg(*aggs)
     rows = F.explode(
         F.array(
             *[

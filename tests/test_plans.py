@@ -21,8 +21,8 @@ def _posts(spark, data_root):
 def test_heatmap_plan(spark, data_root):
     plan = _plan(cells.heatmap(_posts(spark, data_root), 3))
     assert not any(node in plan for node in PYTHON_NODES)
-    assert "Broadcast" in plan
-    # The totals branch reuses the cell-count shuffle: posts are scanned once.
+    assert "Join" not in plan and "Subquery" in plan
+    # The totals subquery reuses the cell-count shuffle: posts are scanned once.
     assert "ReusedExchange" in plan
     scans = [line for line in plan.split("\n") if "ReadSchema" in line]
     assert scans and all("text" not in s.split("ReadSchema")[1] for s in scans)
