@@ -10,7 +10,6 @@ directly for continuous operation with the one-minute trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from post_analytics.operators import models
 from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
@@ -18,7 +17,7 @@ from post_analytics.plans.training import _consolidated, train_linear, train_tre
 from post_analytics.session import scratch_path
 from post_analytics.sources.tables import stream_table
 from post_analytics.streaming import jobs
-from post_analytics.streaming.sinks import read_latest, run_to_end
+from post_analytics.streaming.sinks import read_latest, read_output, run_to_end, start_files, start_upserts
 
 UNTIL_DONE = {"availableNow": True}
 
@@ -28,27 +27,32 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{root}/table", f"{root}/checkpoint"
 
 
+def _run_files(spark: SparkSession, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    path, checkpoint = _folders(spark, name)
+    run_to_end(start_files(rows, path, checkpoint, UNTIL_DONE, partition_by))
+    return read_output(spark, path, rows.schema)
+
+
+def _run_upserts(spark: SparkSession, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    path, checkpoint = _folders(spark, name)
+    run_to_end(start_upserts(rows, path, checkpoint, UNTIL_DONE))
+    return read_latest(spark, path, keys, rows.schema)
+
+
 def status_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed status rows of every landed status line, read as a stream."""
-    path, checkpoint = _folders(spark, "status-stream")
-    run_to_end(jobs.start_status_read(stream_table(spark, data_dir, "status_lines"), path, checkpoint, UNTIL_DONE))
-    return spark.read.parquet(path)
+    return _run_files(spark, "status-stream", jobs.status_rows(stream_table(spark, data_dir, "status_lines")))
 
 
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post archive written by the streaming archiver from landed lines."""
-    path, checkpoint = _folders(spark, "archive-stream")
-    run_to_end(jobs.start_archive(stream_table(spark, data_dir, "status_lines"), path, checkpoint, UNTIL_DONE))
-    return spark.read.parquet(path).select(
-        "user_id", "id", "text", "location", "has_media", "created_at", F.col("window_end_ms").cast("long")
-    )
+    rows = jobs.archive_rows(stream_table(spark, data_dir, "status_lines"))
+    return _run_files(spark, "archive-stream", rows, ("window_end_ms",)).select(*rows.columns)
 
 
 def stream_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30% per-window sample of streamed statuses."""
-    path, checkpoint = _folders(spark, "stream-sample")
-    run_to_end(jobs.start_sample(stream_table(spark, data_dir, "statuses"), path, checkpoint, UNTIL_DONE))
-    return spark.read.parquet(path)
+    return _run_files(spark, "stream-sample", jobs.sample_rows(stream_table(spark, data_dir, "statuses")))
 
 
 def stream_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -57,18 +61,13 @@ def stream_score(spark: SparkSession, data_dir: str, model_path: str | None = No
         model = train_linear(_consolidated(spark, data_dir)).model
         model_path = models.save_model(model, scratch_path(spark, "linear-model"))
     model = models.load_model(model_path)
-    path, checkpoint = _folders(spark, "stream-score")
-    run_to_end(jobs.start_scoring(stream_table(spark, data_dir, "statuses"), model, path, checkpoint, UNTIL_DONE))
-    return spark.read.parquet(path)
+    return _run_files(spark, "stream-score", jobs.scored_rows(stream_table(spark, data_dir, "statuses"), model))
 
 
 def stream_window_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-model, per-window accuracy of the stored scores, read as a stream."""
-    path, checkpoint = _folders(spark, "window-accuracy")
-    run_to_end(jobs.start_window_accuracy(stream_table(spark, data_dir, "media_scores"), path, checkpoint, UNTIL_DONE))
-    return read_latest(spark, path, ["model_id", "window_start"]).select(
-        "model_id", "window_start", "window_end", "n", "n_correct", "accuracy", "error"
-    )
+    rows = jobs.window_accuracy(stream_table(spark, data_dir, "media_scores"), ("model_id",))
+    return _run_upserts(spark, "window-accuracy", rows, ["model_id", "window_start"]).select(*rows.columns)
 
 
 STREAM_WINDOW_ACCURACY_SQL = """
@@ -87,16 +86,16 @@ def live_media_monitor(spark: SparkSession, data_dir: str, model_path: str | Non
     if model_path is None:
         model_path = train_tree(_consolidated(spark, data_dir), 1.0, scratch_path(spark, "tree-model")).model_path
     model = models.load_model(model_path, require_tree=True)
-    path, checkpoint = _folders(spark, "live-monitor")
-    run_to_end(jobs.start_monitor(stream_table(spark, data_dir, "statuses"), model, path, checkpoint, UNTIL_DONE))
-    return read_latest(spark, path, ["window_start"]).select("window_start", "window_end", "n", "accuracy", "error")
+    rows = jobs.monitor_rows(stream_table(spark, data_dir, "statuses"), model)
+    return _run_upserts(spark, "live-monitor", rows, ["window_start"]).select(
+        "window_start", "window_end", "n", "accuracy", "error"
+    )
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final word counts per five-minute window of streamed statuses."""
-    path, checkpoint = _folders(spark, "stream-words")
-    run_to_end(jobs.start_word_counts(stream_table(spark, data_dir, "statuses"), path, checkpoint, UNTIL_DONE))
-    return read_latest(spark, path, ["window_start", "word"])
+    rows = jobs.word_count_rows(stream_table(spark, data_dir, "statuses"))
+    return _run_upserts(spark, "stream-words", rows, ["window_start", "word"]).select(*rows.columns)
 
 
 STREAM_WORD_COUNTS_SQL = """
@@ -110,9 +109,8 @@ SELECT window_start, word, count(*) AS c FROM w GROUP BY window_start, word
 
 def stream_cell_counts(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Final posts per geohash cell per five-minute window of streamed statuses."""
-    path, checkpoint = _folders(spark, "stream-cells")
-    run_to_end(jobs.start_cell_counts(stream_table(spark, data_dir, "statuses"), path, checkpoint, n, UNTIL_DONE))
-    return read_latest(spark, path, ["window_start", "geohash"])
+    rows = jobs.cell_count_rows(stream_table(spark, data_dir, "statuses"), n)
+    return _run_upserts(spark, "stream-cells", rows, ["window_start", "geohash"]).select(*rows.columns)
 
 
 STREAM_CELL_COUNTS_SQL = f"""
@@ -122,8 +120,6 @@ FROM located GROUP BY 1, 2
 """
 
 
-STREAM_SAMPLE_COLUMNS = ["id", "text", "window_start", "window_end"]
-
 
 ARCHIVE_STREAM_SQL = """
 WITH v AS (SELECT value FROM status_lines WHERE json_valid(value)),

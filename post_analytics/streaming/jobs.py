@@ -1,8 +1,8 @@
 """Streaming jobs: reading landed lines, the archive, sampling, scoring,
 per-window accuracy, the live model monitor and live windowed counts.
 
-Each ``start_*`` function builds the streaming plan and starts it; the
-``read_*`` companions read what a job has written. Windows are epoch-aligned
+Each job has a builder returning its streaming DataFrame (whose schema is
+the output table's) and a ``start_*`` function that starts it into a sink. Windows are epoch-aligned
 five-minute event-time windows on ``created_at``; aggregates keep state until
 the watermark passes ``lateness`` behind the latest event time seen, so rows
 arriving up to that late still count in their own window.
@@ -11,7 +11,7 @@ arriving up to that late still count in their own window.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,9 +30,19 @@ SAMPLE_FRACTION = 0.3
 SAMPLE_PURPOSE = "window-sample"
 
 
+def status_rows(lines: DataFrame) -> DataFrame:
+    """Typed status rows of streamed landed lines."""
+    return parse_status_lines(lines)
+
+
 def start_status_read(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Parse streamed landed lines into typed status rows, appended to ``path``."""
-    return start_files(parse_status_lines(lines), path, checkpoint, trigger)
+    return start_files(status_rows(lines), path, checkpoint, trigger)
+
+
+def archive_rows(lines: DataFrame) -> DataFrame:
+    """Geotagged posts of streamed landed lines with their window end."""
+    return geotagged(lines_to_posts(lines)).withColumn("window_end_ms", window_end_ms("created_at"))
 
 
 def start_archive(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -40,8 +50,7 @@ def start_archive(lines: DataFrame, path: str, checkpoint: str, trigger: dict |
 
     Stateless: late rows are kept and land in their own window's partition.
     """
-    posts = geotagged(lines_to_posts(lines)).withColumn("window_end_ms", window_end_ms("created_at"))
-    return start_files(posts, path, checkpoint, trigger, partition_by=("window_end_ms",))
+    return start_files(archive_rows(lines), path, checkpoint, trigger, partition_by=("window_end_ms",))
 
 
 def window_sample(posts: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 1) -> DataFrame:
@@ -51,18 +60,27 @@ def window_sample(posts: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
     return kept.withColumns({"window_start": w.start, "window_end": w.end})
 
 
+def sample_rows(statuses: DataFrame) -> DataFrame:
+    """The 30% per-window sample of streamed posts."""
+    return window_sample(normalize_statuses(statuses)).select("id", "text", "window_start", "window_end")
+
+
 def start_sample(statuses: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stream the 30% per-window sample of posts the live scorer works on."""
-    sampled = window_sample(normalize_statuses(statuses)).select("id", "text", "window_start", "window_end")
-    return start_files(sampled, path, checkpoint, trigger)
+    return start_files(sample_rows(statuses), path, checkpoint, trigger)
+
+
+def scored_rows(statuses: DataFrame, model: PipelineModel) -> DataFrame:
+    """Streamed posts with label and prediction (in label terms)."""
+    labelled = with_label(normalize_statuses(statuses)).select("id", "text", "label")
+    return score(model, labelled).select("id", "label", "prediction")
 
 
 def start_scoring(
     statuses: DataFrame, model: PipelineModel, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Label and score streamed posts with ``model``; predictions are in label terms."""
-    labelled = with_label(normalize_statuses(statuses)).select("id", "text", "label")
-    return start_files(score(model, labelled).select("id", "label", "prediction"), path, checkpoint, trigger)
+    return start_files(scored_rows(statuses, model), path, checkpoint, trigger)
 
 
 def window_accuracy(scored: DataFrame, by: tuple[str, ...] = (), lateness: str = LATENESS) -> DataFrame:
@@ -93,6 +111,19 @@ def start_window_accuracy(
     return start_upserts(window_accuracy(scores, ("model_id",), lateness), path, checkpoint, trigger)
 
 
+def monitor_rows(
+    statuses: DataFrame,
+    model: PipelineModel,
+    lateness: str = LATENESS,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = 1,
+) -> DataFrame:
+    """Per-window accuracy of ``model`` on a repeatable sample of each window's posts."""
+    sampled = window_sample(with_label(normalize_statuses(statuses)), fraction, seed)
+    scored = score(model, sampled.select("id", "text", "label", "created_at"))
+    return window_accuracy(scored, (), lateness)
+
+
 def start_monitor(
     statuses: DataFrame,
     model: PipelineModel,
@@ -104,15 +135,11 @@ def start_monitor(
     seed: int = 1,
 ) -> StreamingQuery:
     """The live model monitor: sample 30% of each window, score, and keep per-window accuracy."""
-    sampled = window_sample(with_label(normalize_statuses(statuses)), fraction, seed)
-    scored = score(model, sampled.select("id", "text", "label", "created_at"))
-    return start_upserts(window_accuracy(scored, (), lateness), path, checkpoint, trigger)
+    return start_upserts(monitor_rows(statuses, model, lateness, fraction, seed), path, checkpoint, trigger)
 
 
-def start_word_counts(
-    statuses: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, lateness: str = LATENESS
-) -> StreamingQuery:
-    """Live word counts per window (words split at single spaces)."""
+def word_count_rows(statuses: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Word counts per window of streamed posts (words split at single spaces)."""
     posts = normalize_statuses(statuses).withWatermark("created_at", lateness)
     w = window_of("created_at", WINDOW)
     counts = (
@@ -120,13 +147,18 @@ def start_word_counts(
         .groupBy("window", "word")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    return start_upserts(counts.select(F.col("window.start").alias("window_start"), "word", "c"), path, checkpoint, trigger)
+    return counts.select(F.col("window.start").alias("window_start"), "word", "c")
 
 
-def start_cell_counts(
-    statuses: DataFrame, path: str, checkpoint: str, n: int = 3, trigger: dict | None = None, lateness: str = LATENESS
+def start_word_counts(
+    statuses: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, lateness: str = LATENESS
 ) -> StreamingQuery:
-    """Live heat map: posts per geohash cell per window."""
+    """Live word counts per window."""
+    return start_upserts(word_count_rows(statuses, lateness), path, checkpoint, trigger)
+
+
+def cell_count_rows(statuses: DataFrame, n: int = 3, lateness: str = LATENESS) -> DataFrame:
+    """Posts per geohash cell per window of streamed posts."""
     check_length(n)
     posts = with_cells(normalize_statuses(statuses).withWatermark("created_at", lateness), n)
     w = window_of("created_at", WINDOW)
@@ -135,13 +167,11 @@ def start_cell_counts(
         .groupBy(w.alias("window"), "cell")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    return start_upserts(
-        counts.select(F.col("window.start").alias("window_start"), code_to_geohash("cell", n).alias("geohash"), "c"),
-        path,
-        checkpoint,
-        trigger,
-    )
+    return counts.select(F.col("window.start").alias("window_start"), code_to_geohash("cell", n).alias("geohash"), "c")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def start_cell_counts(
+    statuses: DataFrame, path: str, checkpoint: str, n: int = 3, trigger: dict | None = None, lateness: str = LATENESS
+) -> StreamingQuery:
+    """Live heat map: posts per geohash cell per window."""
+    return start_upserts(cell_count_rows(statuses, n, lateness), path, checkpoint, trigger)

@@ -15,6 +15,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from post_analytics.sources.tables import path_exists
 
 ONE_MINUTE = {"processingTime": "1 minute"}
 BATCH_COLUMN = "batch_id"
@@ -27,8 +30,17 @@ def upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Final value per key of an upsert-by-batch table."""
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows a file-sink job has committed; empty (with ``schema``) before its first batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Final value per key of an upsert-by-batch table (empty, with ``schema``, before any batch)."""
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     table = spark.read.parquet(path)
     values = [c for c in table.columns if c not in (*keys, BATCH_COLUMN)]
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))

@@ -85,3 +85,19 @@ def test_monitor_counts_each_window_on_its_own(spark, scratch):
     assert all(m.window_end - m.window_start == dt.timedelta(minutes=5) for m in metrics)
     sampled = jobs.window_sample(normalize_statuses(statuses(spark, rows))).count()
     assert sum(m.n for m in metrics) == sampled
+
+
+def test_outputs_read_empty_before_any_input(spark, scratch):
+    import os
+
+    from post_analytics.streaming.sinks import read_output, start_files, start_upserts
+
+    os.makedirs(f"{scratch}/statuses.parquet")
+    rows = jobs.word_count_rows(stream_table(spark, scratch, "statuses"))
+    run_to_end(start_upserts(rows, f"{scratch}/counts", f"{scratch}/ck1", ONCE))
+    counts = read_latest(spark, f"{scratch}/counts", ["window_start", "word"], rows.schema)
+    assert counts.count() == 0 and counts.columns == ["window_start", "word", "c"]
+    sample = jobs.sample_rows(stream_table(spark, scratch, "statuses"))
+    run_to_end(start_files(sample, f"{scratch}/sample", f"{scratch}/ck2", ONCE))
+    got = read_output(spark, f"{scratch}/sample", sample.schema)
+    assert got.count() == 0 and got.columns == ["id", "text", "window_start", "window_end"]
