@@ -32,8 +32,8 @@ def test_consolidation_keeps_every_row_and_replaces(spark, scratch):
 def test_legacy_window_folders(spark, scratch):
     w = _windows(spark)
     for ms in (300000, 600000):
-        w.where(f"window_ms = {ms}").drop("window_ms").write.parquet(f"{scratch}/tweets/{ms}.parquet")
-    got = read_legacy_window_folders(spark, f"{scratch}/tweets")
+        w.where(f"window_ms = {ms}").drop("window_ms").write.parquet(f"{scratch}/windows/{ms}.parquet")
+    got = read_legacy_window_folders(spark, f"{scratch}/windows")
     assert sorted((r.window_ms, r.id) for r in got.collect()) == [(300000, 10), (300000, 10), (600000, 10), (600000, 11)]
 
 

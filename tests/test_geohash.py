@@ -80,7 +80,7 @@ def test_point_lies_in_its_cell_and_prefixes_nest(spark, pts):
         assert r.gh7.startswith(r.gh4)
 
 
-def test_bisection_agrees_with_reference_loop(spark):
+def test_encoding_agrees_with_plain_bisection(spark):
     import random
 
     rng = random.Random(7)
