@@ -68,6 +68,11 @@ def compact(df: DataFrame, target: str, max_files: int = 100) -> int:
     return df.sparkSession.read.parquet(target).count()
 
 
+# Largest per-window split table that is broadcast: two million windows is
+# about nineteen years of five-minute windows, a few tens of megabytes.
+MAX_BROADCAST_WINDOWS = 2_000_000
+
+
 def write_window_archive(
     posts: DataFrame,
     target: str,
@@ -75,23 +80,30 @@ def write_window_archive(
     rows_per_file: int = 1_000_000,
     num_partitions: int | None = None,
     key: str = "id",
+    max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
 ) -> None:
     """Write posts partitioned by window end, replacing only the windows written.
 
-    A cheap first pass counts rows per window (one small row per window);
-    each window is then split into ``ceil(rows / rows_per_file)`` groups by a
-    hash of ``key`` and rows are hash-partitioned on (window, group). A
-    window holding a third of all rows is spread over many tasks and files,
-    while ordinary windows still become a single file written in parallel
-    with the others. The per-window table is joined back by broadcast when
-    adaptive execution finds it small, which it is: it grows with the time
-    span, not with the data.
+    A first pass counts rows per window (one small row per window) and is
+    checkpointed; each window is then split into ``ceil(rows / rows_per_file)``
+    groups by a hash of ``key`` and rows are hash-partitioned on
+    (window, group). A window holding a third of all rows is spread over many
+    tasks and files, while ordinary windows still become a single file
+    written in parallel with the others.
+
+    The split table grows with the time span, not with the data. It is
+    broadcast when it has at most ``max_broadcast_windows`` rows, so the posts
+    are shuffled only once, for the write; a larger table is joined normally.
     """
     spark = posts.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splits = posts.groupBy(window_col).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__splits")
+    splits = (
+        posts.groupBy(window_col)
+        .agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__splits"))
+        .checkpoint()
     )
+    if splits.count() <= max_broadcast_windows:
+        splits = F.broadcast(splits)
     grouped = posts.join(splits, window_col).withColumn(
         "__group", F.pmod(F.xxhash64(F.col(key)), F.col("__splits"))
     )
