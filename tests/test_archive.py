@@ -57,3 +57,20 @@ def test_compaction_refuses_a_target_inside_its_source(spark, data_root):
     source = f"{data_root}/sf0.001"
     with pytest.raises(ValueError):
         consolidate_archive(spark, source, target=f"{source}/archive_windows.parquet/out")
+
+
+def test_hot_window_is_split_over_several_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from post_analytics.sources.archive import write_window_archive
+
+    # One window holds most rows; the others hold one row each.
+    hot = spark.range(300).select(F.col("id"), F.lit(300000).cast("long").alias("window_end_ms"))
+    cold = spark.range(1000, 1010).select(F.col("id"), (F.col("id") * 300000).alias("window_end_ms"))
+    rows = hot.unionByName(cold)
+    write_window_archive(rows, f"{scratch}/t", rows_per_file=50, num_partitions=8)
+    hot_files = glob.glob(f"{scratch}/t/window_end_ms=300000/*.parquet")
+    assert len(hot_files) > 1
+    assert all(len(glob.glob(f"{scratch}/t/window_end_ms={w}/*.parquet")) == 1 for w in range(300000000, 303000000, 300000))
+    back = spark.read.parquet(f"{scratch}/t")
+    assert back.count() == 310 and back.select("id").distinct().count() == 310

@@ -67,3 +67,16 @@ def test_counter_clockwise_ring(spark):
     for f in feats:
         (w, n), (w2, s), (e, s2), (e2, n2), last = f.ring
         assert (w, n) == tuple(last) and w == w2 and s == s2 and e == e2 and n == n2 and s < n and w < e
+
+
+def test_top_per_group_ranks_with_ties(spark):
+    from post_analytics.operators.words import top_per_group
+
+    rows = [("a", w, c) for w, c in [("p", 5), ("q", 5), ("r", 5), ("s", 3), ("t", 1)]] + [("b", "x", 2)]
+    df = spark.createDataFrame(rows, "g string, word string, c long")
+    got = top_per_group(df, "g", 2, "c", "word").collect()
+    a = sorted((r.c, r.rank) for r in got if r.g == "a")
+    assert a == [(5, 1), (5, 1)]
+    assert [(r.word, r.rank) for r in got if r.g == "b"] == [("x", 1)]
+    three = sorted((r.c, r.rank) for r in top_per_group(df, "g", 4, "c", "word").collect() if r.g == "a")
+    assert three == [(3, 4), (5, 1), (5, 1), (5, 1)]
