@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from post_analytics.operators import models
 from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
-from post_analytics.plans.training import _consolidated, train_linear, train_tree
+from post_analytics.plans.training import consolidated_posts, train_linear, train_tree
 from post_analytics.session import scratch_path
 from post_analytics.sources.tables import stream_table
 from post_analytics.streaming import jobs
@@ -58,7 +58,7 @@ def stream_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Streamed statuses scored with a saved model (by default, a linear model trained on the archive)."""
     if model_path is None:
-        model = train_linear(_consolidated(spark, data_dir)).model
+        model = train_linear(consolidated_posts(spark, data_dir)).model
         model_path = models.save_model(model, scratch_path(spark, "linear-model"))
     model = models.load_model(model_path)
     return _run_files(spark, "stream-score", jobs.scored_rows(stream_table(spark, data_dir, "statuses"), model))
@@ -84,7 +84,7 @@ FROM s GROUP BY model_id, ws
 def live_media_monitor(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Per-window accuracy of a saved tree model on a 30% sample of all streamed statuses."""
     if model_path is None:
-        model_path = train_tree(_consolidated(spark, data_dir), 1.0, scratch_path(spark, "tree-model")).model_path
+        model_path = train_tree(consolidated_posts(spark, data_dir), 1.0, scratch_path(spark, "tree-model")).model_path
     model = models.load_model(model_path, require_tree=True)
     rows = jobs.monitor_rows(stream_table(spark, data_dir, "statuses"), model)
     return _run_upserts(spark, "live-monitor", rows, ["window_start"]).select(

@@ -32,7 +32,8 @@ def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_statuses(read_statuses(spark, data_dir))
 
 
-def _consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated archive as labelled posts, the training table of both classifiers."""
     return with_label(consolidated_to_posts(read_archive_windows(spark, data_dir)))
 
 
@@ -80,14 +81,14 @@ SELECT label, n, (row_number() OVER (ORDER BY n DESC, label::VARCHAR) - 1)::DOUB
 
 def fit_decision_tree(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Fit the embedding tree on the consolidated posts; return its per-leaf table."""
-    posts = _consolidated(spark, data_dir)
+    posts = consolidated_posts(spark, data_dir)
     model = models.require_two_classes(models.tree_pipeline(seed=seed).fit(posts))
     return models.tree_leaves(model, posts)
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the term-count logistic regression on the consolidated posts; return its predictions."""
-    posts = _consolidated(spark, data_dir)
+    posts = consolidated_posts(spark, data_dir)
     model = models.linear_pipeline().fit(posts)
     scored = models.score(model, posts)
     return scored.select("id", "label", "prediction", vector_to_array("probability")[1].alias("probability"))
@@ -159,7 +160,7 @@ def train_media_tree(
 ) -> DataFrame:
     """The tree training job on the consolidated archive; returns the test metrics."""
     path = model_path or scratch_path(spark, "tree-model")
-    return train_tree(_consolidated(spark, data_dir), fraction, path, seed).metrics
+    return train_tree(consolidated_posts(spark, data_dir), fraction, path, seed).metrics
 
 
 @dataclass
@@ -179,7 +180,7 @@ def train_linear(posts: DataFrame, weights: tuple[float, float] = (0.9, 0.1), se
 
 def train_media_linear(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The linear training job on the consolidated archive; returns the test predictions."""
-    return train_linear(_consolidated(spark, data_dir), seed=seed).predictions
+    return train_linear(consolidated_posts(spark, data_dir), seed=seed).predictions
 
 
 @dataclass
@@ -204,13 +205,13 @@ def train_tree_prefit(posts: DataFrame, seed: int = 1) -> PrefitTraining:
 
 def train_media_tree_prefit(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The notebook variant of tree training; returns the test predictions."""
-    return train_tree_prefit(_consolidated(spark, data_dir), seed).predictions
+    return train_tree_prefit(consolidated_posts(spark, data_dir), seed).predictions
 
 
 def score_posts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every status with a saved model (by default, a linear model trained on the archive)."""
     if model_path is None:
-        model_path = models.save_model(train_linear(_consolidated(spark, data_dir)).model, scratch_path(spark, "linear-model"))
+        model_path = models.save_model(train_linear(consolidated_posts(spark, data_dir)).model, scratch_path(spark, "linear-model"))
     model = models.load_model(model_path)
     scored = models.score(model, with_label(_statuses(spark, data_dir)).select("id", "text", "label"))
     return scored.select("id", "label", "prediction")
@@ -218,12 +219,12 @@ def score_posts(spark: SparkSession, data_dir: str, model_path: str | None = Non
 
 def tree_report(spark: SparkSession, data_dir: str, fraction: float = 1.0, seed: int = 1) -> DataFrame:
     """Per-leaf table of a tree trained as in the tree training job, over its training rows."""
-    return train_tree(_consolidated(spark, data_dir), fraction, scratch_path(spark, "tree-model"), seed).leaves
+    return train_tree(consolidated_posts(spark, data_dir), fraction, scratch_path(spark, "tree-model"), seed).leaves
 
 
 def model_save_load(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Train a tree, save it, load it back as a tree model and compare predictions on its test rows."""
-    trained = train_tree(_consolidated(spark, data_dir), 1.0, scratch_path(spark, "tree-model"), seed)
+    trained = train_tree(consolidated_posts(spark, data_dir), 1.0, scratch_path(spark, "tree-model"), seed)
     loaded = models.load_model(trained.model_path, require_tree=True)
     test = trained.predictions.select("id", "text", "label", F.col("prediction").alias("prediction_before"))
     after = models.score(loaded, test).select(

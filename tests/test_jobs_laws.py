@@ -105,7 +105,7 @@ def test_parsed_and_rejected_lines_are_the_input(spark, data_root, name):
 def test_training_jobs_obey_their_laws(spark, data_root, scratch):
     path = _folder(data_root, "sf0.001")
     n = read_archive_windows(spark, path).count()
-    trained = training.train_tree(training._consolidated(spark, path), 1.0, f"{scratch}/tree")
+    trained = training.train_tree(training.consolidated_posts(spark, path), 1.0, f"{scratch}/tree")
     m = trained.metrics.first()
     assert m.n_correct + m.n_incorrect == m.n_test
     assert within(m.n_test, n, 0.3) and m.accuracy >= 0.5
@@ -123,7 +123,7 @@ def test_training_jobs_obey_their_laws(spark, data_root, scratch):
 
 def test_stream_and_batch_scoring_agree(spark, data_root, scratch):
     path = _folder(data_root, "sf0.001")
-    model = training.train_linear(training._consolidated(spark, path)).model
+    model = training.train_linear(training.consolidated_posts(spark, path)).model
     model_path = models.save_model(model, f"{scratch}/linear")
     batch = {r.id: r.prediction for r in training.score_posts(spark, path, model_path).collect()}
     streamed = {r.id: r.prediction for r in streams.stream_score(spark, path, model_path).collect()}
@@ -135,7 +135,7 @@ def test_stream_sample_and_monitor_bounds(spark, data_root, scratch):
     sampled = streams.stream_sample(spark, path)
     n = read_statuses(spark, path).count()
     assert within(sampled.count(), n, 0.3)
-    model_path = training.train_tree(training._consolidated(spark, path), 1.0, f"{scratch}/tree").model_path
+    model_path = training.train_tree(training.consolidated_posts(spark, path), 1.0, f"{scratch}/tree").model_path
     metrics = streams.live_media_monitor(spark, path, model_path).collect()
     assert sum(r.n for r in metrics) == sampled.count()
     assert all(0.0 <= r.accuracy <= 1.0 for r in metrics)
