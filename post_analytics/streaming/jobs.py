@@ -2,10 +2,11 @@
 per-window accuracy, the live model monitor and live windowed counts.
 
 Each job has a builder returning its streaming DataFrame (whose schema is
-the output table's) and a ``start_*`` function that starts it into a sink. Windows are epoch-aligned
-five-minute event-time windows on ``created_at``; aggregates keep state until
-the watermark passes ``lateness`` behind the latest event time seen, so rows
-arriving up to that late still count in their own window.
+the output table's) and a ``start_*`` function that starts it into a sink.
+Windows are epoch-aligned five-minute event-time windows on ``created_at``;
+aggregates keep state until the watermark passes ``lateness`` behind the
+latest event time seen, so rows arriving up to that late still count in
+their own window.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from post_analytics.functions.geohash import check_length, code_to_geohash
 from post_analytics.functions.sampling import unit_hash
 from post_analytics.functions.text import split_words
 from post_analytics.operators.cells import with_cells
@@ -22,7 +24,6 @@ from post_analytics.operators.models import score
 from post_analytics.operators.posts import geotagged, normalize_statuses, with_label
 from post_analytics.operators.windows import WINDOW, window_end_ms, window_of
 from post_analytics.sources.landing import lines_to_posts, parse_status_lines
-from post_analytics.functions.geohash import check_length, code_to_geohash
 from post_analytics.streaming.sinks import start_files, start_upserts
 
 LATENESS = "3 days"
