@@ -26,7 +26,10 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     column minimum (a scalar subquery): ids near 2**61 lose their low bits
     as doubles, centred differences do not.
     """
-    pivots = {i: df.select(F.min(c).cast("decimal(20,0)")).scalar() for i, c in enumerate(columns)}
+    minimums = df.select(
+        F.struct(*[F.min(c).cast("decimal(20,0)").alias(f"p{i}") for i, c in enumerate(columns)])
+    ).scalar()
+    pivots = {i: minimums[f"p{i}"] for i in range(len(columns))}
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c)
