@@ -46,12 +46,28 @@ def archive_rows(lines: DataFrame) -> DataFrame:
     return geotagged(lines_to_posts(lines)).withColumn("window_end_ms", window_end_ms("created_at"))
 
 
-def start_archive(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_archive(
+    lines: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    files_per_window: int | None = None,
+) -> StreamingQuery:
     """Archive the geotagged posts of streamed landed lines, partitioned by window end.
 
     Stateless: late rows are kept and land in their own window's partition.
+    By default each input task writes its own file per window it touches.
+    With ``files_per_window``, rows are hash-partitioned on (window, a hash of
+    the id modulo ``files_per_window``): each micro-batch then writes at most
+    that many files per window, and the current window, which holds most of
+    a batch, is still written by that many tasks.
     """
-    return start_files(archive_rows(lines), path, checkpoint, trigger, partition_by=("window_end_ms",))
+    rows = archive_rows(lines)
+    if files_per_window:
+        n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64("id"), F.lit(files_per_window))
+        rows = rows.repartition(n, F.col("window_end_ms"), salt)
+    return start_files(rows, path, checkpoint, trigger, partition_by=("window_end_ms",))
 
 
 def window_sample(posts: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 1) -> DataFrame:

@@ -101,3 +101,20 @@ def test_outputs_read_empty_before_any_input(spark, scratch):
     run_to_end(start_files(sample, f"{scratch}/sample", f"{scratch}/ck2", ONCE))
     got = read_output(spark, f"{scratch}/sample", sample.schema)
     assert got.count() == 0 and got.columns == ["id", "text", "window_start", "window_end"]
+
+
+def test_archive_stream_with_bounded_files_per_window(spark, scratch):
+    import glob
+
+    lines = f"{scratch}/status_lines.parquet"
+    rows = [
+        ("p", i, f'{{"id":{i},"user":{{"id":1}},"timestamp_ms":"{BASE_MS + i}","coordinates":{{"coordinates":[1.0,2.0]}}}}')
+        for i in range(200)
+    ]
+    spark.createDataFrame(rows, "path string, line_no long, value string").repartition(8).write.parquet(lines)
+    out, ckpt = f"{scratch}/archive", f"{scratch}/ckpt"
+    q = jobs.start_archive(stream_table(spark, scratch, "status_lines"), out, ckpt, trigger=ONCE, files_per_window=2)
+    run_to_end(q)
+    files = glob.glob(f"{out}/window_end_ms=*/*.parquet")
+    assert 1 <= len(files) <= 2
+    assert spark.read.parquet(out).count() == 200
