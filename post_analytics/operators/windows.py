@@ -15,9 +15,9 @@ from post_analytics.functions.status import epoch_ms_text_to_timestamp
 WINDOW = "5 minutes"
 
 
-def window_of(ts: str | Column = "created_at", length: str = WINDOW) -> Column:
-    """Tumbling window struct (``start``, ``end``) holding ``ts``."""
-    return F.window(ts, length)
+def window_of(ts: str | Column = "created_at", length: str = WINDOW, slide: str | None = None) -> Column:
+    """Window struct (``start``, ``end``) holding ``ts``: tumbling unless ``slide`` is given."""
+    return F.window(ts, length, slide) if slide else F.window(ts, length)
 
 
 def assign_window(posts: DataFrame, length: str = WINDOW) -> DataFrame:

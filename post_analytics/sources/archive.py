@@ -117,6 +117,11 @@ def write_window_archive(
     )
 
 
+def read_consolidated_table(spark: SparkSession, path: str) -> DataFrame:
+    """A consolidated table (legacy columns) at ``path``, as post records."""
+    return consolidated_to_posts(spark.read.schema(LEGACY_POST).parquet(path))
+
+
 def read_window_archive(spark: SparkSession, root: str) -> DataFrame:
     """Read a window archive; filters on ``window_end_ms`` prune partitions."""
     return spark.read.parquet(root).select(*POST_COLUMNS, F.col("window_end_ms").cast("long"))

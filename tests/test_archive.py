@@ -74,3 +74,13 @@ def test_hot_window_is_split_over_several_files(spark, scratch):
     assert all(len(glob.glob(f"{scratch}/t/window_end_ms={w}/*.parquet")) == 1 for w in range(300000000, 303000000, 300000))
     back = spark.read.parquet(f"{scratch}/t")
     assert back.count() == 310 and back.select("id").distinct().count() == 310
+
+
+def test_read_consolidated_table_as_posts(spark, scratch):
+    from post_analytics.sources.archive import read_consolidated_table
+
+    target = f"{scratch}/consolidated"
+    consolidate(_windows(spark), target)
+    posts = read_consolidated_table(spark, target)
+    assert posts.columns == ["user_id", "id", "text", "location", "has_media", "created_at"]
+    assert posts.count() == 4 and posts.where("created_at IS NULL").count() == 4
