@@ -142,6 +142,8 @@ def export_geojson(posts: DataFrame, path: str, n: int = 3, shard_length: int =
 
     Returns the stored ``(geohash, shard, feature)`` rows.
     """
+    if not 0 <= shard_length <= n:
+        raise ValueError(f"shard prefix length must be between 0 and the geohash length {n}")
     features = ops.features_of(ops.heatmap_cells(posts, n), n)
     return export_features(features, path, shard_length).select("geohash", "shard", "feature")
 

@@ -80,3 +80,10 @@ def test_top_per_group_ranks_with_ties(spark):
     assert [(r.word, r.rank) for r in got if r.g == "b"] == [("x", 1)]
     three = sorted((r.c, r.rank) for r in top_per_group(df, "g", 4, "c", "word").collect() if r.g == "a")
     assert three == [(3, 4), (5, 1), (5, 1), (5, 1)]
+
+
+def test_shard_prefix_longer_than_geohash_is_rejected(spark, scratch):
+    import pytest
+
+    with pytest.raises(ValueError):
+        export_geojson(_posts(spark), scratch, n=2, shard_length=3)
