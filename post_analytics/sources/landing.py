@@ -5,7 +5,9 @@ status only when it is a JSON object with an integer ``id`` and an integer
 ``user.id``; anything else (empty, cut short, NUL-prefixed, delete or limit
 notices, missing ids) yields none and goes to the quarantine with a reason.
 Parsing is a projection, so the same functions serve batch replays and
-streams.
+streams, and any source with a string ``value`` column (a message queue's
+payload cast to text, for instance); ``path`` and ``line_no`` are carried
+through when the source has them.
 """
 
 from __future__ import annotations
@@ -47,9 +49,10 @@ def is_status(parsed: str = "status") -> Column:
 def status_rows(parsed_lines: DataFrame, parsed: str = "status") -> DataFrame:
     """Typed status rows of the lines that are statuses."""
     s = F.col(parsed)
+    path = F.col("path") if "path" in parsed_lines.columns else F.lit(None).cast("string")
     line_no = F.col("line_no") if "line_no" in parsed_lines.columns else F.lit(None).cast("long")
     return parsed_lines.where(is_status(parsed)).select(
-        "path",
+        path.alias("path"),
         line_no.alias("line_no"),
         s["id"].alias("id"),
         s["user"]["id"].alias("user_id"),

@@ -64,3 +64,10 @@ def test_landed_text_files_stream(spark, scratch):
     q = start_status_read(stream_landed_text(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck", {"availableNow": True})
     run_to_end(q)
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 3, 5]
+
+
+def test_payload_without_file_columns(spark):
+    payloads = spark.createDataFrame([(v,) for v in LINES], "value string")
+    parsed = parse_status_lines(payloads).collect()
+    assert sorted(r.id for r in parsed) == [1, 3, 5]
+    assert all(r.path is None and r.line_no is None for r in parsed)
