@@ -34,8 +34,11 @@ def _run_files(spark: SparkSession, name: str, rows: DataFrame, partition_by: tu
 
 
 def _run_upserts(spark: SparkSession, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    # A one-off replay sizes its state by the cluster's cores rather than
+    # whatever shuffle partition count the session was tuned for.
     path, checkpoint = _folders(spark, name)
-    run_to_end(start_upserts(rows, path, checkpoint, UNTIL_DONE))
+    parts = spark.sparkContext.defaultParallelism
+    run_to_end(start_upserts(rows, path, checkpoint, UNTIL_DONE, state_partitions=parts))
     return read_latest(spark, path, keys, rows.schema)
 
 

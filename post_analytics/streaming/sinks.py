@@ -52,13 +52,32 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
 
 
 def start_upserts(
-    updates: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    updates: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run an update-mode aggregate into an upsert-by-batch table."""
+    """Run an update-mode aggregate into an upsert-by-batch table.
+
+    A stateful query fixes its number of state partitions when it first
+    starts (it is recorded in the checkpoint); ``state_partitions`` chooses
+    it for this query only, otherwise the session's shuffle partitions apply.
+    """
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, trigger).foreachBatch(upsert_by_batch(path)).start()
+    writer = with_trigger(writer, trigger).foreachBatch(upsert_by_batch(path))
+    if not state_partitions:
+        return writer.start()
+    conf = updates.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_files(
