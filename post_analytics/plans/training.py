@@ -42,6 +42,18 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.tokenize(read_statuses(spark, data_dir).select("id", "text")).select("id", "tokens")
 
 
+# Lower-case, then split at single white-space characters with trailing empty
+# tokens dropped: empty text gives one empty token, all-white-space text none.
+TOKENIZE_SQL = r"""
+SELECT id,
+       CASE WHEN coalesce(text, '') = '' THEN ['']
+            WHEN regexp_full_match(text, '[ \t\n\x0B\f\r]+') THEN []::VARCHAR[]
+            ELSE string_split_regex(regexp_replace(lower(text), '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]')
+       END AS tokens
+FROM statuses
+"""
+
+
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed term-count vector size and spread of every status."""
     tokens = fx.tokenizer_stage().transform(fx.fill_text_stage().transform(read_statuses(spark, data_dir).select("id", "text")))
