@@ -122,10 +122,16 @@ def window_accuracy(scored: DataFrame, by: tuple[str, ...] = (), lateness: str =
 
 
 def start_window_accuracy(
-    scores: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, lateness: str = LATENESS
+    scores: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    lateness: str = LATENESS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-model, per-window accuracy of streamed stored scores into an upsert table."""
-    return start_upserts(window_accuracy(scores, ("model_id",), lateness), path, checkpoint, trigger)
+    rows = window_accuracy(scores, ("model_id",), lateness)
+    return start_upserts(rows, path, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def monitor_rows(
@@ -150,9 +156,11 @@ def start_monitor(
     lateness: str = LATENESS,
     fraction: float = SAMPLE_FRACTION,
     seed: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The live model monitor: sample 30% of each window, score, and keep per-window accuracy."""
-    return start_upserts(monitor_rows(statuses, model, lateness, fraction, seed), path, checkpoint, trigger)
+    rows = monitor_rows(statuses, model, lateness, fraction, seed)
+    return start_upserts(rows, path, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def word_count_rows(statuses: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -168,10 +176,16 @@ def word_count_rows(statuses: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def start_word_counts(
-    statuses: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, lateness: str = LATENESS
+    statuses: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    lateness: str = LATENESS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Live word counts per window."""
-    return start_upserts(word_count_rows(statuses, lateness), path, checkpoint, trigger)
+    rows = word_count_rows(statuses, lateness)
+    return start_upserts(rows, path, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def cell_count_rows(statuses: DataFrame, n: int = 3, lateness: str = LATENESS) -> DataFrame:
@@ -188,7 +202,14 @@ def cell_count_rows(statuses: DataFrame, n: int = 3, lateness: str = LATENESS) -
 
 
 def start_cell_counts(
-    statuses: DataFrame, path: str, checkpoint: str, n: int = 3, trigger: dict | None = None, lateness: str = LATENESS
+    statuses: DataFrame,
+    path: str,
+    checkpoint: str,
+    n: int = 3,
+    trigger: dict | None = None,
+    lateness: str = LATENESS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Live heat map: posts per geohash cell per window."""
-    return start_upserts(cell_count_rows(statuses, n, lateness), path, checkpoint, trigger)
+    rows = cell_count_rows(statuses, n, lateness)
+    return start_upserts(rows, path, checkpoint, trigger, state_partitions=state_partitions)
