@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import ast
 import inspect
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     conf = dict(item.split("=", 1) for item in args.conf)
     params = {k: _value(v) for k, v in (item.split("=", 1) for item in args.set)}

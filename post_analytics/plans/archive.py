@@ -3,6 +3,7 @@ summaries, the batch backfill of our window archive, and validation."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from post_analytics.sources.archive import (
 )
 from post_analytics.sources.tables import read_archive_windows, read_statuses, table_path
 
+log = logging.getLogger("post_analytics")
+
 
 def read_legacy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive window as one table in the current layout, with its window."""
@@ -56,6 +59,7 @@ def consolidate(windows: DataFrame, target: str, max_files: int = 100) -> Consol
     """Compact all archive windows into one table of at most ``max_files`` files at ``target``."""
     spark = windows.sparkSession
     count = compact(windows.select(*LEGACY_COLUMNS), target, max_files)
+    log.info("consolidated %d posts into %s", count, target)
     return Consolidation(spark.read.parquet(target), count, target)
 
 
@@ -84,7 +88,9 @@ class Summary:
 def summarise(windows: DataFrame, fraction: float = 0.1) -> Summary:
     """Exact row count and an unseeded sample of the archive."""
     table = windows.select(*LEGACY_COLUMNS)
-    return Summary(table.count(), sampling.sample_random(table, fraction))
+    count = table.count()
+    log.info("archive holds %d posts", count)
+    return Summary(count, sampling.sample_random(table, fraction))
 
 
 def summarise_archive(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from post_analytics.session import scratch_path
 from post_analytics.sources import landing
 from post_analytics.sources.tables import read_status_lines
 
+log = logging.getLogger("post_analytics")
+
 
 def parse_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed status rows of all landed lines that are statuses."""
@@ -43,7 +46,9 @@ def quarantine(lines: DataFrame, target: str) -> Quarantine:
     spark = lines.sparkSession
     landing.reject_status_lines(lines).write.mode("overwrite").parquet(target)
     stored = spark.read.parquet(target)
-    return Quarantine(stored, stored.count(), target)
+    count = stored.count()
+    log.info("quarantined %d landed lines in %s", count, target)
+    return Quarantine(stored, count, target)
 
 
 def reject_status_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ same rows and sampling never leaks into the split.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,6 +28,8 @@ from post_analytics.session import scratch_path
 from post_analytics.sources.archive import consolidated_to_posts
 from post_analytics.sources.tables import read_archive_windows, read_statuses
 
+log = logging.getLogger("post_analytics")
+
 
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_statuses(read_statuses(spark, data_dir))
@@ -153,6 +156,8 @@ def train_tree(
     finally:
         train.unpersist()
     models.save_model(model, model_path)
+    summary = models.tree_summary(model)
+    log.info("tree of depth %d with %d nodes saved to %s", summary.depth, summary.num_nodes, model_path)
     predictions = models.score(model, test).select("id", "text", "label", "prediction")
     return TreeTraining(
         model=model,
@@ -162,7 +167,7 @@ def train_tree(
         metrics=_metrics(predictions),
         correct=ev.correct_rows(predictions),
         incorrect=ev.incorrect_rows(predictions),
-        summary=models.tree_summary(model),
+        summary=summary,
         leaves=models.tree_leaves(model, train),
     )
 

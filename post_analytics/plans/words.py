@@ -3,6 +3,7 @@ consolidated archive."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
 from post_analytics.sources.archive import consolidated_to_posts
 from post_analytics.sources.tables import read_archive_windows, read_statuses
 
+log = logging.getLogger("post_analytics")
+
 _WORDS = "words AS (SELECT unnest(string_split(text, ' ')) AS word FROM statuses WHERE text IS NOT NULL)"
 
 
@@ -95,9 +98,11 @@ def explore(posts: DataFrame, k: int = 20, view: str = "words") -> Exploration:
     """Profile posts, register their words as a view and rank words by count."""
     text = posts.select("text")
     word_ops.words(text).createOrReplaceTempView(view)
+    text_rows = text.count()
+    log.info("exploring words of %d posts; words registered as view %s", text_rows, view)
     return Exploration(
         top_words=word_ops.top_words(text, k),
-        text_rows=text.count(),
+        text_rows=text_rows,
         numeric_profile=profile.numeric_profile(posts, ["user_id", "id"]),
         class_balance=profile.class_balance(posts),
     )
