@@ -54,6 +54,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under folder ``path`` (empty if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return status is not None and status.isFile()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from post_analytics.sources.tables import path_exists
+from post_analytics.sources.tables import child_names, path_exists
 
 ONE_MINUTE = {"processingTime": "1 minute"}
 BATCH_COLUMN = "batch_id"
@@ -38,9 +38,19 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """Final value per key of an upsert-by-batch table (empty, with ``schema``, before any batch)."""
-    if schema is not None and not path_exists(spark, path):
+    """Final value per key of an upsert-by-batch table (empty, with ``schema``, before any batch).
+
+    A table written by a single batch (a one-off replay) is returned as it
+    is; otherwise each key's row from its latest batch is picked.
+    """
+    batches = [name for name in child_names(spark, path) if name.startswith(f"{BATCH_COLUMN}=")]
+    if not batches:
+        if schema is None:
+            raise FileNotFoundError(f"no batches under {path}")
         return spark.createDataFrame([], schema)
+    if len(batches) == 1:
+        single = spark.read.parquet(f"{path}/{batches[0]}")
+        return single.select(*schema.fieldNames()) if schema is not None else single
     table = spark.read.parquet(path)
     values = [c for c in table.columns if c not in (*keys, BATCH_COLUMN)]
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))
