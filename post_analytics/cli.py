@@ -45,6 +45,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one job and store or show its result."""
     parser = argparse.ArgumentParser(prog="post_analytics", description="Run a post-analytics job.")
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")

@@ -55,6 +55,7 @@ _EVEN_BITS = 0x5555555555555555
 
 
 def check_length(n: int) -> int:
+    """Return ``n`` if it is a valid geohash length (1 to 12), else raise ``ValueError``."""
     if not isinstance(n, int) or isinstance(n, bool) or not 1 <= n <= MAX_LENGTH:
         raise ValueError(f"geohash length must be an integer from 1 to {MAX_LENGTH}, got {n!r}")
     return n

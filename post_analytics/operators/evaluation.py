@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 
 def is_correct(label: str = "label", prediction: str = "prediction") -> Column:
+    """True where the prediction equals the label (null-safe)."""
     return F.col(label).eqNullSafe(F.col(prediction))
 
 
 def correct_rows(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Rows the model got right, all columns unchanged."""
     return scored.where(is_correct(label, prediction))
 
 
 def incorrect_rows(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Rows the model got wrong, all columns unchanged."""
     return scored.where(~is_correct(label, prediction))
 
 

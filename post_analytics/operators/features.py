@@ -21,10 +21,12 @@ TERM_BUCKETS = 262144
 
 
 def fill_text_stage(text: str = "text") -> SQLTransformer:
+    """Pipeline stage adding ``text_filled``: the text, or the empty string when null."""
     return SQLTransformer(statement=f"SELECT *, coalesce({text}, '') AS {TEXT_FILLED} FROM __THIS__")
 
 
 def tokenizer_stage() -> Tokenizer:
+    """Pipeline stage splitting lower-cased ``text_filled`` at single white-space characters."""
     return Tokenizer(inputCol=TEXT_FILLED, outputCol=TOKENS)
 
 

@@ -68,6 +68,7 @@ def find_stage(model: PipelineModel, kind: type) -> Transformer | None:
 
 
 def require_two_classes(model: PipelineModel) -> PipelineModel:
+    """Fail when the fitted label index saw only one class."""
     indexer = find_stage(model, StringIndexerModel)
     if indexer is not None and len(indexer.labels) < 2:
         raise ValueError(f"training data holds one class only ({indexer.labels}); a classifier needs both")
@@ -96,6 +97,7 @@ def score(model: PipelineModel, df: DataFrame, prediction: str = "prediction") -
 
 
 def save_model(model: PipelineModel, path: str) -> str:
+    """Save ``model`` to ``path``, replacing an earlier model there; returns the path."""
     model.write().overwrite().save(path)
     return path
 
@@ -116,6 +118,7 @@ class TreeSummary:
 
 
 def tree_summary(model: PipelineModel) -> TreeSummary:
+    """Depth, node count and rules of the model's decision tree."""
     tree = find_stage(model, DecisionTreeClassificationModel)
     if tree is None:
         raise TypeError("model has no decision tree stage")

@@ -43,6 +43,7 @@ def with_label(df: DataFrame, flag: str = "has_media", label: str = "label") ->
 
 
 def media_label(posts: DataFrame) -> DataFrame:
+    """``id, has_media, label`` for every post."""
     return with_label(posts).select("id", "has_media", "label")
 
 
@@ -52,6 +53,7 @@ def labelled_text(posts: DataFrame) -> DataFrame:
 
 
 def text_projection(df: DataFrame) -> DataFrame:
+    """Only the ``text`` column, nulls included."""
     return df.select("text")
 
 

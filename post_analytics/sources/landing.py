@@ -42,6 +42,7 @@ def with_parsed(lines: DataFrame, value: str = "value", out: str = "status") ->
 
 
 def is_status(parsed: str = "status") -> Column:
+    """True for parsed lines with an integer ``id`` and ``user.id``."""
     s = F.col(parsed)
     return s.isNotNull() & s["id"].isNotNull() & s["user"]["id"].isNotNull()
 
@@ -70,6 +71,7 @@ def parse_status_lines(lines: DataFrame) -> DataFrame:
 
 
 def reject_reason(value: str = "value", parsed: str = "status") -> Column:
+    """A short cause for a line that yields no status."""
     v, s = F.col(value), F.col(parsed)
     return (
         F.when(v.isNull() | (F.trim(v) == ""), F.lit("empty line"))

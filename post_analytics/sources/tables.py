@@ -14,6 +14,7 @@ from post_analytics.schemas import TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -27,18 +28,22 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 
 
 def read_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw statuses as delivered by the stream client."""
     return read_table(spark, folder, "statuses")
 
 
 def read_status_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed status JSON lines with their file and line number."""
     return read_table(spark, folder, "status_lines")
 
 
 def read_archive_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy window archive, one row per archived post and window."""
     return read_table(spark, folder, "archive_windows")
 
 
 def read_media_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored has-media predictions of sampled statuses."""
     return read_table(spark, folder, "media_scores")
 
 

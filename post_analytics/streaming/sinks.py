@@ -24,6 +24,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that replaces ``<path>/batch_id=<n>`` with each micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
@@ -58,6 +59,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: Str
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
+    """Apply ``trigger`` (default: every minute) to a stream writer."""
     return writer.trigger(**(trigger or ONE_MINUTE))
 
 
