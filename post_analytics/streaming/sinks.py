@@ -25,6 +25,7 @@ BATCH_COLUMN = "batch_id"
 
 def upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that replaces ``<path>/batch_id=<n>`` with each micro-batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
