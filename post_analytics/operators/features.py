@@ -68,9 +68,8 @@ def word2vec_estimator(
 ) -> Word2Vec:
     """Word vectors over ``words``; the defaults keep every word, however rare.
 
-    The vocabulary is gathered on the driver by Spark's implementation, and
-    one partition keeps results repeatable; raise ``min_count`` and
-    ``num_partitions`` for very large corpora.
+    Spark's implementation gathers the vocabulary on the driver, so corpora
+    with very many distinct tokens need a larger ``min_count``.
     """
     return Word2Vec(
         inputCol=TOKENS,
@@ -85,10 +84,21 @@ def word2vec_estimator(
     )
 
 
-def fit_word_vectors(df: DataFrame, text: str = "text", **params) -> Word2VecModel:
-    """Fit word vectors on the tokens of ``df``."""
-    tokens = tokenizer_stage().transform(fill_text_stage(text).transform(df.select(text)))
-    return word2vec_estimator(**params).fit(tokens)
+def fit_word_vectors(df: DataFrame, text: str = "text", num_partitions: int | None = None, **params) -> Word2VecModel:
+    """Fit word vectors on the tokens of ``df``.
+
+    Training runs in ``num_partitions`` tasks whose vectors Spark averages
+    after each iteration. By default that is the input's partition count,
+    capped at the cluster's parallelism, so a large corpus is not trained in
+    one task while a given input layout always trains the same way (the same
+    seed and rows give the same vectors).
+    """
+    selected = df.select(text)
+    if num_partitions is None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        num_partitions = max(1, min(selected.rdd.getNumPartitions(), cores))
+    tokens = tokenizer_stage().transform(fill_text_stage(text).transform(selected))
+    return word2vec_estimator(num_partitions=num_partitions, **params).fit(tokens)
 
 
 def word_vector_table(model: Word2VecModel) -> DataFrame:

@@ -97,7 +97,8 @@ SELECT label, n, (row_number() OVER (ORDER BY n DESC, label::VARCHAR) - 1)::DOUB
 def fit_decision_tree(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Fit the embedding tree on the consolidated posts; return its per-leaf table."""
     posts = consolidated_posts(spark, data_dir)
-    model = models.require_two_classes(models.tree_pipeline(seed=seed).fit(posts))
+    vectors = fx.fit_word_vectors(posts, seed=seed)
+    model = models.require_two_classes(models.tree_pipeline(word_vectors=vectors, seed=seed).fit(posts))
     return models.tree_leaves(model, posts)
 
 
