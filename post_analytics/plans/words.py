@@ -7,6 +7,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from post_analytics.operators import profile
 from post_analytics.operators import words as word_ops
@@ -95,9 +96,9 @@ class Exploration:
 
 
 def explore(posts: DataFrame, k: int = 20, view: str = "words") -> Exploration:
-    """Profile posts, register their words as a view and rank words by count."""
+    """Profile posts, register their words as a view ``(word, cnt = 1)`` and rank words by count."""
     text = posts.select("text")
-    word_ops.words(text).createOrReplaceTempView(view)
+    word_ops.words(text).withColumn("cnt", F.lit(1)).createOrReplaceTempView(view)
     text_rows = text.count()
     log.info("exploring words of %d posts; words registered as view %s", text_rows, view)
     return Exploration(
