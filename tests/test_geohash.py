@@ -120,3 +120,41 @@ def test_expression_stays_in_generated_code(spark):
     plan = with_geohash(df, "lat", "lon", 12, "gh")._jdf.queryExecution().executedPlan().toString()
     assert "WholeStageCodegen" in plan or "*(" in plan
     assert with_geohash(df, "lat", "lon", 12, "gh").select(F.length("gh")).first()[0] == 12
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 6, 7, 8, 9, 10, 11, 12])
+def test_every_length_agrees_with_plain_bisection(spark, n):
+    import random
+
+    rng = random.Random(n)
+    pts = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(150)]
+    # Points exactly on cell edges of this length, where rounding matters most.
+    lon_bits, lat_bits = (5 * n + 1) // 2, 5 * n // 2
+    pts += [
+        (rng.randint(0, 2**lat_bits) * 180.0 / 2**lat_bits - 90, rng.randint(0, 2**lon_bits) * 360.0 / 2**lon_bits - 180)
+        for _ in range(150)
+    ]
+    df = spark.createDataFrame(pts, "lat double, lon double")
+    got = [r.gh for r in with_geohash(df, "lat", "lon", n, "gh").collect()]
+    assert got == [_bisect(lat, lon, n) for lat, lon in pts]
+    boxes = with_geohash_box(with_geohash(df, "lat", "lon", n, "gh"), "gh").collect()
+    for (lat, lon), r in zip(pts, boxes):
+        assert r.box.south <= lat and (lat < r.box.north or lat == 90.0)
+        assert r.box.west <= lon and (lon < r.box.east or lon == 180.0)
+
+
+def _bisect(lat, lon, n):
+    alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+    lat_lo, lat_hi, lon_lo, lon_hi = -90.0, 90.0, -180.0, 180.0
+    bits, even = [], True
+    while len(bits) < 5 * n:
+        if even:
+            mid = (lon_lo + lon_hi) / 2
+            bits.append(1 if lon >= mid else 0)
+            lon_lo, lon_hi = (mid, lon_hi) if lon >= mid else (lon_lo, mid)
+        else:
+            mid = (lat_lo + lat_hi) / 2
+            bits.append(1 if lat >= mid else 0)
+            lat_lo, lat_hi = (mid, lat_hi) if lat >= mid else (lat_lo, mid)
+        even = not even
+    return "".join(alphabet[int("".join(map(str, bits[i : i + 5])), 2)] for i in range(0, 5 * n, 5))
