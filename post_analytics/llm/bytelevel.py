@@ -12,7 +12,7 @@ CHAR_TO_BYTE = {c: b for b, c in BYTE_TO_CHAR.items()}
 
 def to_chars(data: bytes) -> str:
     """Bytes in the vocabulary's spelling."""
-    return "".join(map(BYTE_TO_CHAR.__getitem__, data))
+    return data.decode("latin-1").translate(BYTE_TO_CHAR)
 
 
 def to_bytes(symbol: str) -> bytes:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 
 def _smallest_neighbour(arcs: DataFrame) -> DataFrame:
-    """For arcs (node, other): the smaller of each node and its smallest neighbour."""
-    return arcs.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    """For arcs (node, other): the smaller of each node and its smallest neighbour.
+
+    Stored as a table of its own, so that the join back can split a node with many arcs.
+    """
+    return arcs.groupBy("node").agg(F.least("node", F.min("other")).alias("least")).checkpoint()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

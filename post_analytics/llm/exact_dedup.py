@@ -49,6 +49,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         F.transform(chunks_of(F.col(text)), _identifier).alias("recipe"),
     ).checkpoint()
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = groups.checkpoint()  # joined as a table of its own, so that a large group's rows can be split
     return recipes.join(groups, "recipe").select(
         "doc_id",
         "keep_id",

@@ -11,11 +11,11 @@ rewrites only its own blocks.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from post_analytics.llm.bytelevel import to_chars
 BLOCK_TOKENS = 1_000_000
 
 # Words remembered by a Python worker, so that frequent words are encoded once.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 _BLOCK_SCHEMA = (
     "shard int, block int, shard_offset bigint, tokens bigint, doc_ids binary, counts binary, "
@@ -55,8 +55,8 @@ def unpack(lengths: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 # Words on which lower case, composed accents and the split into letters, digits and signs need no further rule.
-_PLAIN_WORD = regex.compile(r"[!-&(-;=-~À-ÖØ-öø-įı-ſ]+")
-_PIECES = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_PLAIN_WORD = re.compile(r"[!-&(-;=-~À-ÖØ-öø-įı-ſ]+")
+_PIECES = re.compile(r"[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
 
 
 class WordEncoder(dict):
@@ -73,20 +73,25 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.piece = functools.lru_cache(maxsize=REMEMBERED_WORDS // 4)(self._piece)
 
-    def _piece(self, piece: str) -> bytes:
-        ids = [token.id for token in self.tokenizer.model.tokenize(to_chars(piece.encode()))]
-        return np.array(ids, dtype="<u4").tobytes()
+    def _piece(self, piece: bytes) -> bytes:
+        """Ids of a lower-case word, a digit or a run of signs."""
+        return b"".join([self.packed[token.id] for token in self.tokenizer.model.tokenize(to_chars(piece))])
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        text = word.decode()
-        if _PLAIN_WORD.fullmatch(text):
-            ids = b"".join(map(self.piece, _PIECES.findall(text.lower())))
+        letters = word.rstrip(b".,;:!?")
+        if letters.isalpha():
+            ids = self.piece(letters.lower())
+            if len(letters) < len(word):
+                ids += self.piece(word[len(letters) :])
+        elif _PLAIN_WORD.fullmatch(text := word.decode()):
+            ids = b"".join([self.piece(p.encode()) for p in _PIECES.findall(text.lower())])
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         self[word] = ids
         return ids
 
