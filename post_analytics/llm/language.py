@@ -13,6 +13,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,19 +23,17 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 
 # Words remembered by a Python worker between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def _features(word: str) -> list[str]:
     """Prefixes of 1 to 3 letters, suffixes of 1 to 4, n-grams of 2 and 3, and the word itself."""
-    found = ["w" + word]
-    found += ["p" + word[:n] for n in (1, 2, 3)]
-    found += ["s" + word[-n:] for n in (1, 2, 3, 4)]
-    for n in (2, 3):
-        found += [word[i : i + n] for i in range(len(word) - n + 1)]
-    return found
+    heads = ["w" + word, "p" + word[:1], "p" + word[:2], "p" + word[:3]]
+    tails = ["s" + word[-1:], "s" + word[-2:], "s" + word[-3:], "s" + word[-4:]]
+    pairs = [a + b for a, b in zip(word, word[1:])]
+    return heads + tails + pairs + [a + b for a, b in zip(pairs, word[2:])]
 
 
 def _letters(token: str) -> str:
@@ -57,12 +56,14 @@ class _Packed:
         self.positions = starts[self.sequence] + np.repeat(np.arange(steps), self.active)
 
 
-def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(
+    scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, count_pairs: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many sequences.
 
     ``scores`` holds the word scores of all sequences one after the other,
     ``transitions`` the scores of each pair of neighbouring labels. Returns each
-    word's label probabilities and the expected count of each pair of labels.
+    word's label probabilities and, if asked for, the expected count of each pair of labels.
     """
     packed = _Packed(lengths)
     emitted = scores[packed.positions]
@@ -84,8 +85,9 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
             after /= after.sum(axis=1, keepdims=True)
             ahead = after @ moves.T
             here[:n] = ahead
-            before = forward[cuts[t] : cuts[t] + n]
-            pairs += (before / (before * ahead).sum(axis=1, keepdims=True)).T @ after * moves
+            if count_pairs:
+                before = forward[cuts[t] : cuts[t] + n]
+                pairs += (before / (before * ahead).sum(axis=1, keepdims=True)).T @ after * moves
     result = np.empty_like(emitted)
     both = forward * backward
     result[packed.positions] = both / both.sum(axis=1, keepdims=True)
@@ -106,20 +108,30 @@ class LanguageModel(dict):
 
     def _forget(self) -> None:
         self.clear()
-        self.used, self.scores = 0, np.zeros((4096, len(self.languages)), dtype=np.float32)
+        self.scores = np.zeros((0, len(self.languages)), dtype=np.float32)
+        self.used, self.unscored = 0, []
+        self.words: dict[str, int] = {}
 
     def __missing__(self, token: str) -> int:
         row = -1
         if word := _letters(token):
-            row = self.used
-            if row == len(self.scores):
-                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-            known = [i for f in _features(word) if (i := self.features.get(f)) is not None]
-            self.scores[row] = self.weights[known].sum(axis=0)
-            self.used += 1
+            row = self.words.setdefault(word, self.used)
+            if row == self.used:
+                self.used += 1
+                self.unscored.append([i for i in map(self.features.get, _features(word)) if i is not None])
         self[token] = row
         return row
 
+    def _score_new_words(self) -> None:
+        """Add up the weights of the words met since the last call."""
+        sizes = np.array([len(known) for known in self.unscored], dtype=np.int64)
+        flat = np.fromiter(chain.from_iterable(self.unscored), dtype=np.int64, count=sizes.sum())
+        new = np.zeros((len(sizes), len(self.languages)), dtype=np.float32)
+        if len(flat):
+            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+            new[sizes > 0] = np.add.reduceat(self.weights[flat], starts, axis=0)
+        self.scores, self.unscored = np.concatenate([self.scores, new]), []
+
     def _label(self, rows: list[np.ndarray]) -> np.ndarray:
         """Expected share of each language among the words of each text."""
         lengths = np.array([len(r) for r in rows])
@@ -132,6 +144,7 @@ class LanguageModel(dict):
         tokens = [t for t in text.split() if self[t] >= 0]
         if not tokens:
             return []
+        self._score_new_words()
         words, _ = marginals(self.scores[[self[t] for t in tokens]], np.array([len(tokens)]), self.transitions)
         return [(t, self.languages[i]) for t, i in zip(tokens, words.argmax(axis=1))]
 
@@ -144,6 +157,9 @@ class LanguageModel(dict):
         for text in texts:
             found = np.fromiter(map(self.__getitem__, text.split()), dtype=np.int32)
             rows.append(found[found >= 0])
+            if len(self.unscored) > 100_000:
+                self._score_new_words()
+        self._score_new_words()
         order = sorted((i for i, r in enumerate(rows) if len(r)), key=lambda i: -len(rows[i]))
         while order:  # texts of like length together, a million words at a time
             ends = np.cumsum([len(rows[i]) for i in order])
@@ -194,7 +210,7 @@ def fit_language_model(
     squares, move_squares = np.full_like(weights, 1e-8), np.full_like(transitions, 1e-8)
     for _ in range(steps):
         scores = np.add.reduceat(weights[of_feature], starts, axis=0)
-        words, pairs = marginals(scores[sequence], lengths, transitions)
+        words, pairs = marginals(scores[sequence], lengths, transitions, count_pairs=True)
         expected = np.stack([np.bincount(sequence, words[:, j], len(kept)) for j in range(k)], axis=1)
         missed = (observed - expected)[of_word]
         slope = np.stack([np.bincount(of_feature, missed[:, j], len(features)) for j in range(k)], axis=1)
