@@ -109,10 +109,12 @@ def with_cell_code(df: DataFrame, lat: Column | str, lon: Column | str, n: int,
     n = check_length(n)
     lon_bits, lat_bits = bit_counts(n)
     x, y, vx, vy, ok = (_tmp(s) for s in ("x", "y", "vx", "vy", "ok"))
-    staged = df.withColumns({vx: _col(lon), vy: _col(lat)})
+    # Points out of range become null before any arithmetic, which they would overflow.
+    inside = _valid_point(_col(lat), _col(lon))
+    staged = df.withColumns({vx: F.when(inside, _col(lon)), vy: F.when(inside, _col(lat))})
     staged = staged.withColumns(
         {
-            ok: _valid_point(F.col(vy), F.col(vx)),
+            ok: F.col(vx).isNotNull(),
             x: _estimate(F.col(vx), -180.0, 360.0, lon_bits),
             y: _estimate(F.col(vy), -90.0, 180.0, lat_bits),
         }

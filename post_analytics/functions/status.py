@@ -37,8 +37,9 @@ def has_media_flag(media: Column | str) -> Column:
 
 
 def epoch_ms_text_to_timestamp(text: Column | str) -> Column:
-    """Timestamp from epoch milliseconds written as text; null if not a whole number."""
-    return F.timestamp_millis(_col(text).try_cast("bigint"))
+    """Timestamp from epoch milliseconds written as text; null if not a whole number or outside the years 1 to 9999."""
+    ms = _col(text).try_cast("bigint")
+    return F.timestamp_millis(F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms))
 
 
 def created_at_from(timestamp_ms: Column | str, fallback: Column | str | None = None) -> Column:

@@ -17,6 +17,17 @@ def split_words(text: Column | str) -> Column:
     return F.split(text, " ", -1)
 
 
+def hashtags(text: Column | str) -> Column:
+    """The hashtags of a text in lower case, with their ``#``, as often as they occur.
+
+    A hashtag is ``#`` and the longest run of letters, combining marks, digits and
+    underscores after it; a ``#`` right after such a character starts none.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    sign = r"[\p{L}\p{M}\p{Nd}_]"
+    return F.regexp_extract_all(F.lower(text), F.lit(f"(?<!{sign})#{sign}+"), F.lit(0))
+
+
 def fill_text(text: Column | str) -> Column:
     """Null text as the empty string, for tokenisers that reject null."""
     text = F.col(text) if isinstance(text, str) else text

@@ -84,20 +84,14 @@ def word2vec_estimator(
     )
 
 
-def fit_word_vectors(df: DataFrame, text: str = "text", num_partitions: int | None = None, **params) -> Word2VecModel:
+def fit_word_vectors(df: DataFrame, text: str = "text", num_partitions: int = 1, **params) -> Word2VecModel:
     """Fit word vectors on the tokens of ``df``.
 
-    Training runs in ``num_partitions`` tasks whose vectors Spark averages
-    after each iteration. By default that is the input's partition count,
-    capped at the cluster's parallelism, so a large corpus is not trained in
-    one task while a given input layout always trains the same way (the same
-    seed and rows give the same vectors).
+    One task trains by default, so the same seed and rows give the same vectors
+    however the input is stored. More tasks train faster, but Spark averages their vectors,
+    which then depend on how the rows are dealt out.
     """
-    selected = df.select(text)
-    if num_partitions is None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        num_partitions = max(1, min(selected.rdd.getNumPartitions(), cores))
-    tokens = tokenizer_stage().transform(fill_text_stage(text).transform(selected))
+    tokens = tokenizer_stage().transform(fill_text_stage(text).transform(df.select(text)))
     return word2vec_estimator(num_partitions=num_partitions, **params).fit(tokens)
 
 

@@ -58,6 +58,7 @@ def linear_pipeline(max_iter: int = 10, reg_param: float = 0.01, threshold: floa
         regParam=reg_param,
         elasticNetParam=0.0,
         threshold=threshold,
+        standardization=False,
     )
     return Pipeline(stages=[fx.fill_text_stage(), fx.tokenizer_stage(), fx.hashing_tf_stage(), lr])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from post_analytics.functions.status import (
@@ -14,6 +14,17 @@ from post_analytics.functions.status import (
 POST_COLUMNS = ["user_id", "id", "text", "location", "has_media", "created_at"]
 
 
+def _post_fields() -> list[Column]:
+    return [
+        F.col("user.id").alias("user_id"),
+        F.col("id"),
+        F.col("text"),
+        location_from_coordinates(F.col("coordinates.coordinates")).alias("location"),
+        has_media_flag(F.col("entities.media")).alias("has_media"),
+        created_at_from(F.col("timestamp_ms"), F.col("received_at")).alias("created_at"),
+    ]
+
+
 def normalize_statuses(statuses: DataFrame) -> DataFrame:
     """One post per status: author, id, text, optional location, media flag, creation time.
 
@@ -22,14 +33,7 @@ def normalize_statuses(statuses: DataFrame) -> DataFrame:
     list is non-empty; ``created_at`` is ``timestamp_ms`` as epoch
     milliseconds, else the arrival time. Only the nested fields used are read.
     """
-    return statuses.select(
-        F.col("user.id").alias("user_id"),
-        F.col("id"),
-        F.col("text"),
-        location_from_coordinates(F.col("coordinates.coordinates")).alias("location"),
-        has_media_flag(F.col("entities.media")).alias("has_media"),
-        created_at_from(F.col("timestamp_ms"), F.col("received_at")).alias("created_at"),
-    )
+    return statuses.select(*_post_fields())
 
 
 def geotagged(posts: DataFrame) -> DataFrame:
@@ -60,3 +64,16 @@ def text_projection(df: DataFrame) -> DataFrame:
 def preview(posts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` posts with the smallest id: a distributed top-n, not a full sort."""
     return posts.orderBy("id").limit(n)
+
+
+def latest_posts(statuses: DataFrame) -> DataFrame:
+    """One post for each status id, from its latest arrival, with ``received_at``.
+
+    Whole arrivals are compared, so repeated or reordered input gives the same table.
+    """
+    last = statuses.groupBy("id").agg(
+        F.max_by(F.struct("user", "text", "coordinates", "entities", "timestamp_ms"), "received_at").alias("last"),
+        F.max("received_at").alias("received_at"),
+    )
+    whole = last.select("id", "last.*", "received_at")
+    return whole.select(*_post_fields(), "received_at")

@@ -26,9 +26,10 @@ def assign_window(posts: DataFrame, length: str = WINDOW) -> DataFrame:
     return posts.select("id", "created_at", w.start.alias("window_start"), w.end.alias("window_end"))
 
 
-def window_end_ms(ts: str | Column = "created_at", length: str = WINDOW) -> Column:
-    """End of the window holding ``ts``, in epoch milliseconds (the archive partition key)."""
-    return F.unix_millis(window_of(ts, length).end)
+def window_end_ms(ts: str | Column = "created_at", length_ms: int = 300_000) -> Column:
+    """End of the window holding ``ts``, in epoch milliseconds (the archive partition key); null without a time."""
+    ms = F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
+    return ms - F.pmod(ms, F.lit(length_ms)) + F.lit(length_ms)
 
 
 def window_post_counts(posts: DataFrame, length: str = WINDOW) -> DataFrame:

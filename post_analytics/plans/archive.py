@@ -18,6 +18,7 @@ from post_analytics.sources.archive import (
     compact,
     consolidated_to_posts,
     legacy_windows_to_posts,
+    read_window_archive,
     write_window_archive,
 )
 from post_analytics.sources.tables import read_archive_windows, read_statuses, table_path
@@ -101,14 +102,11 @@ def summarise_archive(spark: SparkSession, data_dir: str, fraction: float = 0.1)
 def backfill_posts(statuses: DataFrame, target: str) -> DataFrame:
     """Archive the geotagged posts of ``statuses`` by window end at ``target``.
 
-    Returns the rows written by this run. (Reading the whole archive back
-    would list every window folder; use
-    :func:`post_analytics.sources.archive.read_window_archive` with a
-    window filter to read a time slice.)
+    Returns the stored archive.
     """
     posts = geotagged(normalize_statuses(statuses)).withColumn("window_end_ms", window_end_ms("created_at"))
     write_window_archive(posts, target)
-    return posts
+    return read_window_archive(statuses.sparkSession, target)
 
 
 def archive_posts_by_window(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

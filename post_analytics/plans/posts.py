@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from post_analytics.operators import posts as post_ops
 from post_analytics.operators import profile, sampling, windows
+from post_analytics.operators.authors import activity_by_author
 from post_analytics.plans.sql_fragments import STATUS_POSTS
+from post_analytics.session import scratch_path
 from post_analytics.sources.tables import read_statuses
 
 _POST_SELECT = """
@@ -165,3 +167,27 @@ def train_test_split(
     """Every labelled post with its side, ``train`` or ``test``."""
     labelled = post_ops.labelled_text(_posts(spark, data_dir))
     return sampling.with_side(labelled, weights, ("train", "test"), seed)
+
+
+def status_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the replay-safe post table, one row for each status id, and return it."""
+    target = target or scratch_path(spark, "latest-posts")
+    post_ops.latest_posts(read_statuses(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+STATUS_DEDUP_SQL = f"""
+WITH latest AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC) AS k FROM statuses)
+SELECT "user".id AS user_id, id, text,
+       CASE WHEN coordinates.coordinates[1] IS NOT NULL AND coordinates.coordinates[2] IS NOT NULL
+            THEN {{'latitude': coordinates.coordinates[2], 'longitude': coordinates.coordinates[1]}} END AS location,
+       coalesce(len(entities.media), 0) > 0 AS has_media,
+       coalesce(make_timestamp(TRY_CAST(timestamp_ms AS BIGINT) * 1000), timezone('UTC', received_at)) AS created_at,
+       received_at
+FROM latest WHERE k = 1
+"""
+
+
+def author_activity(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Posts, geotagged and media share of every author, and their share of the cell they post from most."""
+    return activity_by_author(_posts(spark, data_dir), n)

@@ -1,8 +1,10 @@
-"""Named views over posts, words and predictions, and the project's SQL
-statements over them."""
+"""Named views over posts, words and predictions, for analysts who write SQL,
+and the standing questions answered over them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,45 +14,36 @@ from post_analytics.operators.posts import normalize_statuses
 from post_analytics.operators.words import words as word_rows
 from post_analytics.sources.tables import read_media_scores, read_statuses
 
-# The project's statements, by name. ``tweets`` are posts with a length-3
-# geohash, ``words`` has one row per word occurrence with ``cnt`` = 1 and
-# ``predictions`` holds scored posts.
-STATEMENTS = {
-    "cells_by_share": """
-        SELECT geohash, count(*) AS c, 100 * count(*) / max(t.c) AS p
-        FROM tweets, (SELECT count(*) AS c FROM tweets WHERE geohash IS NOT NULL) t
-        WHERE geohash IS NOT NULL
-        GROUP BY geohash
-        ORDER BY p DESC""",
-    "all_words": "SELECT * FROM words",
-    "word_sums": "SELECT word, sum(cnt) FROM words GROUP BY word",
-    "words_by_count": "SELECT word, sum(cnt) AS c FROM words GROUP BY word ORDER BY c DESC",
-    "correct_predictions": "SELECT * FROM predictions WHERE label = prediction",
-    "incorrect_predictions": "SELECT * FROM predictions WHERE label != prediction",
+# Each answers with ``item`` (what is counted), ``n`` and ``share``, its percentage of all that is counted.
+QUESTIONS = {
+    "posts per cell": """
+        WITH per_cell AS (SELECT geohash AS item, count(*) AS n FROM located_posts GROUP BY geohash)
+        SELECT item, n, 100 * n / (SELECT sum(n) FROM per_cell) AS share FROM per_cell""",
+    "uses per word": """
+        WITH per_word AS (SELECT word AS item, count(*) AS n FROM post_words GROUP BY word)
+        SELECT item, n, 100 * n / (SELECT sum(n) FROM per_word) AS share FROM per_word""",
+    "predictions by outcome": """
+        WITH outcomes AS (
+            SELECT if(label = prediction, 'right', 'wrong') AS item, count(*) AS n FROM media_predictions GROUP BY 1)
+        SELECT item, n, 100 * n / (SELECT sum(n) FROM outcomes) AS share FROM outcomes""",
 }
 
 
 def register_views(spark: SparkSession, posts: DataFrame, predictions: DataFrame, n: int = 3) -> None:
-    """Register ``tweets`` (posts with geohash), ``words`` and ``predictions`` as temporary views."""
-    tagged = with_cells(posts, n).withColumn("geohash", code_to_geohash("cell", n)).drop("cell")
-    tagged.createOrReplaceTempView("tweets")
-    word_rows(posts).withColumn("cnt", F.lit(1)).createOrReplaceTempView("words")
-    predictions.createOrReplaceTempView("predictions")
+    """Register ``located_posts`` (with ``geohash``), ``post_words`` and ``media_predictions`` as temporary views."""
+    tagged = with_cells(posts, n).where("cell IS NOT NULL")
+    tagged.withColumn("geohash", code_to_geohash("cell", n)).drop("cell").createOrReplaceTempView("located_posts")
+    word_rows(posts).createOrReplaceTempView("post_words")
+    predictions.createOrReplaceTempView("media_predictions")
 
 
-def statement_sizes(spark: SparkSession, statements: dict[str, str] = STATEMENTS) -> DataFrame:
-    """One row per statement with the number of rows it returns, computed in one job."""
-    parts = [
-        spark.sql(sql).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("statement"), "n_rows")
-        for name, sql in statements.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def answer(spark: SparkSession, questions: dict[str, str] = QUESTIONS) -> DataFrame:
+    """All answers in one table, with the ``question`` that each row belongs to."""
+    answers = [spark.sql(sql).select(F.lit(name).alias("question"), "item", "n", "share") for name, sql in questions.items()]
+    return reduce(DataFrame.unionByName, answers)
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the views over statuses and stored scores and size each statement's answer."""
+    """Register the views over statuses and stored scores and answer the standing questions."""
     register_views(spark, normalize_statuses(read_statuses(spark, data_dir)), read_media_scores(spark, data_dir))
-    return statement_sizes(spark)
+    return answer(spark)

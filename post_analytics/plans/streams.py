@@ -1,14 +1,16 @@
-"""Streaming jobs run over the tables as landed so far.
+"""Streaming jobs over the tables of a folder.
 
-Each job streams its table from ``data_dir`` with a declared schema, runs
-with an ``availableNow`` trigger (everything landed, then stop) into a new
-folder under the shared checkpoint root, and returns the table it wrote.
-Run the ``start_*`` functions of :mod:`post_analytics.streaming.jobs`
-directly for continuous operation with the one-minute trigger.
+By default a job takes what has landed and stops, in a new folder under the
+shared checkpoint root, and returns the table it wrote. Given a ``table`` and a
+``checkpoint`` folder, a later run goes on where the last one stopped. With
+``continuous=True`` it looks for new files every minute until it is stopped.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from post_analytics.operators import models
@@ -17,60 +19,76 @@ from post_analytics.plans.training import consolidated_posts, train_linear, trai
 from post_analytics.session import scratch_path
 from post_analytics.sources.tables import stream_table
 from post_analytics.streaming import jobs
-from post_analytics.streaming.sinks import read_latest, read_output, run_to_end, start_files, start_upserts
+from post_analytics.streaming.sinks import ONE_MINUTE, Aggregate, read_output, read_totals, run_to_end, start_counts
 
 UNTIL_DONE = {"availableNow": True}
 
 
-def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, name)
-    return f"{root}/table", f"{root}/checkpoint"
-
+@dataclass(frozen=True)
+class Run:
+    """Where a stream keeps its table and progress, and whether it goes on."""
 
-def _run_files(spark: SparkSession, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    path, checkpoint = _folders(spark, name)
-    run_to_end(start_files(rows, path, checkpoint, UNTIL_DONE, partition_by))
-    return read_output(spark, path, rows.schema)
+    table: str
+    checkpoint: str
+    trigger: dict
 
 
-def _run_upserts(spark: SparkSession, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-    # A one-off replay sizes its state by the cluster's cores rather than
-    # whatever shuffle partition count the session was tuned for.
-    path, checkpoint = _folders(spark, name)
-    parts = spark.sparkContext.defaultParallelism
-    run_to_end(start_upserts(rows, path, checkpoint, UNTIL_DONE, state_partitions=parts))
-    return read_latest(spark, path, keys, rows.schema)
+def _run(spark: SparkSession, name: str, table: str | None, checkpoint: str | None, continuous: bool) -> Run:
+    root = None if table and checkpoint else scratch_path(spark, name)
+    trigger = ONE_MINUTE if continuous else UNTIL_DONE
+    return Run(table or f"{root}/table", checkpoint or f"{root}/checkpoint", trigger)
 
 
-def status_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_stream_read(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Typed status rows of every landed status line, read as a stream."""
-    return _run_files(spark, "status-stream", jobs.status_rows(stream_table(spark, data_dir, "status_lines")))
+    run = _run(spark, "status-stream", table, checkpoint, continuous)
+    lines = stream_table(spark, data_dir, "status_lines")
+    run_to_end(jobs.start_status_read(lines, run.table, run.checkpoint, run.trigger))
+    return read_output(spark, run.table, jobs.status_rows(lines).schema)
 
 
-def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_stream(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, continuous: bool = False
+) -> DataFrame:
     """The post archive written by the streaming archiver from landed lines."""
-    rows = jobs.archive_rows(stream_table(spark, data_dir, "status_lines"))
-    return _run_files(spark, "archive-stream", rows, ("window_end_ms",)).select(*rows.columns)
+    run = _run(spark, "archive-stream", table, checkpoint, continuous)
+    lines = stream_table(spark, data_dir, "status_lines")
+    run_to_end(jobs.start_archive(lines, run.table, run.checkpoint, run.trigger))
+    schema = jobs.archive_rows(lines).schema
+    return read_output(spark, run.table, schema).select(*schema.fieldNames())
 
 
 def stream_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30% per-window sample of streamed statuses."""
-    return _run_files(spark, "stream-sample", jobs.sample_rows(stream_table(spark, data_dir, "statuses")))
+    run = _run(spark, "stream-sample", None, None, False)
+    statuses = stream_table(spark, data_dir, "statuses")
+    run_to_end(jobs.start_sample(statuses, run.table, run.checkpoint, run.trigger))
+    return read_output(spark, run.table, jobs.sample_rows(statuses).schema)
 
 
 def stream_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Streamed statuses scored with a saved model (by default, a linear model trained on the archive)."""
     if model_path is None:
-        model = train_linear(consolidated_posts(spark, data_dir)).model
-        model_path = models.save_model(model, scratch_path(spark, "linear-model"))
+        model_path = scratch_path(spark, "linear-model")
+        train_linear(consolidated_posts(spark, data_dir), model_path)
     model = models.load_model(model_path)
-    return _run_files(spark, "stream-score", jobs.scored_rows(stream_table(spark, data_dir, "statuses"), model))
+    run = _run(spark, "stream-score", None, None, False)
+    statuses = stream_table(spark, data_dir, "statuses")
+    run_to_end(jobs.start_scoring(statuses, model, run.table, run.checkpoint, run.trigger))
+    return read_output(spark, run.table, jobs.scored_rows(statuses, model).schema)
 
 
-def stream_window_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_accuracy(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Final per-model, per-window accuracy of the stored scores, read as a stream."""
-    rows = jobs.window_accuracy(stream_table(spark, data_dir, "media_scores"), ("model_id",))
-    return _run_upserts(spark, "window-accuracy", rows, ["model_id", "window_start"]).select(*rows.columns)
+    run = _run(spark, "window-accuracy", table, checkpoint, continuous)
+    scores = stream_table(spark, data_dir, "media_scores")
+    run_to_end(jobs.start_window_accuracy(scores, run.table, run.checkpoint, run.trigger))
+    schema = jobs.window_outcomes(scores, ("model_id",)).schema
+    return jobs.with_accuracy(read_totals(spark, run.table, schema, ["model_id", "window_start", "window_end"]))
 
 
 STREAM_WINDOW_ACCURACY_SQL = """
@@ -84,21 +102,46 @@ FROM s GROUP BY model_id, ws
 """
 
 
-def live_media_monitor(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def live_media_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    table: str | None = None,
+    checkpoint: str | None = None,
+    continuous: bool = False,
+) -> DataFrame:
     """Per-window accuracy of a saved tree model on a 30% sample of all streamed statuses."""
     if model_path is None:
         model_path = train_tree(consolidated_posts(spark, data_dir), 1.0, scratch_path(spark, "tree-model")).model_path
     model = models.load_model(model_path, require_tree=True)
-    rows = jobs.monitor_rows(stream_table(spark, data_dir, "statuses"), model)
-    return _run_upserts(spark, "live-monitor", rows, ["window_start"]).select(
-        "window_start", "window_end", "n", "accuracy", "error"
-    )
+    run = _run(spark, "live-monitor", table, checkpoint, continuous)
+    statuses = stream_table(spark, data_dir, "statuses")
+    run_to_end(jobs.start_monitor(statuses, model, run.table, run.checkpoint, run.trigger))
+    schema = jobs.monitor_outcomes(statuses, model).schema
+    outcomes = jobs.with_accuracy(read_totals(spark, run.table, schema, ["window_start", "window_end"]))
+    return outcomes.select("window_start", "window_end", "n", "accuracy", "error")
+
 
+def _counted(spark: SparkSession, data_dir: str, name: str, aggregate: Aggregate, key: str, run: Run) -> DataFrame:
+    statuses = stream_table(spark, data_dir, "statuses")
+    run_to_end(start_counts(statuses, aggregate, run.table, run.checkpoint, run.trigger, name))
+    return read_totals(spark, run.table, aggregate(statuses).schema, ["window_start", key])
 
-def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_word_counts(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, continuous: bool = False
+) -> DataFrame:
     """Final word counts per five-minute window of streamed statuses."""
-    rows = jobs.word_count_rows(stream_table(spark, data_dir, "statuses"))
-    return _run_upserts(spark, "stream-words", rows, ["window_start", "word"]).select(*rows.columns)
+    run = _run(spark, "stream-words", table, checkpoint, continuous)
+    return _counted(spark, data_dir, "words", jobs.word_count_rows, "word", run)
+
+
+def stream_hashtag_counts(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, continuous: bool = False
+) -> DataFrame:
+    """Final counts of each hashtag per five-minute window of streamed statuses."""
+    run = _run(spark, "stream-hashtags", table, checkpoint, continuous)
+    return _counted(spark, data_dir, "hashtags", jobs.hashtag_count_rows, "hashtag", run)
 
 
 STREAM_WORD_COUNTS_SQL = """
@@ -110,10 +153,17 @@ SELECT window_start, word, count(*) AS c FROM w GROUP BY window_start, word
 """
 
 
-def stream_cell_counts(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def stream_cell_counts(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 3,
+    table: str | None = None,
+    checkpoint: str | None = None,
+    continuous: bool = False,
+) -> DataFrame:
     """Final posts per geohash cell per five-minute window of streamed statuses."""
-    rows = jobs.cell_count_rows(stream_table(spark, data_dir, "statuses"), n)
-    return _run_upserts(spark, "stream-cells", rows, ["window_start", "geohash"]).select(*rows.columns)
+    run = _run(spark, "stream-cells", table, checkpoint, continuous)
+    return _counted(spark, data_dir, "cells", partial(jobs.cell_count_rows, n=n), "geohash", run)
 
 
 STREAM_CELL_COUNTS_SQL = f"""

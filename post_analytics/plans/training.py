@@ -131,13 +131,37 @@ def _metrics(predictions: DataFrame) -> DataFrame:
         F.col("n").alias("n_test"),
         "n_correct",
         "n_incorrect",
-        (F.col("n_correct") / F.col("n")).alias("accuracy"),
-        (F.lit(1.0) - F.col("n_correct") / F.col("n")).alias("test_error"),
+        F.try_divide("n_correct", "n").alias("accuracy"),
+        (F.lit(1.0) - F.try_divide("n_correct", "n")).alias("test_error"),
     )
 
 
+def _log_metrics(job: str, metrics: DataFrame) -> None:
+    row = metrics.first()
+    log.info("%s: %d of %d right, accuracy %s, error %s", job, row.n_correct, row.n_test, row.accuracy, row.test_error)
+
+
+def store_report(training: TreeTraining) -> str:
+    """Store what a tree training reports in tables beside its model; returns their folder."""
+    folder = f"{training.model_path}-report"
+    tables = {
+        "class_balance": training.sample_balance,
+        "metrics": training.metrics,
+        "correct": training.correct,
+        "incorrect": training.incorrect,
+    }
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return folder
+
+
 def train_tree(
-    posts: DataFrame, fraction: float, model_path: str, seed: int = 1, word2vec: dict | None = None
+    posts: DataFrame,
+    fraction: float,
+    model_path: str,
+    seed: int = 1,
+    word2vec: dict | None = None,
+    fit_rows: int = 2_000_000,
 ) -> TreeTraining:
     """Sample, label, split 70/30, fit tokens, word vectors, label index and tree on the
     training side, evaluate on the test side and save the model.
@@ -145,11 +169,15 @@ def train_tree(
     The training side is read several times while fitting, so it is
     persisted for the fit and released afterwards; returned tables are
     recomputed from the source if used later, and give the same rows.
-    ``word2vec`` overrides word-vector settings (for example ``min_count`` and
-    ``num_partitions`` for corpora whose vocabulary or size outgrow one task).
+    About ``fit_rows`` training rows at most are fitted, which bounds the vocabulary that word
+    vectors hold on the driver; the test side is always evaluated whole.
+    ``word2vec`` overrides word-vector settings, for example ``min_count``.
     """
     sample = sampling.sample_seeded(posts, fraction, seed)
     train, test = sampling.split(with_label(sample), (0.7, 0.3), seed)
+    size = train.count()
+    if size > fit_rows:
+        train = sampling.sample_seeded(train, fit_rows / size, seed + 1)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vectors = fx.fit_word_vectors(train, **{"seed": seed, **(word2vec or {})})
@@ -159,6 +187,7 @@ def train_tree(
     models.save_model(model, model_path)
     summary = models.tree_summary(model)
     log.info("tree of depth %d with %d nodes saved to %s", summary.depth, summary.num_nodes, model_path)
+    log.info("rules of the tree:\n%s", summary.rules)
     predictions = models.score(model, test).select("id", "text", "label", "prediction")
     return TreeTraining(
         model=model,
@@ -176,9 +205,15 @@ def train_tree(
 def train_media_tree(
     spark: SparkSession, data_dir: str, fraction: float = 1.0, model_path: str | None = None, seed: int = 1
 ) -> DataFrame:
-    """The tree training job on the consolidated archive; returns the test metrics."""
+    """The tree training job on the consolidated archive; returns the test metrics.
+
+    Class balance, metrics and right and wrong test rows are stored beside the model, in ``<model path>-report``.
+    """
     path = model_path or scratch_path(spark, "tree-model")
-    return train_tree(consolidated_posts(spark, data_dir), fraction, path, seed).metrics
+    training = train_tree(consolidated_posts(spark, data_dir), fraction, path, seed)
+    folder = store_report(training)
+    log.info("report of the tree stored in %s", folder)
+    return spark.read.parquet(f"{folder}/metrics")
 
 
 @dataclass
@@ -187,18 +222,23 @@ class LinearTraining:
     predictions: DataFrame
 
 
-def train_linear(posts: DataFrame, weights: tuple[float, float] = (0.9, 0.1), seed: int = 1) -> LinearTraining:
+def train_linear(
+    posts: DataFrame, model_path: str, weights: tuple[float, float] = (0.9, 0.1), seed: int = 1
+) -> LinearTraining:
     """Label, split 90/10, fit tokens, hashed term counts and logistic regression on the
-    training side and predict the test side."""
+    training side, save the model and predict the test side."""
     train, test = sampling.split(with_label(posts), weights, seed)
     model = models.linear_pipeline().fit(train)
+    models.save_model(model, model_path)
+    log.info("linear model saved to %s", model_path)
     predictions = models.score(model, test).select("id", "text", "label", "prediction")
     return LinearTraining(model, predictions)
 
 
-def train_media_linear(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """The linear training job on the consolidated archive; returns the test predictions."""
-    return train_linear(consolidated_posts(spark, data_dir), seed=seed).predictions
+def train_media_linear(spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = 1) -> DataFrame:
+    """The linear training job on the consolidated archive; keeps the model and returns the test predictions."""
+    path = model_path or scratch_path(spark, "linear-model")
+    return train_linear(consolidated_posts(spark, data_dir), path, seed=seed).predictions
 
 
 @dataclass
@@ -223,13 +263,16 @@ def train_tree_prefit(posts: DataFrame, seed: int = 1) -> PrefitTraining:
 
 def train_media_tree_prefit(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The notebook variant of tree training; returns the test predictions."""
-    return train_tree_prefit(consolidated_posts(spark, data_dir), seed).predictions
+    training = train_tree_prefit(consolidated_posts(spark, data_dir), seed)
+    _log_metrics("tree on vectors of all rows", training.metrics)
+    return training.predictions
 
 
 def score_posts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every status with a saved model (by default, a linear model trained on the archive)."""
     if model_path is None:
-        model_path = models.save_model(train_linear(consolidated_posts(spark, data_dir)).model, scratch_path(spark, "linear-model"))
+        model_path = scratch_path(spark, "linear-model")
+        train_linear(consolidated_posts(spark, data_dir), model_path)
     model = models.load_model(model_path)
     scored = models.score(model, with_label(_statuses(spark, data_dir)).select("id", "text", "label"))
     return scored.select("id", "label", "prediction")

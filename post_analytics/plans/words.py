@@ -111,7 +111,10 @@ def explore(posts: DataFrame, k: int = 20, view: str = "words") -> Exploration:
 
 def explore_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Word exploration over the consolidated archive: its top words."""
-    return explore(consolidated_to_posts(read_archive_windows(spark, data_dir)), k).top_words
+    found = explore(consolidated_to_posts(read_archive_windows(spark, data_dir)), k)
+    for row in found.numeric_profile.collect() + found.class_balance.collect():  # a row for each column and class
+        log.info("posts explored: %s", row.asDict())
+    return found.top_words
 
 
 EXPLORE_WORDS_SQL = """

@@ -68,48 +68,15 @@ def compact(df: DataFrame, target: str, max_files: int = 100) -> int:
     return df.sparkSession.read.parquet(target).count()
 
 
-# Largest per-window split table that is broadcast: two million windows is
-# about nineteen years of five-minute windows, a few tens of megabytes.
-MAX_BROADCAST_WINDOWS = 2_000_000
-
-
-def write_window_archive(
-    posts: DataFrame,
-    target: str,
-    window_col: str = "window_end_ms",
-    rows_per_file: int = 1_000_000,
-    num_partitions: int | None = None,
-    key: str = "id",
-    max_broadcast_windows: int = MAX_BROADCAST_WINDOWS,
-) -> None:
+def write_window_archive(posts: DataFrame, target: str, window_col: str = "window_end_ms") -> None:
     """Write posts partitioned by window end, replacing only the windows written.
 
-    A first pass counts rows per window (one small row per window) and is
-    checkpointed; each window is then split into ``ceil(rows / rows_per_file)``
-    groups by a hash of ``key`` and rows are hash-partitioned on
-    (window, group). A window holding a third of all rows is spread over many
-    tasks and files, while ordinary windows still become a single file
-    written in parallel with the others.
-
-    The split table grows with the time span, not with the data. It is
-    broadcast when it has at most ``max_broadcast_windows`` rows, so the posts
-    are shuffled only once, for the write; a larger table is joined normally.
+    The rebalancing shuffle brings a window's rows together, and adaptive execution
+    splits windows that are too large for one task over several tasks and files.
+    Posts without a window keep a partition of their own.
     """
-    spark = posts.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splits = (
-        posts.groupBy(window_col)
-        .agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__splits"))
-        .checkpoint()
-    )
-    if splits.count() <= max_broadcast_windows:
-        splits = F.broadcast(splits)
-    grouped = posts.join(splits, window_col).withColumn(
-        "__group", F.pmod(F.xxhash64(F.col(key)), F.col("__splits"))
-    )
     (
-        grouped.repartition(n, window_col, "__group")
-        .drop("__splits", "__group")
+        posts.hint("rebalance", window_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(window_col)
@@ -123,5 +90,14 @@ def read_consolidated_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_window_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Read a window archive; filters on ``window_end_ms`` prune partitions."""
-    return spark.read.parquet(root).select(*POST_COLUMNS, F.col("window_end_ms").cast("long"))
+    """Read a window archive; filters on ``window_end_ms`` prune partitions.
+
+    An archive has a folder for every window, so each listing task takes many of them.
+    """
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(tasks)
+    spark.conf.set(tasks, str(spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.parquet(root).select(*POST_COLUMNS, F.col("window_end_ms").cast("long"))
+    finally:
+        spark.conf.set(tasks, before)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from post_analytics.functions.status import (
     created_at_text_to_timestamp,
@@ -37,8 +38,12 @@ STATUS_COLUMNS = [
 
 
 def with_parsed(lines: DataFrame, value: str = "value", out: str = "status") -> DataFrame:
-    """Add the parsed JSON struct of each line (all fields null when the line is not JSON)."""
-    return lines.withColumn(out, F.from_json(F.col(value), STATUS_JSON, {"mode": "PERMISSIVE"}))
+    """Add the parsed JSON struct of each line; null unless the whole line is one JSON object.
+
+    The line is read as the only element of an array, which shows any text after the object.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), ArrayType(STATUS_JSON), {"mode": "PERMISSIVE"})
+    return lines.withColumn(out, F.when(F.size(listed) == 1, F.get(listed, 0)))
 
 
 def is_status(parsed: str = "status") -> Column:
@@ -75,7 +80,8 @@ def reject_reason(value: str = "value", parsed: str = "status") -> Column:
     v, s = F.col(value), F.col(parsed)
     return (
         F.when(v.isNull() | (F.trim(v) == ""), F.lit("empty line"))
-        .when(s.isNull(), F.lit("not a JSON object"))
+        .when(s.isNull() & ~F.ltrim(v).startswith("{"), F.lit("not a JSON object"))
+        .when(s.isNull(), F.lit("not valid JSON or cut short"))
         .when(v.contains('"delete"') & s["id"].isNull(), F.lit("delete notice"))
         .when(v.contains('"limit"') & s["id"].isNull(), F.lit("limit notice"))
         .when(

@@ -1,16 +1,16 @@
 """Streaming jobs: reading landed lines, the archive, sampling, scoring,
 per-window accuracy, the live model monitor and live windowed counts.
 
-Each job has a builder returning its streaming DataFrame (whose schema is
-the output table's) and a ``start_*`` function that starts it into a sink.
-Windows are epoch-aligned five-minute event-time windows on ``created_at``;
-aggregates keep state until the watermark passes ``lateness`` behind the
-latest event time seen, so rows arriving up to that late still count in
-their own window.
+Each job has a builder of its rows and a ``start_*`` function that starts it
+into a sink. Windows are epoch-aligned five-minute event-time windows on
+``created_at``. Windowed counts are made of each micro-batch and added up on
+reading, so late rows count in their own window, however late.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from post_analytics.functions.geohash import check_length, code_to_geohash
 from post_analytics.functions.sampling import unit_hash
-from post_analytics.functions.text import split_words
+from post_analytics.functions.text import hashtags, split_words
 from post_analytics.operators.cells import with_cells
 from post_analytics.operators.models import score
 from post_analytics.operators.posts import geotagged, normalize_statuses, with_label
 from post_analytics.operators.windows import WINDOW, window_end_ms, window_of
 from post_analytics.sources.landing import lines_to_posts, parse_status_lines
-from post_analytics.streaming.sinks import start_files, start_upserts
+from post_analytics.streaming.sinks import start_counts, start_files
 
-LATENESS = "3 days"
 SAMPLE_FRACTION = 0.3
 SAMPLE_PURPOSE = "window-sample"
 
@@ -51,16 +50,16 @@ def start_archive(
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    files_per_window: int | None = None,
+    files_per_window: int | None = 8,
 ) -> StreamingQuery:
     """Archive the geotagged posts of streamed landed lines, partitioned by window end.
 
     Stateless: late rows are kept and land in their own window's partition.
-    By default each input task writes its own file per window it touches.
-    With ``files_per_window``, rows are hash-partitioned on (window, a hash of
+    Rows are hash-partitioned on (window, a hash of
     the id modulo ``files_per_window``): each micro-batch then writes at most
     that many files per window, and the current window, which holds most of
-    a batch, is still written by that many tasks.
+    a batch, is still written by that many tasks. With None, each input task writes
+    its own file for every window it meets.
     """
     rows = archive_rows(lines)
     if files_per_window:
@@ -100,51 +99,36 @@ def start_scoring(
     return start_files(scored_rows(statuses, model), path, checkpoint, trigger)
 
 
-def window_accuracy(scored: DataFrame, by: tuple[str, ...] = (), lateness: str = LATENESS) -> DataFrame:
-    """Per window (and ``by`` keys): rows, correct rows, accuracy and error, each window on its own."""
-    hit = F.col("label") == F.col("prediction")
+def window_outcomes(scored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per window (and ``by`` keys): rows and correct rows."""
     w = window_of("created_at", WINDOW)
     counts = (
         scored.where(F.col("created_at").isNotNull())
-        .withWatermark("created_at", lateness)
         .groupBy(*by, w.alias("window"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("n_correct"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"))
     )
     return counts.select(
-        *by,
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "n",
-        "n_correct",
-        (F.col("n_correct") / F.col("n")).alias("accuracy"),
-        (F.lit(1.0) - F.col("n_correct") / F.col("n")).alias("error"),
+        *by, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n", "n_correct"
     )
 
 
-def start_window_accuracy(
-    scores: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    lateness: str = LATENESS,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Per-model, per-window accuracy of streamed stored scores into an upsert table."""
-    rows = window_accuracy(scores, ("model_id",), lateness)
-    return start_upserts(rows, path, checkpoint, trigger, state_partitions=state_partitions)
+def with_accuracy(outcomes: DataFrame) -> DataFrame:
+    """Add ``accuracy`` and ``error`` to added-up outcomes, each window on its own."""
+    accuracy = F.col("n_correct") / F.col("n")
+    return outcomes.withColumns({"accuracy": accuracy, "error": F.lit(1.0) - accuracy})
 
 
-def monitor_rows(
-    statuses: DataFrame,
-    model: PipelineModel,
-    lateness: str = LATENESS,
-    fraction: float = SAMPLE_FRACTION,
-    seed: int = 1,
+def start_window_accuracy(scores: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per-model, per-window outcomes of streamed stored scores."""
+    return start_counts(scores, partial(window_outcomes, by=("model_id",)), path, checkpoint, trigger)
+
+
+def monitor_outcomes(
+    statuses: DataFrame, model: PipelineModel, fraction: float = SAMPLE_FRACTION, seed: int = 1
 ) -> DataFrame:
-    """Per-window accuracy of ``model`` on a repeatable sample of each window's posts."""
+    """Per-window outcomes of ``model`` on a repeatable sample of each window's posts."""
     sampled = window_sample(with_label(normalize_statuses(statuses)), fraction, seed)
-    scored = score(model, sampled.select("id", "text", "label", "created_at"))
-    return window_accuracy(scored, (), lateness)
+    return window_outcomes(score(model, sampled.select("id", "text", "label", "created_at")))
 
 
 def start_monitor(
@@ -153,45 +137,31 @@ def start_monitor(
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    lateness: str = LATENESS,
     fraction: float = SAMPLE_FRACTION,
     seed: int = 1,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """The live model monitor: sample 30% of each window, score, and keep per-window accuracy."""
-    rows = monitor_rows(statuses, model, lateness, fraction, seed)
-    return start_upserts(rows, path, checkpoint, trigger, state_partitions=state_partitions)
+    """The live model monitor: sample 30% of each window, score, and keep per-window outcomes."""
+    outcomes = partial(monitor_outcomes, model=model, fraction=fraction, seed=seed)
+    return start_counts(statuses, outcomes, path, checkpoint, trigger)
 
 
-def word_count_rows(statuses: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Word counts per window of streamed posts (words split at single spaces)."""
-    posts = normalize_statuses(statuses).withWatermark("created_at", lateness)
+def word_count_rows(statuses: DataFrame) -> DataFrame:
+    """Word counts per window of posts (words split at single spaces)."""
     w = window_of("created_at", WINDOW)
-    counts = (
-        posts.select(w.alias("window"), F.explode(split_words("text")).alias("word"))
-        .groupBy("window", "word")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    words = normalize_statuses(statuses).select(w.alias("window"), F.explode(split_words("text")).alias("word"))
+    counts = words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("c"))
     return counts.select(F.col("window.start").alias("window_start"), "word", "c")
 
 
-def start_word_counts(
-    statuses: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    lateness: str = LATENESS,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
+def start_word_counts(statuses: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Live word counts per window."""
-    rows = word_count_rows(statuses, lateness)
-    return start_upserts(rows, path, checkpoint, trigger, state_partitions=state_partitions)
+    return start_counts(statuses, word_count_rows, path, checkpoint, trigger)
 
 
-def cell_count_rows(statuses: DataFrame, n: int = 3, lateness: str = LATENESS) -> DataFrame:
-    """Posts per geohash cell per window of streamed posts."""
+def cell_count_rows(statuses: DataFrame, n: int = 3) -> DataFrame:
+    """Posts per geohash cell per window."""
     check_length(n)
-    posts = with_cells(normalize_statuses(statuses).withWatermark("created_at", lateness), n)
+    posts = with_cells(normalize_statuses(statuses), n)
     w = window_of("created_at", WINDOW)
     counts = (
         posts.where(F.col("cell").isNotNull())
@@ -202,14 +172,15 @@ def cell_count_rows(statuses: DataFrame, n: int = 3, lateness: str = LATENESS) -
 
 
 def start_cell_counts(
-    statuses: DataFrame,
-    path: str,
-    checkpoint: str,
-    n: int = 3,
-    trigger: dict | None = None,
-    lateness: str = LATENESS,
-    state_partitions: int | None = None,
+    statuses: DataFrame, path: str, checkpoint: str, n: int = 3, trigger: dict | None = None
 ) -> StreamingQuery:
     """Live heat map: posts per geohash cell per window."""
-    rows = cell_count_rows(statuses, n, lateness)
-    return start_upserts(rows, path, checkpoint, trigger, state_partitions=state_partitions)
+    return start_counts(statuses, partial(cell_count_rows, n=n), path, checkpoint, trigger)
+
+
+def hashtag_count_rows(statuses: DataFrame) -> DataFrame:
+    """Uses of each hashtag per window of posts; see :func:`post_analytics.functions.text.hashtags`."""
+    w = window_of("created_at", WINDOW)
+    tags = normalize_statuses(statuses).select(w.alias("window"), F.explode(hashtags("text")).alias("hashtag"))
+    counts = tags.groupBy("window", "hashtag").agg(F.count(F.lit(1)).alias("c"))
+    return counts.select(F.col("window.start").alias("window_start"), "hashtag", "c")

@@ -1,11 +1,11 @@
 """Exactly-once sinks and their readers.
 
-Windowed aggregates run in update mode: each micro-batch emits the current
-value of every (window, key) it changed. :func:`upsert_by_batch` writes
-those rows to ``<path>/batch_id=<n>``, replacing that folder, so a batch
-replayed after a failure overwrites its own earlier attempt instead of
-adding to it. :func:`read_latest` gives the final table: for each key, the
-row of the latest batch that changed it.
+Windowed counts are kept batch by batch: :func:`counts_by_batch` aggregates a
+micro-batch and writes its own counts to ``<path>/batch_id=<n>``, replacing that
+folder, so a batch replayed after a failure overwrites its earlier attempt.
+:func:`read_totals` adds them up. Nothing waits for a watermark: a row counts in
+its window however late it arrives, and no state outlives a batch.
+:func:`fold_batches` adds up old batches once, so that readers have fewer files.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from post_analytics.sources.tables import child_names, path_exists
 
@@ -23,11 +23,14 @@ ONE_MINUTE = {"processingTime": "1 minute"}
 BATCH_COLUMN = "batch_id"
 
 
-def upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that replaces ``<path>/batch_id=<n>`` with each micro-batch."""
+Aggregate = Callable[[DataFrame], DataFrame]
+
+
+def counts_by_batch(path: str, aggregate: Aggregate) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer of each micro-batch's own counts to ``<path>/batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        aggregate(batch).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -39,24 +42,50 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """Final value per key of an upsert-by-batch table (empty, with ``schema``, before any batch).
+def _added_up(counts: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    sums = [c for c in schema.fieldNames() if c not in keys]
+    totals = counts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
+    return totals.select(*schema.fieldNames())
+
 
-    A table written by a single batch (a one-off replay) is returned as it
-    is; otherwise each key's row from its latest batch is picked.
+def read_totals(
+    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], folded: str | None = None
+) -> DataFrame:
+    """Counts per key over all batches (empty before the first); columns beside ``keys`` are added up.
+
+    ``folded`` names the folder that :func:`fold_batches` wrote to: batches in it are not read again.
     """
-    batches = [name for name in child_names(spark, path) if name.startswith(f"{BATCH_COLUMN}=")]
-    if not batches:
-        if schema is None:
-            raise FileNotFoundError(f"no batches under {path}")
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    if len(batches) == 1:
-        single = spark.read.parquet(f"{path}/{batches[0]}")
-        return single.select(*schema.fieldNames()) if schema is not None else single
-    table = spark.read.parquet(path)
-    values = [c for c in table.columns if c not in (*keys, BATCH_COLUMN)]
-    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))
-    return latest.select(*keys, "v.*")
+    counts = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(path)
+    upto = _last_fold(spark, folded)
+    if upto >= 0:
+        earlier = spark.read.schema(schema).parquet(f"{folded}/upto={upto}")
+        counts = counts.where(F.col(BATCH_COLUMN) > upto).drop(BATCH_COLUMN).unionByName(earlier)
+    return _added_up(counts, schema, keys)
+
+
+def _last_fold(spark: SparkSession, folded: str | None) -> int:
+    names = child_names(spark, folded) if folded else []
+    return max((int(n[5:]) for n in names if n.startswith("upto=") and path_exists(spark, f"{folded}/{n}/_SUCCESS")), default=-1)
+
+
+def fold_batches(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], folded: str) -> int:
+    """Add up all batches before the newest one into ``<folded>/upto=<n>``; returns ``n``, -1 if there are none.
+
+    The newest batch may still be replayed, so it stays apart. Batch folders that are
+    folded are no longer read and may be deleted.
+    """
+    batches = sorted(int(n.split("=")[1]) for n in child_names(spark, path) if n.startswith(f"{BATCH_COLUMN}="))
+    if len(batches) < 2 or batches[-2] <= _last_fold(spark, folded):
+        return _last_fold(spark, folded)
+    upto = batches[-2]
+    older = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(path)
+    older = older.where(F.col(BATCH_COLUMN).between(_last_fold(spark, folded) + 1, upto)).drop(BATCH_COLUMN)
+    if (last := _last_fold(spark, folded)) >= 0:
+        older = older.unionByName(spark.read.schema(schema).parquet(f"{folded}/upto={last}"))
+    _added_up(older, schema, keys).write.mode("overwrite").parquet(f"{folded}/upto={upto}")
+    return upto
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
@@ -64,33 +93,14 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**(trigger or ONE_MINUTE))
 
 
-def start_upserts(
-    updates: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    name: str | None = None,
-    state_partitions: int | None = None,
+def start_counts(
+    rows: DataFrame, aggregate: Aggregate, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
-    """Run an update-mode aggregate into an upsert-by-batch table.
-
-    A stateful query fixes its number of state partitions when it first
-    starts (it is recorded in the checkpoint); ``state_partitions`` chooses
-    it for this query only, otherwise the session's shuffle partitions apply.
-    """
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    """Keep the counts that ``aggregate`` makes of each micro-batch of ``rows`` under ``path``."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = with_trigger(writer, trigger).foreachBatch(upsert_by_batch(path))
-    if not state_partitions:
-        return writer.start()
-    conf = updates.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+    return with_trigger(writer, trigger).foreachBatch(counts_by_batch(path, aggregate)).start()
 
 
 def start_files(

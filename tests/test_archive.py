@@ -59,21 +59,26 @@ def test_compaction_refuses_a_target_inside_its_source(spark, data_root):
         consolidate_archive(spark, source, target=f"{source}/archive_windows.parquet/out")
 
 
-def test_hot_window_is_split_over_several_files(spark, scratch):
+def test_window_archive_splits_hot_windows_and_keeps_rows_without_one(spark, scratch):
     from pyspark.sql import functions as F
 
     from post_analytics.sources.archive import write_window_archive
 
-    # One window holds most rows; the others hold one row each.
-    hot = spark.range(300).select(F.col("id"), F.lit(300000).cast("long").alias("window_end_ms"))
-    cold = spark.range(1000, 1010).select(F.col("id"), (F.col("id") * 300000).alias("window_end_ms"))
-    rows = hot.unionByName(cold)
-    write_window_archive(rows, f"{scratch}/t", rows_per_file=50, num_partitions=8)
-    hot_files = glob.glob(f"{scratch}/t/window_end_ms=300000/*.parquet")
-    assert len(hot_files) > 1
-    assert all(len(glob.glob(f"{scratch}/t/window_end_ms={w}/*.parquet")) == 1 for w in range(300000000, 303000000, 300000))
+    # One window holds most rows, the others one each, and some rows have none.
+    hot = spark.range(0, 30_000, 1, 8).select("id", F.lit(300_000).cast("long").alias("window_end_ms"))
+    cold = spark.range(100_000, 100_010).select("id", (F.col("id") * 300_000).alias("window_end_ms"))
+    none = spark.range(200_000, 200_003).select("id", F.lit(None).cast("long").alias("window_end_ms"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        write_window_archive(hot.unionByName(cold).unionByName(none), f"{scratch}/t")
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{scratch}/t/window_end_ms=300000/*.parquet")) > 1
     back = spark.read.parquet(f"{scratch}/t")
-    assert back.count() == 310 and back.select("id").distinct().count() == 310
+    assert back.count() == 30_013 and back.select("id").distinct().count() == 30_013
+    assert back.where("window_end_ms IS NULL").count() == 3
 
 
 def test_read_consolidated_table_as_posts(spark, scratch):

@@ -123,7 +123,7 @@ def test_training_jobs_obey_their_laws(spark, data_root, scratch):
 
 def test_stream_and_batch_scoring_agree(spark, data_root, scratch):
     path = _folder(data_root, "sf0.001")
-    model = training.train_linear(training.consolidated_posts(spark, path)).model
+    model = training.train_linear(training.consolidated_posts(spark, path), f"{scratch}/linear").model
     model_path = models.save_model(model, f"{scratch}/linear")
     batch = {r.id: r.prediction for r in training.score_posts(spark, path, model_path).collect()}
     streamed = {r.id: r.prediction for r in streams.stream_score(spark, path, model_path).collect()}

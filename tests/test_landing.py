@@ -16,6 +16,9 @@ LINES = [
     '{"id":"11","user":{"id":12}}',
     '{"id":13,"user":{}}',
     '{"id":14}',
+    '{"id":15,"user":{"id":16}} xyz',
+    '{"id":17,"user":{"id":18}}{"id":19,"user":{"id":20}}',
+    '{"id":21,"user":{"id":22}},{"id":23,"user":{"id":24}}',
 ]
 
 
@@ -71,3 +74,9 @@ def test_payload_without_file_columns(spark):
     parsed = parse_status_lines(payloads).collect()
     assert sorted(r.id for r in parsed) == [1, 3, 5]
     assert all(r.path is None and r.line_no is None for r in parsed)
+
+
+def test_times_out_of_range_are_no_times(spark):
+    line = '{"id":1,"user":{"id":2},"timestamp_ms":"9223372036854775807"}'
+    lines = spark.createDataFrame([("p", 1, line)], "path string, line_no long, value string")
+    assert [r.created_at for r in lines_to_posts(lines).collect()] == [None]
