@@ -274,8 +274,9 @@ def sample_texts(docs: DataFrame, rows: int, text: str = "text") -> list[str]:
     share = min(1.0, rows / max(1, docs.count()))
     luck = F.pmod(F.xxhash64(text), F.lit(1_000_003)) / 1_000_003
     around = F.regexp_extract_all(text, F.lit(r"(?s).{0,60}(?:@|[0-9][0-9 ().-]{5,}[0-9]).{0,60}"), F.lit(0))
-    picked = docs.filter(luck < share).select(F.array_join(F.slice(around, 1, 50), " ").alias("text"))
-    return sorted(row["text"] for row in picked.filter("text <> ''").limit(2 * rows).collect())
+    telling = F.col(text).rlike("@|[0-9][0-9 ().-]{5,}[0-9]")
+    picked = docs.filter((luck < share) & telling).select(F.array_join(F.slice(around, 1, 50), " ").alias("text"))
+    return sorted(row["text"] for row in picked.limit(2 * rows).collect())
 
 
 def tag_personal_data(docs: DataFrame, field: MentionField, text: str = "text", certainty: float = 0.9) -> DataFrame:
