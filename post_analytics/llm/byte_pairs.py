@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from post_analytics.llm.bytelevel import BYTE_TO_CHAR, to_bytes
@@ -37,32 +37,41 @@ def merge_pairs(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int
     size = 1 << (n - 1).bit_length()
     never = 1 << 62
     tree = [never] * (2 * size)
+    lookup = merges.get
     for i in range(n - 1):
-        if found := merges.get((symbols[i], symbols[i + 1])):
+        if found := lookup((symbols[i], symbols[i + 1])):
             tree[size + i] = found[0] * size + i
+    if min(tree[size:]) == never:
+        return symbols
     for i in range(size - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
-
-    def put(i: int) -> None:
-        found = merges.get((symbols[i], symbols[after[i]])) if symbols[i] >= 0 and after[i] < n else None
-        value, at = found[0] * size + i if found else never, size + i
-        while at and tree[at] != value:
-            tree[at] = value
-            at >>= 1
-            value = min(tree[2 * at], tree[2 * at + 1])
-
-    while tree[1] < never:
-        left = tree[1] % size
-        right = after[left]
-        symbols[left] = merges[symbols[left], symbols[right]][1]
+        a, b = tree[2 * i], tree[2 * i + 1]
+        tree[i] = a if a < b else b
+
+    while (least := tree[1]) < never:
+        left = least % size
+        right, first = after[left], before[left]
+        symbols[left] = merged = merges[symbols[left], symbols[right]][1]
         symbols[right] = -1
-        after[left] = after[right]
-        if after[left] < n:
-            before[after[left]] = left
-        put(right)
-        put(left)
-        if before[left] >= 0:
-            put(before[left])
+        after[left] = follower = after[right]
+        changed = [(right, never)]
+        found = None
+        if follower < n:
+            before[follower] = left
+            found = lookup((merged, symbols[follower]))
+        changed.append((left, found[0] * size + left if found else never))
+        if first >= 0:
+            found = lookup((symbols[first], merged))
+            changed.append((first, found[0] * size + first if found else never))
+        for leaf, value in changed:
+            at = size + leaf
+            while tree[at] != value:
+                tree[at] = value
+                if at == 1:
+                    break
+                other = tree[at ^ 1]
+                if other < value:
+                    value = other
+                at >>= 1
     return [s for s in symbols if s >= 0]
 
 
@@ -97,7 +106,7 @@ class BytePairCodec:
         self.cut = regex.compile(SPLIT_PATTERN)
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.special_cut = regex.compile("(" + "|".join(names) + ")") if names else None
-        self.merged = functools.lru_cache(maxsize=REMEMBERED_WORDS // 2)(self._merged)
+        self.merged = functools.lru_cache(maxsize=REMEMBERED_WORDS)(self._merged)
         self.words = _Words(self._encode_whole)
 
     def _merged(self, word: str) -> bytes:
@@ -139,34 +148,19 @@ def load_codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
-def encode_column(text: Column, vocabulary: str) -> Column:
-    """Ids of a text column as binary (little-endian unsigned 32-bit); null counts as empty."""
-
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = load_codec(vocabulary)
-        for texts in batches:
-            yield texts.map(codec.encode)
-
-    return encoded(F.coalesce(text, F.lit("")))
-
+def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded``, the text that they stand for.
 
-def decode_column(ids: Column, vocabulary: str) -> Column:
-    """Text of a column of ids as :func:`encode_column` makes them."""
+    Both replace columns of the same name. Rows keep their number. Null and empty
+    texts have no ids and decode to an empty text.
+    """
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids binary, decoded string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = load_codec(vocabulary)
-        for ids in batches:
-            yield ids.map(codec.decode)
-
-    return decoded(ids)
-
-
-def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (binary) and ``decoded`` (their text); both replace columns of the same name.
+        for texts in batches:
+            ids = [codec.encode(t) for t in texts]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
-    Rows keep their place and number. Null and empty texts have no ids and decode to an empty text.
-    """
-    ids = docs.withColumn("token_ids", encode_column(F.col(text), vocabulary))
-    return ids.withColumn("decoded", decode_column(F.col("token_ids"), vocabulary))
+    both = docs.withColumn("__coded", coded(F.coalesce(F.col(text), F.lit(""))))
+    return both.withColumns({"token_ids": F.col("__coded.token_ids"), "decoded": F.col("__coded.decoded")}).drop("__coded")
