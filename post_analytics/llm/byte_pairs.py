@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from post_analytics.llm.bytelevel import BYTE_TO_CHAR, to_bytes
+from post_analytics.llm.remembered import at_work
 
 # How byte-level vocabularies cut a text before merging: contractions, then words, numbers, other signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -109,6 +110,10 @@ class BytePairCodec:
         self.merged = functools.lru_cache(maxsize=REMEMBERED_WORDS)(self._merged)
         self.words = _Words(self._encode_whole)
 
+    def forget(self) -> None:
+        self.words.clear()
+        self.merged.cache_clear()
+
     def _merged(self, word: str) -> bytes:
         ids = merge_pairs([self.byte_ids[b] for b in word.encode()], self.merges)
         return np.array(ids, dtype="<u4").tobytes()
@@ -158,6 +163,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
     @F.pandas_udf("token_ids binary, decoded string")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = load_codec(vocabulary)
+        at_work(codec)
         for texts in batches:
             ids = [codec.encode(t) for t in texts]
             yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(i) for i in ids]})

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from post_analytics.llm.remembered import at_work
+
 # Tokens remembered by a Python worker between batches.
 REMEMBERED_TOKENS = 400_000
 
@@ -136,6 +138,9 @@ class PassageIndex:
         self.triples = np.zeros(1 << _TABLE_BITS, dtype=bool)
         self.triples[self.known] = True
 
+    def forget(self) -> None:
+        self.words.clear()
+
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """Hash keys of word sequences of one length, a column for each walk."""
         count, n = windows.shape
@@ -254,6 +259,7 @@ def _matches(texts: DataFrame, index: PassageIndex) -> DataFrame:
 
     @F.pandas_udf("array<struct<item_id: bigint, first_word: int, words: int, edits: int>>")
     def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        at_work(shared.value)
         for batch in batches:
             found: list[list[dict]] = [[] for _ in range(len(batch))]
             for text, item, start, words, edits in shared.value.find(batch.tolist()):

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from post_analytics.llm.remembered import at_work
+
 UNDETERMINED = "und"
 
 # Words remembered by a Python worker between batches.
@@ -101,12 +103,12 @@ class LanguageModel(dict):
         super().__init__()
         self.languages, self.features = languages, features
         self.weights, self.transitions = weights.astype(np.float32), transitions.astype(np.float32)
-        self._forget()
+        self.forget()
 
     def __reduce__(self):
         return LanguageModel, (self.languages, self.features, self.weights, self.transitions)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.clear()
         self.scores = np.zeros((0, len(self.languages)), dtype=np.float32)
         self.used, self.unscored = 0, []
@@ -151,7 +153,7 @@ class LanguageModel(dict):
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Language and score (0 to 1) of each text; ``und`` and 0 where no token has letters."""
         if len(self) > REMEMBERED_WORDS:
-            self._forget()
+            self.forget()
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         rows = []
         for text in texts:
@@ -263,6 +265,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     @F.pandas_udf("lang_pred string, score double")
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        at_work(shared.value)
         for texts in batches:
             names, scores = shared.value.predict(texts.tolist())
             yield pd.DataFrame({"lang_pred": names, "score": scores})

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from post_analytics.llm.bytelevel import to_chars
+from post_analytics.llm.remembered import at_work
 
 BLOCK_TOKENS = 1_000_000
 
@@ -76,6 +77,10 @@ class WordEncoder(dict):
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.piece = functools.lru_cache(maxsize=REMEMBERED_WORDS // 4)(self._piece)
 
+    def forget(self) -> None:
+        self.clear()
+        self.piece.cache_clear()
+
     def _piece(self, piece: bytes) -> bytes:
         """Ids of a lower-case word, a digit or a run of signs."""
         return b"".join([self.packed[token.id] for token in self.tokenizer.model.tokenize(to_chars(piece))])
@@ -131,6 +136,7 @@ def write_token_files(
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = load_encoder(vocabulary), np.array([end_id], dtype="<u4").tobytes()
+        at_work(encoder)
         shard, number, offset = TaskContext.get().partitionId(), 0, 0
         columns = [part.strip().split(" ")[0] for part in _BLOCK_SCHEMA.split(",")]
         doc_ids, ids, size = [], [], 0
