@@ -17,6 +17,12 @@ def split_words(text: Column | str) -> Column:
     return F.split(text, " ", -1)
 
 
+def split_at_white_space(text: Column | str) -> Column:
+    """Split at runs of ASCII white space; text that begins or ends with it also gives an empty string there."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.split(text, r"[ \t\n\x0B\f\r]+", -1)
+
+
 def hashtags(text: Column | str) -> Column:
     """The hashtags of a text in lower case, with their ``#``, as often as they occur.
 

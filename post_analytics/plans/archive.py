@@ -21,7 +21,8 @@ from post_analytics.sources.archive import (
     read_window_archive,
     write_window_archive,
 )
-from post_analytics.sources.tables import read_archive_windows, read_statuses, table_path
+from post_analytics.sources.landing import deleted_ids
+from post_analytics.sources.tables import read_archive_windows, read_status_lines, read_statuses, table_path
 
 log = logging.getLogger("post_analytics")
 
@@ -49,6 +50,13 @@ FROM archive_windows
 """
 
 
+def _outside(source: str, target: str) -> str:
+    """``target``, unless writing there would delete the source."""
+    if target.rstrip("/") == source or target.startswith(source + "/"):
+        raise ValueError(f"target {target} lies inside its source {source}")
+    return target
+
+
 @dataclass
 class Consolidation:
     table: DataFrame
@@ -71,9 +79,7 @@ def consolidate_archive(spark: SparkSession, data_dir: str, target: str | None =
     input that is still being read.
     """
     source = table_path(data_dir, "archive_windows").rstrip("/")
-    target = target or scratch_path(spark, "consolidated")
-    if target.rstrip("/") == source or target.startswith(source + "/"):
-        raise ValueError(f"compaction target {target} lies inside its source {source}")
+    target = _outside(source, target or scratch_path(spark, "consolidated"))
     return consolidate(read_archive_windows(spark, data_dir), target, max_files).table
 
 
@@ -150,3 +156,39 @@ def sampled_class_balance(spark: SparkSession, data_dir: str, fraction: float =
     """Class balance of the seeded training sample of the consolidated table."""
     posts = consolidated_to_posts(read_archive_windows(spark, data_dir))
     return profile.class_balance(sampling.sample_seeded(posts, fraction, seed))
+
+
+@dataclass
+class Purge:
+    table: DataFrame
+    removed: int
+
+
+def purge(windows: DataFrame, lines: DataFrame, target: str) -> Purge:
+    """Write the archive without the posts that delete notices name to ``target``, in place of what is there.
+
+    A named post goes from every window. Running the job again on its result removes nothing.
+    """
+    windows.join(deleted_ids(lines), "id", "left_anti").select(windows.columns).write.mode("overwrite").parquet(target)
+    table = windows.sparkSession.read.parquet(target)
+    removed = windows.count() - table.count()  # both from file footers
+    log.info("removed %d archived rows of deleted posts", removed)
+    return Purge(table, removed)
+
+
+def purge_deleted_posts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Honour the landed delete notices: store the archive without the posts they name, and return it."""
+    source = table_path(data_dir, "archive_windows").rstrip("/")
+    target = _outside(source, target or scratch_path(spark, "purged-archive"))
+    return purge(read_archive_windows(spark, data_dir), read_status_lines(spark, data_dir), target).table
+
+
+PURGE_DELETED_POSTS_SQL = """
+WITH notices AS (
+  SELECT CASE WHEN json_valid(value) THEN value END AS notice FROM status_lines
+), named AS (
+  SELECT TRY_CAST(notice ->> '$.delete.status.id' AS BIGINT) AS id
+  FROM notices WHERE json_type(notice, '$.delete.status.id') IN ('UBIGINT', 'BIGINT')
+)
+SELECT * FROM archive_windows WHERE id NOT IN (SELECT id FROM named WHERE id IS NOT NULL)
+"""

@@ -3,16 +3,20 @@ projections, counts, profiles, windows and sampling."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from post_analytics.operators import authors
 from post_analytics.operators import posts as post_ops
 from post_analytics.operators import profile, sampling, windows
-from post_analytics.operators.authors import activity_by_author
-from post_analytics.plans.sql_fragments import STATUS_POSTS
+from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
 from post_analytics.session import scratch_path
 from post_analytics.sources.tables import read_statuses
 
+log = logging.getLogger("post_analytics")
+
 _POST_SELECT = """
 SELECT user_id, id, text,
        CASE WHEN latitude IS NOT NULL THEN {'latitude': latitude, 'longitude': longitude} END AS location,
@@ -190,4 +194,54 @@ FROM latest WHERE k = 1
 
 def author_activity(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Posts, geotagged and media share of every author, and their share of the cell they post from most."""
-    return activity_by_author(_posts(spark, data_dir), n)
+    return authors.activity_by_author(_posts(spark, data_dir), n)
+
+
+def home_cell_map(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Map all posts: those without a location count in the cell where their author usually posts."""
+    counted = authors.author_cells(_posts(spark, data_dir), n).checkpoint()
+    lost = authors.home_cells(counted).where("home IS NULL").agg(F.coalesce(F.sum("nowhere"), F.lit(0))).first()[0]
+    log.info("%d posts have no cell", lost)
+    return authors.map_with_homes(counted, n)
+
+
+HOME_CELL_MAP_SQL = f"""
+WITH {STATUS_POSTS}, {CELLS3},
+places AS (SELECT user_id, geohash, count(*) AS c FROM located GROUP BY ALL),
+homes AS (
+  SELECT user_id, geohash FROM places WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY c DESC, geohash) = 1
+),
+authors AS (SELECT user_id, count(*) AS n FROM posts GROUP BY user_id),
+parts AS (
+  SELECT geohash, c AS c_located, 0 AS c_placed FROM places
+  UNION ALL
+  SELECT geohash, 0, n - (SELECT sum(c) FROM places p WHERE p.user_id = homes.user_id) FROM homes JOIN authors USING (user_id)
+)
+SELECT geohash, sum(c_located)::BIGINT AS c_located, sum(c_placed)::BIGINT AS c_placed,
+       sum(c_located + c_placed)::BIGINT AS c
+FROM parts GROUP BY geohash
+"""
+
+
+def regional_words(spark: SparkSession, data_dir: str, n: int = 3, k: int = 10) -> DataFrame:
+    """The words that mark each cell: used by more of its authors than expected from all authors."""
+    return authors.regional_words(_posts(spark, data_dir), n, k)
+
+
+REGIONAL_WORDS_SQL = f"""
+WITH {STATUS_POSTS}, {CELLS3},
+placed AS (SELECT user_id, geohash, text FROM located WHERE user_id IS NOT NULL),
+used AS (
+  SELECT DISTINCT user_id, geohash, unnest(string_split_regex(lower(text), '[ \\t\\n\\x0B\\f\\r]+')) AS word FROM placed
+),
+in_cell AS (SELECT geohash, count(DISTINCT user_id) AS m FROM placed GROUP BY geohash),
+anywhere AS (SELECT word, count(DISTINCT user_id) AS a FROM used GROUP BY word),
+words AS (SELECT geohash, word, count(*) AS authors FROM used WHERE word <> '' GROUP BY ALL),
+expected AS (
+  SELECT geohash, word, authors, m * a / (SELECT count(DISTINCT user_id) FROM placed) AS expected
+  FROM words JOIN in_cell USING (geohash) JOIN anywhere USING (word)
+)
+SELECT *, authors * ln(authors / expected) AS score FROM expected
+QUALIFY row_number() OVER (PARTITION BY geohash ORDER BY score DESC, word) <= 10
+"""

@@ -292,3 +292,39 @@ def model_save_load(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFr
         "id", "label", "prediction_before", F.col("prediction").alias("prediction_after")
     )
     return after.withColumn("same", F.col("prediction_before") == F.col("prediction_after"))
+
+
+def backtest_by_week(windows: DataFrame) -> DataFrame:
+    """Predict each week's posts with a linear model of all earlier weeks.
+
+    Takes archive windows; a post in several windows counts in the first. Weeks begin
+    on Monday, UTC. Returns one row for each week after the first: ``week_start``,
+    ``n_train``, ``n_test``, ``accuracy`` and ``base_accuracy``, that of always
+    predicting the earlier posts' commoner label (0.0 on a tie). Where earlier posts
+    have one label only, it is predicted.
+    """
+    first = windows.groupBy("id").agg(F.min(F.struct("window_ms", "hasMedia", "text")).alias("post"))
+    day = F.floor(F.col("post.window_ms") / 86_400_000)
+    monday = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))  # day 0 was a Thursday
+    label = F.coalesce(F.col("post.hasMedia"), F.lit(False)).cast("double")
+    posts = first.select("id", "post.text", label.alias("label"), monday.alias("week_start")).checkpoint()
+    weeks = posts.groupBy("week_start").agg(F.count("*").alias("n"), F.sum("label").cast("bigint").alias("media"))
+    rows, n_train, media = [], 0, 0
+    for week in weeks.orderBy("week_start").collect():  # one row for each week of the archive
+        if n_train:
+            commoner = float(2 * media > n_train)
+            base = (week["media"] if commoner else week["n"] - week["media"]) / week["n"]
+            accuracy = base
+            if 0 < media < n_train:
+                model = models.linear_pipeline().fit(posts.where(F.col("week_start") < week["week_start"]))
+                scored = models.score(model, posts.where(F.col("week_start") == week["week_start"]))
+                accuracy = ev.accuracy(scored).first()["accuracy"]
+            rows.append((week["week_start"], n_train, week["n"], accuracy, base))
+        n_train, media = n_train + week["n"], media + week["media"]
+    columns = "week_start date, n_train bigint, n_test bigint, accuracy double, base_accuracy double"
+    return windows.sparkSession.createDataFrame(rows, columns)
+
+
+def backtest_media_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live monitor would have met: accuracy of each week's posts under a model of the weeks before."""
+    return backtest_by_week(read_archive_windows(spark, data_dir))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from post_analytics.functions.status import (
     created_at_text_to_timestamp,
@@ -37,12 +37,17 @@ STATUS_COLUMNS = [
 ]
 
 
-def with_parsed(lines: DataFrame, value: str = "value", out: str = "status") -> DataFrame:
+DELETE_JSON = "delete struct<status: struct<id: bigint>>"
+
+
+def with_parsed(
+    lines: DataFrame, value: str = "value", out: str = "status", schema: StructType = STATUS_JSON
+) -> DataFrame:
     """Add the parsed JSON struct of each line; null unless the whole line is one JSON object.
 
     The line is read as the only element of an array, which shows any text after the object.
     """
-    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), ArrayType(STATUS_JSON), {"mode": "PERMISSIVE"})
+    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), ArrayType(schema), {"mode": "PERMISSIVE"})
     return lines.withColumn(out, F.when(F.size(listed) == 1, F.get(listed, 0)))
 
 
@@ -75,6 +80,12 @@ def parse_status_lines(lines: DataFrame) -> DataFrame:
     return status_rows(with_parsed(lines))
 
 
+def deleted_ids(lines: DataFrame) -> DataFrame:
+    """The distinct status ids (``id``) that the lines' delete notices name; other lines name none."""
+    notices = with_parsed(lines, out="notice", schema=StructType.fromDDL(DELETE_JSON))
+    return notices.select(F.col("notice.delete.status.id").alias("id")).where("id IS NOT NULL").distinct()
+
+
 def reject_reason(value: str = "value", parsed: str = "status") -> Column:
     """A short cause for a line that yields no status."""
     v, s = F.col(value), F.col(parsed)
