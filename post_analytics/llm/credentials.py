@@ -1,10 +1,11 @@
 """Credentials left in texts: candidates by shape, false positives removed by a random forest.
 
-Every long run of letters, digits and base-64 signs is a candidate. The forest
-judges it by its length, how its characters follow each other, how much of it is
-made of the corpus's frequent words, where the text comes from, and the words
-beside it. It learns from labelled findings; :func:`label_by_format` labels those
-whose format or setting leaves no doubt. All of it runs in the JVM.
+Every long run of letters, digits and base-64 signs is a candidate, and so is every
+value, however short, that is assigned to a credential's name. The forest judges it
+by its length, how its characters follow each other, how much of it is made of the
+corpus's frequent words, where the text comes from, and the words beside it. It
+learns from labelled findings; :func:`label_by_format` labels those whose format or
+setting leaves no doubt. All of it runs in the JVM.
 """
 
 from __future__ import annotations
@@ -17,8 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}={0,2}"
-# Words that announce a credential.
-NAMING = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth)"
+# Words that announce a credential; an author is none.
+NAMING = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth(?!or(?!i)))"
+
+# A credential's name with the sign that assigns a value to it, up to the value.
+_ASSIGNS = NAMING + r"[\w.\-]{0,40}[\"'\]]{0,2}\s?(?:=>|:=|={1,3}|:)\s?"
+# A value in quotes ends with them, another one at a separator or the next parameter of an address.
+# Addresses are no values: what they hold is searched like other text.
+_ASSIGNED = (
+    rf"(?!\w+://|[=:>])(?:(?<={_ASSIGNS}[\"'])(?=[^\s\"']*[\p{{L}}\p{{N}}])[^\s\"']+"
+    rf"|(?<={_ASSIGNS})(?=[^\s\"']*[\p{{L}}\p{{N}}])[^\s\"'`,;<>(){{}}\[\]]+?(?=[\s\"'`,;<>(){{}}\[\]]|&[\w.\-]+=|\z))"
+)
+# In "words before<newline>token": what stands before each value of the token, and the value.
+_PIECES = rf"(?s)\G(?:[^\n]*+\n)?+(.*?)((?<=[=:>\"'\s]){_ASSIGNED}|{CANDIDATE})"
 
 _NUMBERS = ["length", "turns", "digits", "upper", "vowels", "distinct", "covered", "assigned", "named"]
 _WORDS = ["before", "after", "place"]
@@ -34,33 +46,44 @@ def frequent_words(docs: DataFrame, count: int = 300, text: str = "text") -> lis
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Every candidate in every text: ``doc_id``, ``token`` (its place among the text's tokens), ``value``, ``before``, ``after``, ``place``.
 
-    ``before`` also holds what precedes the value within its own token, such as ``password=``.
-    A null text has no candidates; a null path counts as empty.
+    A token may hold several. ``before`` also holds what precedes the value within its own
+    token, such as ``password=``, back to the value before it. A null text has no candidates;
+    a null path counts as empty.
     """
     tokens = F.split(F.col("text"), r"\s+")
-    long_ones = F.filter(
-        F.transform(tokens, lambda t, i: F.struct(i.alias("at"), t.alias("said"))),
-        lambda x: (F.length(x["said"]) >= 16) & x["said"].rlike(CANDIDATE),
-    )
     around = F.transform(
-        long_ones,
-        lambda x: F.struct(
-            x["at"].alias("token"),
-            x["said"].alias("said"),
-            F.concat_ws(" ", F.get("tokens", x["at"] - 2), F.get("tokens", x["at"] - 1)).alias("left"),
-            F.coalesce(F.get("tokens", x["at"] + 1), F.lit("")).alias("after"),
+        "tokens",
+        lambda t, i: F.struct(
+            i.alias("token"),
+            t.alias("said"),
+            F.concat_ws(" ", F.get("tokens", i - 2), F.get("tokens", i - 1)).alias("left"),
+            F.coalesce(F.get("tokens", i + 1), F.lit("")).alias("after"),
         ),
     )
+    assigns = F.col("text").rlike(_ASSIGNS)
     texts = docs.select(
         F.col(id_column).alias("doc_id"),
         F.col(text).alias("text"),
         F.coalesce(F.col(path).cast("string"), F.lit("")).alias("place"),
-    ).filter(F.col("text").rlike(CANDIDATE))
-    found = texts.withColumn("tokens", tokens).select("doc_id", "place", F.inline(around))
-    own = F.regexp_extract("said", rf"^(.*?[=:])?[\"']?({CANDIDATE})", 2)
-    value = F.when(own != "", own).otherwise(F.regexp_extract("said", CANDIDATE, 0))
-    before = F.concat(F.col("left"), F.lit(" "), F.regexp_extract("said", r"^(.*?[=:])", 1))
-    return found.select("doc_id", "token", value.alias("value"), F.trim(before).alias("before"), "after", "place")
+    ).filter(F.col("text").rlike(CANDIDATE) | assigns)
+    found = texts.select("doc_id", "place", tokens.alias("tokens")).select("doc_id", "place", F.inline(around))
+    whole = F.concat("left", F.lit("\n"), "said")
+    found = found.filter(F.col("said").rlike(CANDIDATE) | whole.rlike(_ASSIGNS))
+    gaps, values = (F.regexp_extract_all(whole, F.lit(_PIECES), F.lit(group)) for group in (1, 2))
+    found = found.select("doc_id", "place", "token", "left", "after", gaps.alias("gaps"), values.alias("values"))
+    # A long name is a value too: where only signs part two values, the first may name the second.
+    own = F.transform(
+        "values",
+        lambda value, i: F.struct(
+            value.alias("value"),
+            F.when(i == 0, F.concat("left", F.lit(" "), F.get("gaps", i)))
+            .when(F.get("gaps", i).rlike(r"\p{L}"), F.get("gaps", i))
+            .otherwise(F.concat(F.get("values", i - 1), F.get("gaps", i)))
+            .alias("before"),
+        ),
+    )
+    found = found.select("doc_id", "place", "token", "after", F.inline(own))
+    return found.select("doc_id", "token", "value", F.trim(F.right("before", F.lit(200))).alias("before"), "after", "place")
 
 
 def _share(value: Column, kept: str) -> Column:
@@ -95,12 +118,15 @@ def label_by_format(findings: DataFrame) -> DataFrame:
     """Label the findings that leave no doubt, and only those.
 
     ``label`` is 1 for a provider's fixed format and for a random-looking value
-    assigned to a credential's name, 0 for a value of letters alone with no such name before it.
+    assigned to a credential's name, 0 for a value of letters alone with no such name before it
+    and for words that stand for no value.
     """
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     named = F.col("before").rlike(NAMING)
     fixed = F.col("value").rlike(r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$")
-    label = F.when(fixed | (mixed & named), 1.0).when(F.col("value").rlike(r"^[A-Za-z]+$") & ~named, 0.0)
+    empty = F.col("value").rlike(r"(?i)^(?:null|none|nil|true|false|undefined)$")
+    plain = F.col("value").rlike(r"^[A-Za-z]+$") & ~named
+    label = F.when(fixed | (mixed & named), 1.0).when(plain | empty, 0.0)
     return findings.withColumn("label", label).filter("label IS NOT NULL")
 
 

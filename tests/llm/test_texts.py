@@ -83,6 +83,26 @@ def test_forest_tells_credentials_from_long_words(spark):
     assert all(got[i].is_credential == (i < 50) for i in range(110)) and got[110].is_credential
 
 
+def test_every_credential_of_a_token_is_a_candidate(spark):
+    # Made-up keys and passwords.
+    one, two = "q8Zr1LmX0vTt5KcY", "Jw3nB7sPd9Fh2GxE"
+    texts = {
+        f'{{"token":"{one}","id":"{two}"}}': [one, two],
+        f"https://averylonghostname.example/?key={one}&auth=x1": ["//averylonghostname", one, "x1"],
+        'password = "Tr0ub4dor&3"': ["Tr0ub4dor&3"],
+        "user=me pwd: s3same, and more": ["s3same"],
+        f"my-long-access-token={one}": ["my-long-access-token=", one],
+        "if token==k9&z&page=2": ["k9&z"],
+        "password=" + "a&" * 20_000: ["a&" * 20_000],
+        "Author: Smith has a secret garden": [],
+    }
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    rows = credentials.find_candidates(docs).collect()
+    assert [[r.value for r in rows if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+    before = {(r.doc_id, r.value): r.before for r in rows}
+    assert before[0, two] == '","id":"' and before[4, one] == "my-long-access-token="
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
