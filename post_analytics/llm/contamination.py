@@ -1,14 +1,10 @@
 """Benchmark passages in a corpus, found by edit distance between word sequences.
 
-The CGK embedding turns edit distance into Hamming distance: a walk reads a
-sequence word by word and stays on a word or moves on by a coin that depends on
-the step and the word, so two sequences fall back into step after an edit.
-Passages and windows of the documents as long as them are embedded by the same
-walks; each walk samples a few positions of its output as a hash key. Windows
-that share a key with a passage are compared with it exactly.
-
-Most windows are ruled out beforehand, without loss: within the allowed edits, a
-window keeps a known number of the passage's three-word sequences.
+A passage is held by a text where some stretch of the text turns into it by a
+limited number of word edits; the stretch may be shorter or longer than the passage.
+An edit breaks three of the passage's three-word sequences at most, so such a stretch
+keeps a known number of them. Every place where a text has that many of one passage
+close together is aligned with the passage, so none is missed.
 """
 
 from __future__ import annotations
@@ -57,30 +53,46 @@ def _hashed_triples(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ((mixed * -7046029254386353131) >> (64 - _TABLE_BITS)) & ((1 << _TABLE_BITS) - 1)
 
 
-def _dense_windows(places: np.ndarray, n: int, needed: int) -> np.ndarray:
-    """Starts of the windows of ``n`` words that hold at least ``needed`` of the triples at these places."""
-    first, last = places[: max(0, len(places) - needed + 1)], places[needed - 1 :]
-    close = last - first <= n - 3
-    low, high = np.maximum(last[close] - (n - 3), 0), first[close]
-    count = high - low + 1
-    return np.unique(np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
+def _dense(places: np.ndarray, needed: int, span: int) -> np.ndarray:
+    """First of each ``needed`` consecutive sorted places that are at most ``span`` apart, by its index."""
+    return np.flatnonzero(places[needed - 1 :] - places[: max(0, len(places) - needed + 1)] <= span)
+
+
+# A cell of an alignment is edits * 2^20 + start, so the least one is the closest, then the first.
+_EDIT = 1 << 20
+
+
+def _aligned(passages: np.ndarray, regions: np.ndarray, inside: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Cells of whole passages against the words up to each place of a region; ``row`` has those of no word."""
+    cost = np.where(inside, _EDIT, _EDIT << 20)
+    total = np.concatenate([np.zeros((len(cost), 1), dtype=np.int64), np.cumsum(cost, axis=1)], axis=1)
+    for i in range(passages.shape[1]):
+        new = row + _EDIT
+        kept = row[:, :-1] + np.where(inside & (regions == passages[:, i : i + 1]), 0, cost)
+        new[:, 1:] = np.minimum(new[:, 1:], kept)
+        row = np.minimum.accumulate(new - total, axis=1) + total
+    return row
 
 
 def edit_distances(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """Edit distance of each row of ``a`` to the same row of ``b``; exact up to ``most``, above it a larger number."""
-    n = a.shape[1]
-    far = most + 1
-    row = np.minimum(np.arange(n + 1), far)[None, :].repeat(len(a), axis=0)
-    for i in range(1, n + 1):
-        new = np.full_like(row, far)
-        low, high = max(1, i - most), min(n, i + most)
-        new[:, 0] = min(i, far)
-        kept = row[:, low - 1 : high] + (a[:, i - 1 : i] != b[:, low - 1 : high])
-        best = np.minimum(kept, row[:, low : high + 1] + 1)
-        for j in range(low, high + 1):
-            new[:, j] = np.minimum(best[:, j - low], new[:, j - 1] + 1)
-        row = np.minimum(new, far)
-    return row[:, n]
+    """Edit distance of each row of ``a`` to the same row of ``b``; exact up to ``most``, above it ``most + 1``."""
+    row = (np.arange(b.shape[1] + 1) * _EDIT)[None, :].repeat(len(b), axis=0)
+    return np.minimum(_aligned(a, b, np.ones(b.shape, dtype=bool), row)[:, -1] // _EDIT, most + 1)
+
+
+def best_stretches(passages: np.ndarray, regions: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretch of each region that is closest to the passage in the same row: edits, start and words.
+
+    Of equally close stretches it is the first, with a length next to the passage's.
+    Stretches hold only words that are ``inside``.
+    """
+    n, ends = passages.shape[1], np.arange(regions.shape[1] + 1)
+    row = _aligned(passages, regions, inside, ends[None, :].repeat(len(regions), axis=0))
+    least = row.min(axis=1)
+    start = least % _EDIT
+    words = ends - start[:, None]
+    size = np.where(row == least[:, None], np.abs(words - n), 2 * len(ends) + n).argmin(axis=1) - start
+    return least // _EDIT, start, size
 
 
 class PassageIndex:
@@ -90,10 +102,7 @@ class PassageIndex:
         self,
         items: list[tuple[int, str]],
         similarity: float = 0.8,
-        recall: float = 0.99,
         min_words: int = 8,
-        samples: int = 3,
-        most_walks: int = 64,
     ):
         vocabulary: dict[str, int] = {}
         by_size: dict[int, list[tuple[int, list[int]]]] = {}
@@ -106,11 +115,6 @@ class PassageIndex:
         self.triples = np.zeros(1 << _TABLE_BITS, dtype=bool)
         self.sizes = {n: (np.array([i for i, _ in g]), np.array([w for _, w in g])) for n, g in sorted(by_size.items())}
         self.allowed = {n: math.floor((1 - similarity) * n + 1e-9) for n in self.sizes}
-        chance = np.random.default_rng(7)
-        longest = max(self.sizes, default=0)
-        # Multiplied with a word's number, these give its coin at each step of each walk.
-        self.coins = chance.integers(1 << 61, size=(most_walks, 2 * longest)) * 2 + 1
-        self.sampled = chance.random((most_walks, samples))
         self.needed = {n: n - 2 - 3 * self.allowed[n] for n in self.sizes}
         if min(self.needed.values(), default=1) < 1:
             raise ValueError("passages this short can lose every three-word sequence at this similarity")
@@ -125,10 +129,7 @@ class PassageIndex:
         for triples, group in kept:
             self.groups[np.searchsorted(self.known, triples)] |= 1 << group
         self.triples[self.known] = True
-        self.walks = most_walks
-        self.walks = self._walks_for(recall, chance)
-        self.coins, self.sampled = self.coins[: self.walks], self.sampled[: self.walks]
-        self.buckets = {n: self._buckets(passages) for n, (_, passages) in self.sizes.items()}
+        self.holders = {n: self._holders(passages) for n, (_, passages) in self.sizes.items()}
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "triples"}
@@ -141,40 +142,12 @@ class PassageIndex:
     def forget(self) -> None:
         self.words.clear()
 
-    def keys(self, windows: np.ndarray) -> np.ndarray:
-        """Hash keys of word sequences of one length, a column for each walk."""
-        count, n = windows.shape
-        padded = np.concatenate([windows, np.full((count, 1), -2)], axis=1)
-        rows, at = np.arange(count)[:, None], np.zeros((count, self.walks), dtype=np.int64)
-        keys = np.zeros((count, self.walks), dtype=np.int64)
-        # A walk seldom leaves a sequence before twice its length.
-        sampled = (self.sampled[: self.walks] * 2 * n).astype(int)
-        for step in range(sampled.max() + 1):
-            words = padded[rows, at]
-            if (noted := (sampled == step).any(axis=1)).any():
-                keys[:, noted] = keys[:, noted] * 1_000_003 + words[:, noted] + 3
-            at = np.minimum(at + (((words + 3) * self.coins[: self.walks, step] >> 40) & 1), n)
-        return keys
-
-    def _buckets(self, passages: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        keys = self.keys(passages)
-        orders = [np.argsort(keys[:, walk], kind="stable") for walk in range(self.walks)]
-        return [(keys[order, walk], order) for walk, order in enumerate(orders)]
-
-    def _walks_for(self, recall: float, chance: np.random.Generator) -> int:
-        """Walks that find the wanted share of the passages after as many random edits as are allowed."""
-        first = []
-        for n, (_, passages) in self.sizes.items():
-            passages = passages[:50]
-            edited = []
-            for words in passages.tolist():
-                for _ in range(self.allowed[n] // 2):  # a word lost and another gained are two edits
-                    words.pop(chance.integers(len(words)))
-                    words.insert(chance.integers(len(words) + 1), -1)
-                edited.append(words)
-            met = self.keys(passages) == self.keys(np.array(edited))
-            first.append(np.where(met.any(axis=1), met.argmax(axis=1) + 1, self.walks))
-        return max(1, int(np.quantile(np.concatenate(first), recall))) if first else 1
+    def _holders(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Triples of passages of one length in order, and beside each a passage that has it."""
+        n = passages.shape[1]
+        pairs = [np.unique(_hashed_triples(words, np.arange(n - 2))) * len(passages) + i for i, words in enumerate(passages)]
+        pairs = np.sort(np.concatenate(pairs))
+        return pairs // len(passages), pairs % len(passages)
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """Matches (text, item, first word, words, edits) in whole texts, the closest one for each text and item."""
@@ -186,48 +159,62 @@ class PassageIndex:
             return []
         words, text_of = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
         first_word = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        places = np.flatnonzero((words[:-2] >= 0) & (words[1:-1] >= 0) & (words[2:] >= 0))
+        known = (words[:-2] >= 0) & (words[1:-1] >= 0) & (words[2:] >= 0)
+        places = np.flatnonzero(known & (text_of[:-2] == text_of[2:]))
         triples = _hashed_triples(words, places)
         places, triples = places[self.triples[triples]], triples[self.triples[triples]]
         groups = self.groups[np.searchsorted(self.known, triples)]
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for group, (n, (item_ids, passages)) in enumerate(self.sizes.items()):
-            starts = _dense_windows(places[groups >> (group % 63) & 1 == 1], n, self.needed[n])
-            starts = starts[starts <= len(words) - n]
-            starts = starts[text_of[starts] == text_of[starts + n - 1]]
-            for part in np.split(starts, range(20_000, len(starts), 20_000)):
-                windows = words[part[:, None] + np.arange(n)]
-                for window, item in self._candidates(n, windows):
-                    edits = edit_distances(windows[window], passages[item], self.allowed[n])
+            own = groups >> (group % 63) & 1 == 1
+            longest = n + self.allowed[n]
+            for item, place in self._candidates(n, places[own], triples[own]):
+                # Neighbouring places of one passage and text share an alignment, which covers all their stretches.
+                text, block = text_of[place], place // longest
+                _, once = np.unique((item * len(parts) + text) * len(words) + block, return_index=True)
+                for part in np.split(once, range(100_000 // longest + 1, len(once), 100_000 // longest + 1)):
+                    i, t, start = item[part], text[part], (block[part] - 1) * longest
+                    at = start[:, None] + np.arange(3 * longest)
+                    inside = (at >= first_word[t][:, None]) & (at < first_word[t + 1][:, None])
+                    regions = words[np.clip(at, 0, len(words) - 1)]
+                    edits, begin, size = best_stretches(passages[i], regions, inside)
                     near = edits <= self.allowed[n]
-                    for w, i, e in zip(window[near], item[near], edits[near]):
-                        text = int(text_of[part[w]])
-                        found = (int(e), int(part[w] - first_word[text]), n)
-                        key = (text, int(item_ids[i]))
-                        best[key] = min(best.get(key, found), found)
-        return [(text, item, start, n, edits) for (text, item), (edits, start, n) in best.items()]
-
-    def _candidates(self, n: int, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (window, passage) that share a key in some walk, each once, in bounded portions."""
-        if not len(windows):
+                    begin += start - first_word[t]
+                    for t, i, *found in zip(*(x[near].tolist() for x in (t, item_ids[i], edits, begin, size))):
+                        best[t, i] = min(best.get((t, i), found), found)
+        return [(text, item, start, size, edits) for (text, item), (edits, start, size) in best.items()]
+
+    def _candidates(self, n: int, places: np.ndarray, triples: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Passages of ``n`` words, each with every place from which on it has enough triples, in portions.
+        """
+        needed, longest = self.needed[n], n + self.allowed[n]
+        # Most places are ruled out before asking which passages have their triples.
+        dense = _dense(places, needed, longest - 3)
+        marks = np.bincount(dense, minlength=len(places) + 1) - np.bincount(dense + needed, minlength=len(places) + 1)
+        kept = np.cumsum(marks)[: len(places)] > 0
+        places, triples = places[kept], triples[kept]
+        if not len(places):
             return
-        keys, pairs = self.keys(windows), []
-        for walk, (sorted_keys, order) in enumerate(self.buckets[n]):
-            low = np.searchsorted(sorted_keys, keys[:, walk], side="left")
-            count = np.searchsorted(sorted_keys, keys[:, walk], side="right") - low
-            window = np.repeat(np.arange(len(windows)), count)
-            within = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-            pairs.append(window * len(order) + order[low[window] + within])
-        found = np.unique(np.concatenate(pairs))
-        for part in np.split(found, range(50_000, len(found), 50_000)):
-            yield part // len(order), part % len(order)
+        known, holders = self.holders[n]
+        low = np.searchsorted(known, triples, side="left")
+        count = np.searchsorted(known, triples, side="right") - low
+        # Cut into portions only where no stretch can reach across.
+        apart = np.flatnonzero(np.diff(places) > longest) + 1
+        portion = np.cumsum(count)[apart - 1] // 2_000_000
+        cuts = apart[np.flatnonzero(np.diff(portion, prepend=0))]
+        for part in np.split(np.arange(len(places)), cuts):
+            of = np.repeat(part, count[part])
+            within = np.arange(len(of)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
+            room = int(places[-1]) + 2 * longest
+            held = np.sort(holders[low[of] + within] * room + places[of])
+            first = held[_dense(held, needed, longest - 3)]
+            yield first // room, first % room
 
 
 def find_passages(
     docs: DataFrame,
     items: DataFrame,
     similarity: float = 0.8,
-    recall: float = 0.99,
     min_words: int = 8,
     items_per_block: int = 20_000,
     id_column: str = "doc_id",
@@ -235,10 +222,10 @@ def find_passages(
 ) -> DataFrame:
     """Which documents hold which benchmark passages (``items``: ``item_id``, ``text``).
 
-    A passage of n words is held where a window of n words turns into it by at most
-    ``(1 - similarity) * n`` word edits; ``recall`` is the wanted share of such windows
-    to be found at the most edits. Returns ``doc_id``, ``item_id``, ``first_word``,
-    ``words`` and ``edits`` of the closest window, one row for each input row and
+    A passage of n words is held where a stretch of the text, shorter or longer ones
+    included, turns into it by at most ``(1 - similarity) * n`` word edits. Returns
+    ``doc_id``, ``item_id``, ``first_word``, ``words`` and ``edits`` of the closest
+    stretch, one row for each input row and
     passage that match. Passages of fewer than ``min_words`` words, null ones
     included, match nothing: texts hold them by chance. Passages are sent to the
     executors in blocks of about ``items_per_block``; each block reads the documents once.
@@ -249,7 +236,7 @@ def find_passages(
     found = []
     for block in range(blocks):
         rows = passages.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        index = PassageIndex(sorted((r["item_id"], r["text"]) for r in rows), similarity, recall, min_words)
+        index = PassageIndex(sorted((r["item_id"], r["text"]) for r in rows), similarity, min_words)
         found.append(_matches(texts, index))
     return reduce(DataFrame.union, found)
 

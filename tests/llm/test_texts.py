@@ -136,3 +136,32 @@ def test_edited_passages_are_found_and_clean_texts_are_not(spark):
     found = {(r.doc_id, r.item_id) for r in contamination.find_passages(docs, items, items_per_block=60).collect()}
     assert all(doc == item for doc, item in found) and len(found) >= 0.97 * len(passages)
     assert contamination.find_passages(docs, items.limit(0)).count() == 0
+
+
+def test_passages_with_words_lost_or_gained_are_found():
+    chance = random.Random(8)
+    words = [f"w{i}" for i in range(2_000)]
+    passage, around = words[:50], chance.choices(words[100:], k=80)
+    texts = [
+        passage[:25] + ["new"] * 6 + passage[25:],
+        passage[:22] + passage[28:],
+        passage[:20] + ["new"] * 10 + passage[20:],
+        passage[:20] + ["new"] * 11 + passage[20:],
+    ]
+    texts = [" ".join(around[:40] + t + around[40:]) for t in texts] + [" ".join(passage[:30] + passage[31:]), " ".join(passage)]
+    found = contamination.PassageIndex([(7, " ".join(passage))]).find(texts)
+    assert sorted(found) == [(0, 7, 40, 56, 6), (1, 7, 40, 44, 6), (2, 7, 40, 60, 10), (4, 7, 0, 49, 1), (5, 7, 0, 50, 0)]
+
+
+def test_all_passages_within_the_allowed_edits_are_found():
+    chance = random.Random(9)
+    words = [f"w{i}" for i in range(3_000)]
+    passages = [chance.choices(words, k=n) for n in (8, 15, 60, 300) for _ in range(40)]
+    texts = []
+    for passage in passages:
+        edited = list(passage)
+        for at in sorted(chance.sample(range(len(passage)), len(passage) // 5), reverse=True):
+            edited[at : at + 1] = chance.choice([[], ["new"], ["new", edited[at]]])
+        texts.append(" ".join(chance.choices(words, k=30) + edited + chance.choices(words, k=30)))
+    found = contamination.PassageIndex([(i, " ".join(p)) for i, p in enumerate(passages)]).find(texts)
+    assert sorted((text, item) for text, item, *_ in found) == [(i, i) for i in range(len(passages))]
