@@ -4,7 +4,8 @@ A passage is held by a text where some stretch of the text turns into it by a
 limited number of word edits; the stretch may be shorter or longer than the passage.
 An edit breaks three of the passage's three-word sequences at most, so such a stretch
 keeps a known number of them. Every place where a text has that many of one passage
-close together is aligned with the passage, so none is missed.
+close together is aligned with the passage, so none is missed. Short passages are
+found where a text has all their words in a row.
 """
 
 from __future__ import annotations
@@ -25,10 +26,16 @@ from post_analytics.llm.remembered import at_work
 REMEMBERED_TOKENS = 400_000
 
 _SIGNS = re.compile(r"[\W_]+")
+# Characters of scripts written without spaces (Thai to Khmer, Chinese, Japanese): each counts as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _TABLE_BITS = 24
 _NO_WORD = -2  # a token of signs alone
 
 
+def _tokens(text: str) -> list[str]:
+    return (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).split()
+
+
 class _WordIds(dict):
     """Number of each token's word in the passages' vocabulary, -1 for other words; case and signs are ignored."""
 
@@ -107,14 +114,19 @@ class PassageIndex:
         vocabulary: dict[str, int] = {}
         by_size: dict[int, list[tuple[int, list[int]]]] = {}
         for item_id, text in items:
-            words = [w for w in (_SIGNS.sub("", t).lower() for t in (text or "").split()) if w]
-            if len(words) >= min_words:
+            words = [w for w in (_SIGNS.sub("", t).lower() for t in _tokens(text or "")) if w]
+            if len(words) > 1:  # a single word is no passage
                 numbers = [vocabulary.setdefault(w, len(vocabulary)) for w in words]
                 by_size.setdefault(len(words), []).append((item_id, numbers))
         self.words = _WordIds(vocabulary)
         self.triples = np.zeros(1 << _TABLE_BITS, dtype=bool)
         self.sizes = {n: (np.array([i for i, _ in g]), np.array([w for _, w in g])) for n, g in sorted(by_size.items())}
-        self.allowed = {n: math.floor((1 - similarity) * n + 1e-9) for n in self.sizes}
+        # Two words have no triple, so they are looked up as they are.
+        self.pairs: dict[tuple[int, int], list[int]] = {}
+        for item_id, passage in zip(*self.sizes.pop(2, ((), ()))):
+            self.pairs.setdefault(tuple(passage.tolist()), []).append(int(item_id))
+        self.pair_keys = np.array(sorted(a * len(vocabulary) + b for a, b in self.pairs), dtype=np.int64)
+        self.allowed = {n: math.floor((1 - similarity) * n + 1e-9) if n >= min_words else 0 for n in self.sizes}
         self.needed = {n: n - 2 - 3 * self.allowed[n] for n in self.sizes}
         if min(self.needed.values(), default=1) < 1:
             raise ValueError("passages this short can lose every three-word sequence at this similarity")
@@ -151,11 +163,11 @@ class PassageIndex:
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """Matches (text, item, first word, words, edits) in whole texts, the closest one for each text and item."""
-        if not self.sizes:
+        if not self.sizes and not self.pairs:
             return []
-        parts = [np.fromiter(map(self.words.__getitem__, t.split()), dtype=np.int64) for t in texts]
+        parts = [np.fromiter(map(self.words.__getitem__, _tokens(t)), dtype=np.int64) for t in texts]
         parts = [p[p != _NO_WORD] for p in parts]
-        if sum(map(len, parts)) < 3:
+        if sum(map(len, parts)) < 2:
             return []
         words, text_of = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
         first_word = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
@@ -164,7 +176,7 @@ class PassageIndex:
         triples = _hashed_triples(words, places)
         places, triples = places[self.triples[triples]], triples[self.triples[triples]]
         groups = self.groups[np.searchsorted(self.known, triples)]
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best = self._pairs_in(words, text_of, first_word)
         for group, (n, (item_ids, passages)) in enumerate(self.sizes.items()):
             own = groups >> (group % 63) & 1 == 1
             longest = n + self.allowed[n]
@@ -184,6 +196,18 @@ class PassageIndex:
                         best[t, i] = min(best.get((t, i), found), found)
         return [(text, item, start, size, edits) for (text, item), (edits, start, size) in best.items()]
 
+    def _pairs_in(self, words: np.ndarray, text_of: np.ndarray, first_word: np.ndarray) -> dict[tuple[int, int], list[int]]:
+        """Passages of two words: edits, start and words of the first place in each text."""
+        found: dict[tuple[int, int], list[int]] = {}
+        if self.pairs:
+            a, b = words[:-1], words[1:]
+            same = (a >= 0) & (b >= 0) & (text_of[:-1] == text_of[1:])
+            for at in np.flatnonzero(same & np.isin(a * len(self.words.vocabulary) + b, self.pair_keys)).tolist():
+                text = int(text_of[at])
+                for item in self.pairs[int(words[at]), int(words[at + 1])]:
+                    found.setdefault((text, item), [0, at - int(first_word[text]), 2])
+        return found
+
     def _candidates(self, n: int, places: np.ndarray, triples: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Passages of ``n`` words, each with every place from which on it has enough triples, in portions.
         """
@@ -225,10 +249,11 @@ def find_passages(
     A passage of n words is held where a stretch of the text, shorter or longer ones
     included, turns into it by at most ``(1 - similarity) * n`` word edits. Returns
     ``doc_id``, ``item_id``, ``first_word``, ``words`` and ``edits`` of the closest
-    stretch, one row for each input row and
-    passage that match. Passages of fewer than ``min_words`` words, null ones
-    included, match nothing: texts hold them by chance. Passages are sent to the
-    executors in blocks of about ``items_per_block``; each block reads the documents once.
+    stretch, one row for each input row and passage that match. Passages of fewer than
+    ``min_words`` words are held only as they are; null ones and single words match
+    nothing: texts hold them by chance. In scripts written without spaces each character
+    counts as a word. Passages are sent to the executors in blocks of about
+    ``items_per_block``; each block reads the documents once.
     """
     passages = items.select("item_id", "text").filter("text IS NOT NULL AND item_id IS NOT NULL").distinct()
     blocks = -(-passages.count() // items_per_block) or 1

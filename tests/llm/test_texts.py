@@ -165,3 +165,18 @@ def test_all_passages_within_the_allowed_edits_are_found():
         texts.append(" ".join(chance.choices(words, k=30) + edited + chance.choices(words, k=30)))
     found = contamination.PassageIndex([(i, " ".join(p)) for i, p in enumerate(passages)]).find(texts)
     assert sorted((text, item) for text, item, *_ in found) == [(i, i) for i in range(len(passages))]
+
+
+def test_short_passages_and_scripts_without_spaces_are_searched():
+    chinese = "北京是中华人民共和国的首都也是全国的政治文化中心"
+    index = contamination.PassageIndex([(1, "Who wrote Hamlet?"), (2, chinese), (3, "blue whale"), (4, "whale")])
+    texts = [
+        "they asked: who wrote Hamlet, and when",
+        "who never wrote Hamlet",
+        "今天我们学习" + chinese[:9] + chinese[10:] + "。谢谢",
+        "a blue whale and a blue whale",
+        "blue",
+        "whale",
+    ]
+    assert sorted(index.find(texts)) == [(0, 1, 2, 3, 0), (2, 2, 6, len(chinese) - 1, 1), (3, 3, 1, 2, 0)]
+    assert contamination.PassageIndex([(3, "blue whale")]).find(["blue", "whale", "Blue whale"]) == [(2, 3, 0, 2, 0)]
