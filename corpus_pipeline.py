@@ -18,6 +18,9 @@ from post_analytics.llm.near_dedup import near_duplicates
 from post_analytics.session import scratch_path
 from post_analytics.sources.tables import read_table
 
+# Column with each row's own number while a stage decides.
+ROW = "__row"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose text is in no language: missing, or without a letter."""
@@ -25,22 +28,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stored copy of the documents with a number of its own for each row, as ids can repeat or be missing."""
+    path = scratch_path(spark, "keyed")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _without(keyed: DataFrame, dropped: DataFrame, docs: DataFrame) -> DataFrame:
+    return keyed.join(dropped, ROW, "left_anti").select(docs.columns)
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    dropped = exact_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of identical texts, one with the largest id."""
+    keyed = _with_keys(spark, docs)
+    ranked = keyed.select(F.struct("doc_id", ROW).alias("rank"), "text")
+    dropped = exact_duplicates(ranked, id_column="rank").filter("NOT kept").select(f"doc_id.{ROW}")
+    return _without(keyed, dropped, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each component of near duplicates."""
-    dropped = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each component of near duplicates, one with the smallest id."""
+    keyed = _with_keys(spark, docs)
+    ranked = keyed.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW).alias("rank"), "text")
+    found = near_duplicates(ranked, id_column="rank")
+    dropped = found.filter(f"doc_id.{ROW} <> component_id.{ROW}").select(f"doc_id.{ROW}")
+    return _without(keyed, dropped, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    held = find_passages(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(held, "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows that hold a benchmark passage."""
+    keyed = _with_keys(spark, docs)
+    found = find_passages(keyed, read_table(spark, data_dir, "benchmark"), id_column=ROW)
+    return _without(keyed, found.select(F.col("doc_id").alias(ROW)).distinct(), docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
