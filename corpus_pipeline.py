@@ -24,7 +24,10 @@ ROW = "__row"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose text is in no language: missing, or without a letter."""
-    judged = language.detect_languages(docs, jobs.fit_on_labelled_documents(docs))
+    model = jobs.fit_on_labelled_documents(docs)
+    if not model.languages:  # nothing is labelled, so only the letters can tell
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = language.detect_languages(docs, model)
     return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from post_analytics.llm.remembered import at_work
@@ -151,10 +151,12 @@ class LanguageModel(dict):
         return [(t, self.languages[i]) for t, i in zip(tokens, words.argmax(axis=1))]
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Language and score (0 to 1) of each text; ``und`` and 0 where no token has letters."""
+        """Language and score (0 to 1) of each text; ``und`` and 0 where no token has letters or no language is known."""
         if len(self) > REMEMBERED_WORDS:
             self.forget()
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+        if not self.languages:
+            return names, scores
         rows = []
         for text in texts:
             found = np.fromiter(map(self.__getitem__, text.split()), dtype=np.int32)
@@ -181,11 +183,10 @@ def fit_language_model(
 
     Passages are chained into sequences of ``sequence_words`` words, so that the
     transitions see changes of language. Training ascends the conditional
-    likelihood for ``steps`` steps.
+    likelihood for ``steps`` steps. Without a labelled word the model knows no
+    language and finds every text undetermined.
     """
     languages = sorted({language for language, _ in passages})
-    if not languages:
-        raise ValueError("no labelled text to learn from")
     vocabulary: dict[str, int] = {}
     sequence, labels = [], []
     for language, text in passages:
@@ -193,7 +194,7 @@ def fit_language_model(
         sequence += [vocabulary.setdefault(w, len(vocabulary)) for w in words]
         labels += [languages.index(language)] * len(words)
     if not sequence:
-        raise ValueError("the labelled texts have no letters")
+        return LanguageModel([], {}, np.zeros((0, 0)), np.zeros((0, 0)))
     found = [_features(w) for w in vocabulary]
     counts = Counter(f for word in found for f in word)
     features = {f: i for i, f in enumerate(f for f, n in counts.items() if n > 1 or f[0] == "w")}
@@ -228,26 +229,22 @@ def fit_language_model(
 def sample_passages(
     labelled: DataFrame, per_language: int, letters: int = 1500, text: str = "text", lang: str = "lang"
 ) -> list[tuple[str, str]]:
-    """A bounded sample of labelled rows: about ``per_language`` rows of each language, one passage of each.
+    """A bounded sample of labelled texts: ``per_language`` different ones of each language, or all, one passage of each.
 
     A passage has at most ``letters`` characters and comes from anywhere in its
-    text. Rows and passages are picked by a hash of the text, so a rerun picks the
-    same. Rows without a language are passed over.
+    text. Texts and passages are picked by a hash of the text, so a rerun picks the
+    same; copies count once. Rows without a language or a letter are passed over.
     """
-    known = labelled.select(F.col(lang).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter(
-        "lang IS NOT NULL"
-    )
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}  # one row for each language
-    if not sizes:
-        return []
-    share = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, per_language / n))))
-    luck = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    picked = known.filter(luck < share[F.col("lang")])
+    known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("luck"))
+    known = known.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("luck"))
+    drawn = known.select("lang", "luck").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
+    picked = known.join(F.broadcast(drawn.select("lang", "luck")), ["lang", "luck"])  # per_language rows a language
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{letters}}}"), F.lit(0))
-    at = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.size("cut"), F.lit(1))) + 1
-    passages = picked.withColumn("cut", cut).select("lang", F.try_element_at("cut", at.cast("int")).alias("text"))
-    rows = passages.filter("text IS NOT NULL").limit(2 * per_language * len(sizes)).collect()
-    return sorted(((row["lang"], row["text"]) for row in rows), key=lambda r: _shuffled(r[1]))
+    at = F.pmod(F.xxhash64("text", F.lit(1)), F.size("cut")) + 1
+    passages = picked.withColumn("cut", cut).select("lang", "luck", F.element_at("cut", at.cast("int")).alias("text"))
+    rows = passages.groupBy("lang", "luck").agg(F.min("text").alias("text")).collect()
+    return sorted(((row["lang"], row["text"]) for row in rows), key=lambda r: (_shuffled(r[1]), r))
 
 
 def _shuffled(text: str) -> int:

@@ -30,6 +30,20 @@ def test_words_of_mixed_texts_and_texts_without_letters(spark):
     assert [r.lang_pred for r in got] == ["und", "und", "und", "en"] and got[0].score == 0
 
 
+def test_copies_take_no_place_from_other_texts_and_languages(spark):
+    rows = [("en", "many copies")] * 3_000 + [("en", f"text {'x' * i}") for i in range(1, 30)] + [("fr", "un")] * 900
+    docs = spark.createDataFrame([*rows, ("de", "eins"), ("de", None), ("de", "12"), (None, "x")], "lang string, text string")
+    sample = language.sample_passages(docs, 10)
+    assert len(set(sample)) == len(sample) == 12
+    assert {("fr", "un"), ("de", "eins")} < set(sample)
+
+
+def test_without_labels_every_text_is_undetermined(spark):
+    docs = spark.createDataFrame([("the house", None), (None, None)], "text string, lang string")
+    model = language.fit_language_model(language.sample_passages(docs, 10))
+    assert [(r.lang_pred, r.score) for r in language.detect_languages(docs, model).collect()] == [("und", 0.0)] * 2
+
+
 def test_forward_backward_matches_enumeration():
     chance = np.random.default_rng(1)
     scores, moves = chance.normal(size=(5, 3)), chance.normal(size=(3, 3))
