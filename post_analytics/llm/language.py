@@ -38,10 +38,17 @@ def _features(word: str) -> list[str]:
     return heads + tails + pairs + [a + b for a, b in zip(pairs, word[2:])]
 
 
-def _letters(token: str) -> str:
-    """A token's letters in lower case; very long runs keep their ends, where the affixes are."""
-    word = "".join(_LETTERS.findall(token)).lower()
-    return word if len(word) <= 64 else word[:32] + word[-32:]
+def _words(token: str) -> list[str]:
+    """A token's letters in lower case as one word.
+
+    A token of more than 64 letters is no single word: its runs of letters are taken
+    one by one, in pieces of at most 64.
+    """
+    runs = _LETTERS.findall(token)
+    word = "".join(runs).lower()
+    if len(word) <= 64:
+        return [word] if word else []
+    return [run[i : i + 64].lower() for run in runs for i in range(0, len(run), 64)]
 
 
 class _Packed:
@@ -97,7 +104,11 @@ def marginals(
 
 
 class LanguageModel(dict):
-    """Feature weights and transitions; as a dict, the score rows of tokens met so far (-1: no letters)."""
+    """Feature weights and transitions; as a dict, the score rows of tokens met so far.
+
+    -1 stands for a token without letters. One of several words is not remembered: it
+    gets -2 or less, and ``several`` has its rows until :meth:`_rows` puts them in place.
+    """
 
     def __init__(self, languages: list[str], features: dict[str, int], weights: np.ndarray, transitions: np.ndarray):
         super().__init__()
@@ -113,17 +124,32 @@ class LanguageModel(dict):
         self.scores = np.zeros((0, len(self.languages)), dtype=np.float32)
         self.used, self.unscored = 0, []
         self.words: dict[str, int] = {}
+        self.several: list[list[int]] = []
 
     def __missing__(self, token: str) -> int:
-        row = -1
-        if word := _letters(token):
-            row = self.words.setdefault(word, self.used)
-            if row == self.used:
-                self.used += 1
-                self.unscored.append([i for i in map(self.features.get, _features(word)) if i is not None])
-        self[token] = row
+        rows = [self._row(word) for word in _words(token)]
+        if len(rows) > 1:
+            self.several.append(rows)
+            return -1 - len(self.several)
+        row = self[token] = rows[0] if rows else -1
         return row
 
+    def _row(self, word: str) -> int:
+        row = self.words.setdefault(word, self.used)
+        if row == self.used:
+            self.used += 1
+            self.unscored.append([i for i in map(self.features.get, _features(word)) if i is not None])
+        return row
+
+    def _rows(self, text: str) -> np.ndarray:
+        """Score rows of all words of a text."""
+        found = np.fromiter(map(self.__getitem__, text.split()), dtype=np.int32)
+        if self.several:
+            rows = (self.several[-2 - row] if row < -1 else [row] for row in found.tolist())
+            found = np.fromiter(chain.from_iterable(rows), dtype=np.int32)
+            self.several = []
+        return found[found >= 0]
+
     def _score_new_words(self) -> None:
         """Add up the weights of the words met since the last call."""
         sizes = np.array([len(known) for known in self.unscored], dtype=np.int64)
@@ -143,24 +169,26 @@ class LanguageModel(dict):
 
     def word_languages(self, text: str) -> list[tuple[str, str]]:
         """Each token of a text that has letters, with its most likely language."""
-        tokens = [t for t in text.split() if self[t] >= 0]
-        if not tokens:
-            return []
+        rows = [(t, r) for t in text.split() if len(r := self._rows(t))]
+        if not rows or not self.languages:
+            return [(t, UNDETERMINED) for t, _ in rows]
         self._score_new_words()
-        words, _ = marginals(self.scores[[self[t] for t in tokens]], np.array([len(tokens)]), self.transitions)
-        return [(t, self.languages[i]) for t, i in zip(tokens, words.argmax(axis=1))]
+        found = np.concatenate([r for _, r in rows])
+        words, _ = marginals(self.scores[found], np.array([len(found)]), self.transitions)
+        starts = np.cumsum([0, *(len(r) for _, r in rows[:-1])])
+        best = np.add.reduceat(words, starts, axis=0).argmax(axis=1)
+        return [(t, self.languages[i]) for (t, _), i in zip(rows, best)]
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Language and score (0 to 1) of each text; ``und`` and 0 where no token has letters or no language is known."""
-        if len(self) > REMEMBERED_WORDS:
+        if max(len(self), self.used) > REMEMBERED_WORDS:
             self.forget()
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         if not self.languages:
             return names, scores
         rows = []
         for text in texts:
-            found = np.fromiter(map(self.__getitem__, text.split()), dtype=np.int32)
-            rows.append(found[found >= 0])
+            rows.append(self._rows(text))
             if len(self.unscored) > 100_000:
                 self._score_new_words()
         self._score_new_words()
@@ -190,7 +218,7 @@ def fit_language_model(
     vocabulary: dict[str, int] = {}
     sequence, labels = [], []
     for language, text in passages:
-        words = [w for w in map(_letters, text.split()) if w]
+        words = [w for token in text.split() for w in _words(token)]
         sequence += [vocabulary.setdefault(w, len(vocabulary)) for w in words]
         labels += [languages.index(language)] * len(words)
     if not sequence:

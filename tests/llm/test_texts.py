@@ -30,6 +30,16 @@ def test_words_of_mixed_texts_and_texts_without_letters(spark):
     assert [r.lang_pred for r in got] == ["und", "und", "und", "en"] and got[0].score == 0
 
 
+def test_every_letter_of_a_long_token_counts():
+    model = language.fit_language_model([("en", "the house and the garden " * 20), ("de", "das haus und der garten " * 20)])
+    ends = "the,house,and,the,garden," * 2
+    token = ends + "das,haus,und,der,garten," * 20 + ends
+    names, _ = model.predict([token, "the house", f"the {token} house"])
+    assert names.tolist() == ["de", "en", "de"]
+    assert model.word_languages(f"{token} - the")[0] == (token, "de")
+    assert "".join(language._words("字" * 150)) == "字" * 150
+
+
 def test_copies_take_no_place_from_other_texts_and_languages(spark):
     rows = [("en", "many copies")] * 3_000 + [("en", f"text {'x' * i}") for i in range(1, 30)] + [("fr", "un")] * 900
     docs = spark.createDataFrame([*rows, ("de", "eins"), ("de", None), ("de", "12"), (None, "x")], "lang string, text string")
