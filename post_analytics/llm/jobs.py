@@ -11,6 +11,7 @@ from post_analytics.llm import contamination, credentials, language, near_dedup,
 from post_analytics.llm import token_files
 from post_analytics.llm.byte_pairs import encode_documents
 from post_analytics.llm.exact_dedup import exact_duplicates
+from post_analytics.llm.repeated_passages import remove_repeats
 from post_analytics.llm.url_policy import Rule, judge_pages
 from post_analytics.session import scratch_path
 from post_analytics.sources.tables import read_table
@@ -131,3 +132,15 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.find_passages(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 100 bytes or more that stand earlier in the corpus, as counts and a digest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), length=100)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.coalesce(F.size("spans"), F.lit(0)).cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
