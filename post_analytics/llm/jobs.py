@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from post_analytics.llm import contamination, credentials, language, near_dedup, perspectives, personal_data
-from post_analytics.llm import token_files
+from post_analytics.llm import contamination, credentials, language, lexical_search, near_dedup, perspectives, personal_data
+from post_analytics.llm import token_files, whitening
 from post_analytics.llm.byte_pairs import encode_documents
 from post_analytics.llm.exact_dedup import exact_duplicates
 from post_analytics.llm.repeated_passages import remove_repeats
@@ -144,3 +144,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.size("spans"), F.lit(0)).cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on up to 16 whitened components; a deviation beyond 64 bits is null."""
+    found = whitening.whitened_embeddings(read_table(spark, data_dir, "embeddings"), components=16)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
