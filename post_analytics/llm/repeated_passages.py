@@ -319,8 +319,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         F.coalesce(F.col(id_column).cast("bigint"), F.lit(_NO_ID)).alias("doc"),
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
     )
-    # Both joins take the texts from the same columns, so that Spark moves the texts once.
-    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    # Tells texts that share an id apart. Both joins need the texts dealt by id like this, so Spark moves them once.
+    keyed = texts.withColumn("text_key", F.dense_rank().over(Window.partitionBy("doc").orderBy(F.xxhash64("text"))))
     suffixes = _suffixes(keyed.join(_anchored(texts, length), "doc"), length)
     runs = _sorted_runs(suffixes, length).groupBy("doc").agg(F.collect_list(F.struct("text_key", "first", "last")).alias("runs"))
     touched = F.when(F.isnotnull("runs"), F.col("text"))  # other texts need not visit Python
