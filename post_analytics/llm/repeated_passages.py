@@ -28,34 +28,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM = 32
-# Bytes of a text looked at together, and records of one landmark compared together.
-_BLOCK = 1 << 20
+# Bytes looked at together, and records of one landmark compared together.
+_BLOCK = 1 << 16
 _MOST_RECORDS = 20_000
 # Stands for a missing id and comes before all others.
 _NO_ID = -(1 << 63)
 
-_ODD = 0x9E3779B97F4A7C15
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
+_ID = np.uint64(16)
 _RECORD = "suffix binary, before binary, doc bigint, text_key bigint, first bigint, last bigint"
 _RUN = "doc bigint, text_key bigint, first bigint, last bigint, string binary"
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Numbers whose high bits depend on all bits of ``x``."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-_OF_BYTE = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
-
-
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position on, built by doubling."""
-    hashes, n = _OF_BYTE[data], 1
-    while n < GRAM:
-        factor = np.uint64(pow(_ODD, n, 1 << 64))
-        hashes = hashes[:-n] * factor + hashes[n:]
-        n *= 2
-    return _mixed(hashes)
+def _gram_hashes(text: bytes) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each position on; its high bits depend on all of them."""
+    words = np.ndarray((len(text) - 7,), dtype="<u8", buffer=text, strides=(1,)).astype(np.uint64)
+    pairs = words[:-8] * _ODD + words[8:]
+    hashes = (pairs[:-16] ^ (pairs[:-16] >> _HALF)) * _ODD + pairs[16:]
+    return (hashes ^ (hashes >> _HALF)) * _ODD
 
 
 def _least_positions(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -70,23 +61,35 @@ def _least_positions(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & low).astype(np.int64)
 
 
-def landmarks(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Group the strings of ``length`` bytes in a text by landmark.
+def landmarks(texts: list[bytes], length: int) -> pd.DataFrame:
+    """Group the strings of ``length`` bytes in some texts by landmark.
 
-    Returns four arrays: the first and last start of each run of strings, their
-    landmark's position, and the hash of the bytes there.
+    Returns a row for each run of strings: the number of its text (``owner``), the
+    ``first`` and ``last`` start, the landmark's ``place``, and a ``hash`` of the bytes there in
+    48 bits, which take less room to move; a chance match costs a needless
+    comparison and nothing else.
     """
+    joined = b"".join(texts)
+    ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+    starts = np.concatenate(([0], ends))[: len(texts)]
+    # No string may run on into the next text.
+    edges = np.unique(np.concatenate((starts, np.maximum(starts, ends - length + 1))))
     found = []
-    for at in range(0, len(text) - length + 1, _BLOCK):
-        hashes = _gram_hashes(np.frombuffer(text[at : at + _BLOCK + length - 1], dtype=np.uint8))
+    for at in range(0, len(joined) - length + 1, _BLOCK):
+        hashes = _gram_hashes(joined[at : at + _BLOCK + length - 1])
         least = _least_positions(hashes, length - GRAM + 1)
-        first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        last = np.append(first[1:], len(least)) - 1
+        opens = np.concatenate(([True], least[1:] != least[:-1]))
+        here = edges[np.searchsorted(edges, at) : np.searchsorted(edges, at + len(least))]
+        opens[here - at] = True
+        first = np.flatnonzero(opens)
         place = least[first]
-        found.append((first + at, last + at, place + at, hashes[place].view(np.int64)))
-    if not found:
-        return (np.empty(0, np.int64),) * 4
-    return tuple(np.concatenate(column) for column in zip(*found))
+        found.append((first + at, np.append(first[1:], len(least)) - 1 + at, place + at, (hashes[place] >> _ID).view(np.int64)))
+    first, last, place, hashed = map(np.concatenate, zip(*found)) if found else (np.empty(0, np.int64),) * 4
+    owner = np.searchsorted(ends, first, side="right")
+    inside = first + length <= ends[owner] if len(first) else np.empty(0, bool)
+    start = starts[owner] if len(first) else first
+    runs = {"owner": owner, "first": first - start, "last": last - start, "place": place - start, "hash": hashed}
+    return pd.DataFrame(runs)[inside]
 
 
 def equal_strings(data: np.ndarray, at: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,15 +204,12 @@ def _anchored(texts: DataFrame, length: int) -> DataFrame:
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [landmarks(text, length)[3] for text in rows["text"]]
-            doc = np.repeat(rows["doc"].to_numpy(), [len(f) for f in found])
-            hashed = np.concatenate([np.empty(0, np.int64), *found])
-            order = np.argsort(hashed, kind="stable")
-            hashed, doc = hashed[order], doc[order]
+            found = landmarks(rows["text"].tolist(), length).sort_values("hash")
+            hashed, doc = found["hash"].to_numpy(), rows["doc"].to_numpy()[found["owner"]]
             opens = np.concatenate(([True], hashed[1:] != hashed[:-1]))[: len(hashed)]
             alone = opens & np.append(opens[1:], True)[: len(opens)]
             # One row of a landmark tells the other tasks of it, the rest need no comparison.
-            yield pd.DataFrame({"hash": hashed, "doc": doc, "repeats": ~alone, "apart": np.where(opens, 0, doc | 1)})
+            yield pd.DataFrame({"hash": hashed, "doc": doc, "repeats": ~alone, "apart": np.where(opens, 0, 1 + doc % 256)})
 
     rows = texts.mapInPandas(hashes, "hash bigint, doc bigint, repeats boolean, apart bigint")
     together = F.count("*").over(Window.partitionBy("hash", "apart"))
@@ -221,15 +221,26 @@ def _suffixes(texts: DataFrame, length: int) -> DataFrame:
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = []
-            for text, doc, key, hashes in zip(rows["text"], rows["doc"], rows["text_key"], rows["hashes"]):
-                first, last, place, hashed = landmarks(text, length)
-                listed = np.isin(hashed, hashes)
-                for a, b, p in zip(first[listed].tolist(), last[listed].tolist(), place[listed].tolist()):
-                    out.append((text[p : b + length], text[a:p], doc, key, a, b))
-            if out:
-                own, repeated = _split_copies(pd.DataFrame(out, columns=["suffix", "before", "doc", "text_key", "first", "last"]))
-                yield pd.concat([own, repeated.assign(suffix=None, before=None)])
+            rows = rows.drop_duplicates(["doc", "text_key"]).sort_values(["doc", "text_key"])
+            seen: set[tuple[bytes, bytes]] = set()
+            own: list[tuple] = []
+            repeated: list[list] = []
+            texts, docs, keys = (rows[c].tolist() for c in ("text", "doc", "text_key"))
+            sets = (np.asarray(h, dtype=np.int64) ^ (i << 48) for i, h in enumerate(rows["hashes"]))
+            wanted = np.concatenate([np.empty(0, np.int64), *sets])
+            found = landmarks(texts, length)
+            found = found[np.isin(found["hash"].to_numpy() ^ (found["owner"].to_numpy() << 48), wanted)]
+            for i, a, b, p in zip(*(found[c].tolist() for c in ("owner", "first", "last", "place"))):
+                text, doc, key = texts[i], docs[i], keys[i]
+                content = text[p : b + length], text[a:p]
+                if content not in seen:
+                    seen.add(content)
+                    own.append((*content, doc, key, a, b))
+                elif repeated and repeated[-1][2:4] == [doc, key] and repeated[-1][5] == a - 1:
+                    repeated[-1][5] = b
+                else:
+                    repeated.append([None, None, doc, key, a, b])
+            yield pd.DataFrame([*own, *repeated], columns=["suffix", "before", "doc", "text_key", "first", "last"])
 
     return texts.mapInPandas(records, _RECORD)
 

@@ -55,10 +55,12 @@ def test_removed_bytes_match_a_set_of_all_strings(spark):
 
 def test_landmarks_cover_every_string(monkeypatch):
     monkeypatch.setattr(repeated_passages, "_BLOCK", 64)
-    for data in (t.encode() for t in _corpus()):
-        first, last, place, _ = landmarks(data, 100)
-        assert [i for a, b in zip(first, last) for i in range(a, b + 1)] == list(range(len(data) - 99))
-        assert ((place >= last) & (place + repeated_passages.GRAM <= first + 100)).all()
+    texts = [t.encode() for t in _corpus()]
+    found = landmarks(texts, 100)
+    assert ((found.place >= found["last"]) & (found.place + repeated_passages.GRAM <= found["first"] + 100)).all()
+    for i, data in enumerate(texts):
+        runs = found[found.owner == i]
+        assert [n for a, b in zip(runs["first"], runs["last"]) for n in range(a, b + 1)] == list(range(len(data) - 99))
 
 
 def test_records_of_one_landmark_may_come_in_parts():
