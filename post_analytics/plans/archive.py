@@ -4,6 +4,7 @@ summaries, the batch backfill of our window archive, and validation."""
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from post_analytics.sources.archive import (
     consolidated_to_posts,
     legacy_windows_to_posts,
     read_window_archive,
+    replace_table,
     write_window_archive,
 )
 from post_analytics.sources.landing import deleted_ids
@@ -162,24 +164,34 @@ def sampled_class_balance(spark: SparkSession, data_dir: str, fraction: float =
 class Purge:
     table: DataFrame
     removed: int
+    earlier: str | None
 
 
 def purge(windows: DataFrame, lines: DataFrame, target: str) -> Purge:
-    """Write the archive without the posts that delete notices name to ``target``, in place of what is there.
+    """Put the archive without the posts that delete notices name at ``target``, which may be where ``windows`` come from.
 
-    A named post goes from every window. Running the job again on its result removes nothing.
+    A named post goes from every window. The purged archive is written beside the
+    target and takes its place when it is complete, so a failure on the way leaves the stored
+    archive as it is. What it replaces is kept at ``earlier``, for its owner to
+    delete. Running the job again removes nothing.
     """
-    windows.join(deleted_ids(lines), "id", "left_anti").select(windows.columns).write.mode("overwrite").parquet(target)
-    table = windows.sparkSession.read.parquet(target)
-    removed = windows.count() - table.count()  # both from file footers
-    log.info("removed %d archived rows of deleted posts", removed)
-    return Purge(table, removed)
+    spark, target = windows.sparkSession, target.rstrip("/")
+    before = windows.count()  # from file footers
+    made = f"{target}-purged-{uuid.uuid4().hex[:12]}"
+    windows.join(deleted_ids(lines), "id", "left_anti").select(windows.columns).write.parquet(made)
+    removed = before - spark.read.parquet(made).count()
+    earlier = replace_table(spark, made, target)
+    log.info("removed %d archived rows of deleted posts; the earlier archive is at %s", removed, earlier)
+    return Purge(spark.read.schema(windows.schema).parquet(target), removed, earlier)
 
 
-def purge_deleted_posts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Honour the landed delete notices: store the archive without the posts they name, and return it."""
+def purge_deleted_posts(spark: SparkSession, data_dir: str, target: str | None = None, replace: bool = False) -> DataFrame:
+    """Honour the landed delete notices: store the archive without the posts they name, and return it.
+
+    With ``replace``, it takes the place of the stored archive, and all later jobs read it.
+    """
     source = table_path(data_dir, "archive_windows").rstrip("/")
-    target = _outside(source, target or scratch_path(spark, "purged-archive"))
+    target = source if replace else _outside(source, target or scratch_path(spark, "purged-archive"))
     return purge(read_archive_windows(spark, data_dir), read_status_lines(spark, data_dir), target).table
 
 

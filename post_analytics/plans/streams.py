@@ -12,12 +12,22 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from post_analytics.operators import models
+from post_analytics.operators import models, sampling
+from post_analytics.operators.posts import with_label
 from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
-from post_analytics.plans.training import consolidated_posts, train_linear, train_tree
+from post_analytics.plans.training import consolidated_posts, fit_tree, log_metrics, outcome_metrics, train_linear, train_tree
 from post_analytics.session import scratch_path
-from post_analytics.sources.tables import stream_table
+from post_analytics.sources.archive import (
+    LEGACY_COLUMNS,
+    compact,
+    posts_to_consolidated,
+    read_consolidated_table,
+    read_legacy_window_folders,
+)
+from post_analytics.sources.landing import stream_landed_text
+from post_analytics.sources.tables import read_archive_windows, stream_table
 from post_analytics.streaming import jobs
 from post_analytics.streaming.sinks import ONE_MINUTE, Aggregate, read_output, read_totals, run_to_end, start_counts
 
@@ -60,6 +70,66 @@ def archive_stream(
     return read_output(spark, run.table, schema).select(*schema.fieldNames())
 
 
+@dataclass
+class ArchiveTraining:
+    """What training on the joined archives leaves behind."""
+
+    posts: DataFrame
+    metrics: DataFrame
+    consolidated: str
+    model_path: str
+
+
+def train_on_archives(
+    streamed: DataFrame, legacy: DataFrame, consolidated: str, model_path: str, seed: int = 1, max_files: int = 100
+) -> ArchiveTraining:
+    """Consolidate a streamed archive with legacy windows, train the media tree on 70% of the result and test it on the rest.
+
+    ``streamed`` holds post records, ``legacy`` archive rows in legacy columns. Both go to one table of at most
+    ``max_files`` files at ``consolidated``, repeated rows kept, and training reads that table. ``posts`` has all
+    its rows with their ``split`` and, on the test side, the ``prediction``.
+    """
+    spark = streamed.sparkSession
+    compact(posts_to_consolidated(streamed).unionByName(legacy.select(*LEGACY_COLUMNS)), consolidated, max_files)
+    sided = sampling.with_side(with_label(read_consolidated_table(spark, consolidated)), (0.7, 0.3), seed=seed, out="split")
+    model = fit_tree(sided.where("split = 'train'"), seed)
+    models.save_model(model, model_path)
+    tested = models.score(model, sided)
+    prediction = F.when(F.col("split") == "test", F.col("prediction"))
+    posts = tested.select("user_id", "id", "text", "location", "has_media", "split", prediction.alias("prediction"))
+    metrics = outcome_metrics(tested.where("split = 'test'"))
+    return ArchiveTraining(posts, metrics, consolidated, model_path)
+
+
+def archive_to_model(
+    spark: SparkSession,
+    data_dir: str,
+    landed: str | None = None,
+    windows: str | None = None,
+    table: str | None = None,
+    checkpoint: str | None = None,
+    consolidated: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Archive what has landed, consolidate it with the legacy archive, train the media tree on that and test it.
+
+    Landed lines come from the table ``status_lines``, or from text files in the folder ``landed``; the legacy
+    archive from the table ``archive_windows``, or from window folders under ``windows``. With ``table`` and
+    ``checkpoint`` of an earlier run, the archive stream goes on where it stopped. The model can be
+    given to the live monitor; accuracy and test error are stored in ``<model path>-report/metrics``.
+    """
+    run = _run(spark, "archive-stream", table, checkpoint, False)
+    lines = stream_landed_text(spark, landed) if landed else stream_table(spark, data_dir, "status_lines")
+    run_to_end(jobs.start_archive(lines, run.table, run.checkpoint, run.trigger))
+    streamed = read_output(spark, run.table, jobs.archive_rows(lines).schema)
+    legacy = read_legacy_window_folders(spark, windows) if windows else read_archive_windows(spark, data_dir)
+    consolidated = consolidated or scratch_path(spark, "consolidated")
+    training = train_on_archives(streamed, legacy, consolidated, model_path or scratch_path(spark, "tree-model"))
+    training.metrics.write.mode("overwrite").parquet(f"{training.model_path}-report/metrics")
+    log_metrics("tree on the joined archives", spark.read.parquet(f"{training.model_path}-report/metrics"))
+    return training.posts
+
+
 def stream_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30% per-window sample of streamed statuses."""
     run = _run(spark, "stream-sample", None, None, False)

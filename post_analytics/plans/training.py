@@ -94,12 +94,27 @@ SELECT label, n, (row_number() OVER (ORDER BY n DESC, label::VARCHAR) - 1)::DOUB
 """
 
 
-def fit_decision_tree(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """Fit the embedding tree on the consolidated posts; return its per-leaf table."""
+def fit_tree(train: DataFrame, seed: int = 1, fit_rows: int = 2_000_000, word2vec: dict | None = None) -> PipelineModel:
+    """Fit tokens, word vectors, label index and tree to about ``fit_rows`` labelled posts at most.
+
+    The bound limits the vocabulary that word vectors hold on the driver. The rows are read
+    several times while fitting, so they are persisted for the fit and released afterwards.
+    """
+    size = train.count()
+    if size > fit_rows:
+        train = sampling.sample_seeded(train, fit_rows / size, seed + 1)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vectors = fx.fit_word_vectors(train, **{"seed": seed, **(word2vec or {})})
+        return models.require_two_classes(models.tree_pipeline(word_vectors=vectors, seed=seed).fit(train))
+    finally:
+        train.unpersist()
+
+
+def fit_decision_tree(spark: SparkSession, data_dir: str, seed: int = 1, fit_rows: int = 2_000_000) -> DataFrame:
+    """Fit the embedding tree to at most about ``fit_rows`` consolidated posts; return its per-leaf table over all posts."""
     posts = consolidated_posts(spark, data_dir)
-    vectors = fx.fit_word_vectors(posts, seed=seed)
-    model = models.require_two_classes(models.tree_pipeline(word_vectors=vectors, seed=seed).fit(posts))
-    return models.tree_leaves(model, posts)
+    return models.tree_leaves(fit_tree(posts, seed, fit_rows), posts)
 
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +140,8 @@ class TreeTraining:
     leaves: DataFrame
 
 
-def _metrics(predictions: DataFrame) -> DataFrame:
+def outcome_metrics(predictions: DataFrame) -> DataFrame:
+    """Test rows, right and wrong ones, accuracy and error of labelled predictions, in one row."""
     counts = ev.outcome_counts(predictions)
     return counts.select(
         F.col("n").alias("n_test"),
@@ -136,7 +152,7 @@ def _metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _log_metrics(job: str, metrics: DataFrame) -> None:
+def log_metrics(job: str, metrics: DataFrame) -> None:
     row = metrics.first()
     log.info("%s: %d of %d right, accuracy %s, error %s", job, row.n_correct, row.n_test, row.accuracy, row.test_error)
 
@@ -166,24 +182,13 @@ def train_tree(
     """Sample, label, split 70/30, fit tokens, word vectors, label index and tree on the
     training side, evaluate on the test side and save the model.
 
-    The training side is read several times while fitting, so it is
-    persisted for the fit and released afterwards; returned tables are
-    recomputed from the source if used later, and give the same rows.
-    About ``fit_rows`` training rows at most are fitted, which bounds the vocabulary that word
-    vectors hold on the driver; the test side is always evaluated whole.
-    ``word2vec`` overrides word-vector settings, for example ``min_count``.
+    Returned tables are computed from the source when used, and give the same rows.
+    About ``fit_rows`` training rows at most are fitted; the test side is always evaluated
+    whole, and leaves count all training rows. ``word2vec`` overrides word-vector settings, for example ``min_count``.
     """
     sample = sampling.sample_seeded(posts, fraction, seed)
     train, test = sampling.split(with_label(sample), (0.7, 0.3), seed)
-    size = train.count()
-    if size > fit_rows:
-        train = sampling.sample_seeded(train, fit_rows / size, seed + 1)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        vectors = fx.fit_word_vectors(train, **{"seed": seed, **(word2vec or {})})
-        model = models.require_two_classes(models.tree_pipeline(word_vectors=vectors, seed=seed).fit(train))
-    finally:
-        train.unpersist()
+    model = fit_tree(train, seed, fit_rows, word2vec)
     models.save_model(model, model_path)
     summary = models.tree_summary(model)
     log.info("tree of depth %d with %d nodes saved to %s", summary.depth, summary.num_nodes, model_path)
@@ -194,7 +199,7 @@ def train_tree(
         model_path=model_path,
         sample_balance=profile.class_balance(sample),
         predictions=predictions,
-        metrics=_metrics(predictions),
+        metrics=outcome_metrics(predictions),
         correct=ev.correct_rows(predictions),
         incorrect=ev.incorrect_rows(predictions),
         summary=summary,
@@ -258,13 +263,13 @@ def train_tree_prefit(posts: DataFrame, seed: int = 1) -> PrefitTraining:
     pipeline = models.tree_pipeline(word_vectors=vectors, indexer=indexer, seed=seed)
     model = models.require_two_classes(pipeline.fit(train))
     predictions = models.score(model, test).select("id", "label", "prediction")
-    return PrefitTraining(model, predictions, _metrics(predictions))
+    return PrefitTraining(model, predictions, outcome_metrics(predictions))
 
 
 def train_media_tree_prefit(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The notebook variant of tree training; returns the test predictions."""
     training = train_tree_prefit(consolidated_posts(spark, data_dir), seed)
-    _log_metrics("tree on vectors of all rows", training.metrics)
+    log_metrics("tree on vectors of all rows", training.metrics)
     return training.predictions
 
 

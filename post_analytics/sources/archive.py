@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from post_analytics.schemas import LEGACY_POST
 LEGACY_COLUMNS = ["user", "id", "text", "location", "hasMedia"]
 
 
+def posts_to_consolidated(posts: DataFrame) -> DataFrame:
+    """Post records in the columns of the consolidated table, which has no time."""
+    return posts.select(F.col("user_id").alias("user"), "id", "text", "location", F.col("has_media").alias("hasMedia"))
+
+
 def consolidated_to_posts(legacy: DataFrame) -> DataFrame:
     """Legacy rows in the current post layout; the legacy layout has no time."""
     return legacy.select(
@@ -68,6 +75,24 @@ def compact(df: DataFrame, target: str, max_files: int = 100) -> int:
     return df.sparkSession.read.parquet(target).count()
 
 
+def replace_table(spark: SparkSession, made: str, target: str) -> str | None:
+    """Put the finished table ``made`` in the place of ``target`` by renaming, on one file system.
+
+    The earlier table is kept; returns its new path, or None where there was none.
+    If ``made`` cannot take the place, the earlier table returns to it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    earlier = f"{target}-before-{uuid.uuid4().hex[:12]}" if fs.exists(path(target)) else None
+    if earlier and not fs.rename(path(target), path(earlier)):
+        raise OSError(f"{target} cannot be moved aside")
+    if not fs.exists(path(made)) or not fs.rename(path(made), path(target)):
+        if earlier:
+            fs.rename(path(earlier), path(target))
+        raise OSError(f"{made} cannot take the place of {target}")
+    return earlier
+
+
 def write_window_archive(posts: DataFrame, target: str, window_col: str = "window_end_ms") -> None:
     """Write posts partitioned by window end, replacing only the windows written.
 

@@ -37,6 +37,9 @@ STATUS_COLUMNS = [
 ]
 
 
+# Lines must be JSON as its standard has it, which Spark's parser does not ask for by itself.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 DELETE_JSON = "delete struct<status: struct<id: bigint>>"
 
 
@@ -47,7 +50,7 @@ def with_parsed(
 
     The line is read as the only element of an array, which shows any text after the object.
     """
-    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), ArrayType(schema), {"mode": "PERMISSIVE"})
+    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), ArrayType(schema), STRICT_JSON)
     return lines.withColumn(out, F.when(F.size(listed) == 1, F.get(listed, 0)))
 
 

@@ -19,6 +19,8 @@ LINES = [
     '{"id":15,"user":{"id":16}} xyz',
     '{"id":17,"user":{"id":18}}{"id":19,"user":{"id":20}}',
     '{"id":21,"user":{"id":22}},{"id":23,"user":{"id":24}}',
+    "{'id':25,'user':{'id':26}}",
+    '{"id":27,"user":{"id":28},"x":NaN}',
 ]
 
 
