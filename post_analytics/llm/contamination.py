@@ -2,10 +2,17 @@
 
 A passage is held by a text where some stretch of the text turns into it by a
 limited number of word edits; the stretch may be shorter or longer than the passage.
-An edit breaks three of the passage's three-word sequences at most, so such a stretch
-keeps a known number of them. Every place where a text has that many of one passage
-close together is aligned with the passage, so none is missed. Short passages are
-found where a text has all their words in a row.
+
+The CGK embedding turns edit distance into Hamming distance: a walk reads a sequence
+word by word and stays on a word or moves on by a coin that depends on the step and the
+word, so two sequences fall back into step after an edit. Passages and windows of
+the texts as long as them are embedded by the same walks, and each walk samples a few
+positions of its output as a hash key. Where a window shares a key with a passage, the
+text around it is aligned with the passage exactly. There are as many walks as it takes to find the wanted
+share of passages at the most edits allowed.
+
+Most windows are ruled out beforehand, without loss: an edit breaks three of the
+passage's three-word sequences at most, so a stretch keeps a known number of them.
 """
 
 from __future__ import annotations
@@ -29,7 +36,8 @@ _SIGNS = re.compile(r"[\W_]+")
 # Characters of scripts written without spaces (Thai to Khmer, Chinese, Japanese): each counts as a word.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _TABLE_BITS = 24
-_NO_WORD = -2  # a token of signs alone
+_NO_WORD = -2  # a token of signs alone, or what lies beyond a text
+_MOST_WALKS = 128
 
 
 def _tokens(text: str) -> list[str]:
@@ -110,6 +118,8 @@ class PassageIndex:
         items: list[tuple[int, str]],
         similarity: float = 0.8,
         min_words: int = 8,
+        recall: float = 0.99,
+        samples: int = 2,
     ):
         vocabulary: dict[str, int] = {}
         by_size: dict[int, list[tuple[int, list[int]]]] = {}
@@ -141,7 +151,11 @@ class PassageIndex:
         for triples, group in kept:
             self.groups[np.searchsorted(self.known, triples)] |= 1 << group
         self.triples[self.known] = True
-        self.holders = {n: self._holders(passages) for n, (_, passages) in self.sizes.items()}
+        self.samples, self.walks, self.recall = samples, 0, {}
+        while self.walks < _MOST_WALKS and (not self.walks or min(self.recall.values(), default=1) < recall):
+            self._draw_walks(2 * self.walks or 16)
+            self.recall = {n: self._found_share(n) for n in self.sizes}
+        self.buckets = {n: self._buckets(passages) for n, (_, passages) in self.sizes.items()}
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "triples"}
@@ -154,12 +168,41 @@ class PassageIndex:
     def forget(self) -> None:
         self.words.clear()
 
-    def _holders(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Triples of passages of one length in order, and beside each a passage that has it."""
-        n = passages.shape[1]
-        pairs = [np.unique(_hashed_triples(words, np.arange(n - 2))) * len(passages) + i for i, words in enumerate(passages)]
-        pairs = np.sort(np.concatenate(pairs))
-        return pairs // len(passages), pairs % len(passages)
+    def _draw_walks(self, walks: int) -> None:
+        chance = np.random.default_rng(7)
+        # Multiplied with a word's number, these give its coin at each step of each walk.
+        self.coins = chance.integers(1 << 61, size=(2 * max(self.sizes, default=0) + 1, walks)) * 2 + 1
+        self.sampled, self.walks = chance.random((walks, self.samples)), walks
+
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """Hash keys of word sequences of one length, a column for each walk."""
+        count, n = windows.shape
+        padded = np.concatenate([windows, np.full((count, 1), _NO_WORD)], axis=1)
+        rows, at = np.arange(count)[:, None], np.zeros((count, self.walks), dtype=np.int64)
+        keys = np.zeros((count, self.walks), dtype=np.int64)
+        sampled = (self.sampled * 1.5 * n).astype(int)  # a walk moves on at every second step on average
+        for step in range(sampled.max() + 1):
+            words = padded[rows, at]
+            if (noted := (sampled == step).any(axis=1)).any():
+                keys[:, noted] = keys[:, noted] * 1_000_003 + words[:, noted] + 3
+            at = np.minimum(at + (((words + 3) * self.coins[step] >> 40) & 1), n)
+        return keys
+
+    def _found_share(self, n: int) -> float:
+        """Share of passages that some walk finds after as many random edits as are allowed; the others are misses."""
+        chance, passages = np.random.default_rng(n), self.sizes[n][1][:50].repeat(4, axis=0)
+        edited = np.full_like(passages, _NO_WORD)
+        for row, words in enumerate(passages.tolist()):
+            for edit in chance.integers(3, size=self.allowed[n]).tolist():
+                at = int(chance.integers(len(words)))
+                words[at : at + (edit != 1)] = [-1] * (edit != 0)  # lost, gained or replaced
+            edited[row, : len(words)] = words[:n]
+        return float((self.keys(passages) == self.keys(edited)).any(axis=1).mean())
+
+    def _buckets(self, passages: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        keys = self.keys(passages)
+        orders = [np.argsort(keys[:, walk], kind="stable") for walk in range(self.walks)]
+        return [(keys[order, walk], order) for walk, order in enumerate(orders)]
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """Matches (text, item, first word, words, edits) in whole texts, the closest one for each text and item."""
@@ -180,7 +223,7 @@ class PassageIndex:
         for group, (n, (item_ids, passages)) in enumerate(self.sizes.items()):
             own = groups >> (group % 63) & 1 == 1
             longest = n + self.allowed[n]
-            for item, place in self._candidates(n, places[own], triples[own]):
+            for item, place in self._candidates(n, places[own], words, text_of):
                 # Neighbouring places of one passage and text share an alignment, which covers all their stretches.
                 text, block = text_of[place], place // longest
                 _, once = np.unique((item * len(parts) + text) * len(words) + block, return_index=True)
@@ -208,31 +251,39 @@ class PassageIndex:
                     found.setdefault((text, item), [0, at - int(first_word[text]), 2])
         return found
 
-    def _candidates(self, n: int, places: np.ndarray, triples: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages of ``n`` words, each with every place from which on it has enough triples, in portions.
-        """
+    def _candidates(
+        self, n: int, places: np.ndarray, words: np.ndarray, text_of: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Passages of ``n`` words, each with every place whose window shares a key with it, in portions."""
         needed, longest = self.needed[n], n + self.allowed[n]
-        # Most places are ruled out before asking which passages have their triples.
         dense = _dense(places, needed, longest - 3)
-        marks = np.bincount(dense, minlength=len(places) + 1) - np.bincount(dense + needed, minlength=len(places) + 1)
-        kept = np.cumsum(marks)[: len(places)] > 0
-        places, triples = places[kept], triples[kept]
-        if not len(places):
+        if not len(dense):
             return
-        known, holders = self.holders[n]
-        low = np.searchsorted(known, triples, side="left")
-        count = np.searchsorted(known, triples, side="right") - low
-        # Cut into portions only where no stretch can reach across.
-        apart = np.flatnonzero(np.diff(places) > longest) + 1
-        portion = np.cumsum(count)[apart - 1] // 2_000_000
-        cuts = apart[np.flatnonzero(np.diff(portion, prepend=0))]
-        for part in np.split(np.arange(len(places)), cuts):
-            of = np.repeat(part, count[part])
-            within = np.arange(len(of)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
-            room = int(places[-1]) + 2 * longest
-            held = np.sort(holders[low[of] + within] * room + places[of])
-            first = held[_dense(held, needed, longest - 3)]
-            yield first // room, first % room
+        first, last = places[dense], places[dense + needed - 1]
+        low = np.minimum(np.maximum(last - (n - 3), 0), first)
+        marks = np.bincount(low, minlength=len(words) + 1) - np.bincount(first + 1, minlength=len(words) + 1)
+        starts = np.flatnonzero(np.cumsum(marks)[: len(words)] > 0)
+        for part in np.split(starts, range(20_000, len(starts), 20_000)):
+            at = part[:, None] + np.arange(n)
+            within = np.minimum(at, len(words) - 1)
+            own = (at < len(words)) & (text_of[within] == text_of[part][:, None])
+            windows = np.where(own, words[within], _NO_WORD)
+            # Copies of a passage give the same windows over and over, which are embedded once.
+            _, once, copy = np.unique(windows @ self.coins[:n, 0], return_index=True, return_inverse=True)
+            keys, pairs = self.keys(windows[once]), []
+            for walk, (sorted_keys, order) in enumerate(self.buckets[n]):
+                begin = np.searchsorted(sorted_keys, keys[:, walk], side="left")
+                count = np.searchsorted(sorted_keys, keys[:, walk], side="right") - begin
+                window = np.repeat(np.arange(len(once)), count)
+                nth = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
+                pairs.append(window * len(order) + order[begin[window] + nth])
+            window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.sizes[n][1]))
+            # Each candidate holds for all places of its window.
+            order = np.argsort(copy, kind="stable")
+            copies = np.bincount(copy, minlength=len(once))
+            begin, count = (np.cumsum(copies) - copies)[window], copies[window]
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            yield np.repeat(item, count), part[order[np.repeat(begin, count) + nth]]
 
 
 def find_passages(
@@ -240,6 +291,7 @@ def find_passages(
     items: DataFrame,
     similarity: float = 0.8,
     min_words: int = 8,
+    recall: float = 0.99,
     items_per_block: int = 20_000,
     id_column: str = "doc_id",
     text: str = "text",
@@ -247,7 +299,8 @@ def find_passages(
     """Which documents hold which benchmark passages (``items``: ``item_id``, ``text``).
 
     A passage of n words is held where a stretch of the text, shorter or longer ones
-    included, turns into it by at most ``(1 - similarity) * n`` word edits. Returns
+    included, turns into it by at most ``(1 - similarity) * n`` word edits; ``recall`` is the
+    wanted share of such stretches to be found at the most edits. Returns
     ``doc_id``, ``item_id``, ``first_word``, ``words`` and ``edits`` of the closest
     stretch, one row for each input row and passage that match. Passages of fewer than
     ``min_words`` words are held only as they are; null ones and single words match
@@ -261,7 +314,7 @@ def find_passages(
     found = []
     for block in range(blocks):
         rows = passages.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        index = PassageIndex(sorted((r["item_id"], r["text"]) for r in rows), similarity, min_words)
+        index = PassageIndex(sorted((r["item_id"], r["text"]) for r in rows), similarity, min_words, recall)
         found.append(_matches(texts, index))
     return reduce(DataFrame.union, found)
 

@@ -114,27 +114,30 @@ def describe(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     )
 
 
-def label_by_format(findings: DataFrame) -> DataFrame:
-    """Label the findings that leave no doubt, and only those.
-
-    ``label`` is 1 for a provider's fixed format and for a random-looking value
-    assigned to a credential's name, 0 for a value of letters alone with no such name before it
-    and for words that stand for no value.
-    """
+def format_label() -> Column:
+    """1 for a provider's fixed format and for a random-looking value assigned to a credential's name, 0 for a value
+    of letters alone with no such name before it and for words that stand for no value, else null."""
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     named = F.col("before").rlike(NAMING)
     fixed = F.col("value").rlike(r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$")
     empty = F.col("value").rlike(r"(?i)^(?:null|none|nil|true|false|undefined)$")
     plain = F.col("value").rlike(r"^[A-Za-z]+$") & ~named
-    label = F.when(fixed | (mixed & named), 1.0).when(plain | empty, 0.0)
-    return findings.withColumn("label", label).filter("label IS NOT NULL")
+    return F.when(fixed | (mixed & named), 1.0).when(plain | empty, 0.0)
+
+
+def label_by_format(findings: DataFrame) -> DataFrame:
+    """The findings whose :func:`format_label` leaves no doubt, with it as ``label``."""
+    return findings.withColumn("label", format_label()).filter("label IS NOT NULL")
+
 
+def train_forest(labelled: DataFrame, dictionary: list[str], rows: int = 20_000, seed: int = 1) -> PipelineModel | None:
+    """Fit the forest to a sample of about ``rows`` labelled findings, half of each label where there are enough.
 
-def train_forest(labelled: DataFrame, dictionary: list[str], rows: int = 20_000, seed: int = 1) -> PipelineModel:
-    """Fit the forest to a sample of about ``rows`` labelled findings, half of each label where there are enough."""
+    None where only one label occurs, or none: there is nothing to tell apart.
+    """
     sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("training needs findings of both labels")
+        return None
     luck = F.pmod(F.xxhash64("value", "doc_id", "token"), F.lit(1_000_003)) / 1_000_003
     share = F.when(F.col("label") == 1, rows / 2 / sizes[1.0]).otherwise(rows / 2 / sizes[0.0])
     sample = describe(labelled.filter(luck < share), dictionary)
@@ -143,10 +146,18 @@ def train_forest(labelled: DataFrame, dictionary: list[str], rows: int = 20_000,
     return Pipeline(stages=[hasher, forest]).fit(sample)
 
 
-def judge(findings: DataFrame, model: PipelineModel, dictionary: list[str], threshold: float = 0.5) -> DataFrame:
-    """Every finding with ``probability`` and ``is_credential``: ``doc_id``, ``token``, ``value``, ``probability``, ``is_credential``."""
-    scored = model.transform(describe(findings, dictionary))
-    likely = vector_to_array("probability")[1]
+def judge(
+    findings: DataFrame, model: PipelineModel | None, dictionary: list[str], threshold: float = 0.5
+) -> DataFrame:
+    """Every finding with the forest's verdict: ``doc_id``, ``token``, ``value``, ``probability``, ``is_credential``.
+
+    Without a model, findings are judged by their format alone, and doubtful ones are no credentials.
+    Repeated rows are judged alike; an empty table gives an empty result.
+    """
+    if model is None:
+        scored, likely = findings, F.coalesce(format_label(), F.lit(0.0))
+    else:
+        scored, likely = model.transform(describe(findings, dictionary)), vector_to_array("probability")[1]
     return scored.select(
         "doc_id", "token", "value", likely.alias("probability"), (likely >= threshold).alias("is_credential")
     )

@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ UNDETERMINED = "und"
 # Words remembered by a Python worker between batches.
 REMEMBERED_WORDS = 400_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile("[A-Za-z]+")
+_ALL_LETTERS = regex.compile(r"\p{L}+")
 
 
 def _features(word: str) -> list[str]:
@@ -44,7 +46,7 @@ def _words(token: str) -> list[str]:
     A token of more than 64 letters is no single word: its runs of letters are taken
     one by one, in pieces of at most 64.
     """
-    runs = _LETTERS.findall(token)
+    runs = (_LETTERS if token.isascii() else _ALL_LETTERS).findall(token)
     word = "".join(runs).lower()
     if len(word) <= 64:
         return [word] if word else []
@@ -265,8 +267,12 @@ def sample_passages(
     """
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("luck"))
     known = known.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Only the luckiest texts, some three times as many as wanted, are ranked, however many tasks read the table.
+    texts = known.groupBy("lang").agg(F.approx_count_distinct("luck").alias("texts"))
+    chance = F.col("luck") / 2.0**64 + 0.5
+    lucky = known.select("lang", "luck").join(texts, "lang").filter(chance * F.col("texts") < 3 * per_language + 30)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("luck"))
-    drawn = known.select("lang", "luck").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
+    drawn = lucky.select("lang", "luck").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
     picked = known.join(F.broadcast(drawn.select("lang", "luck")), ["lang", "luck"])  # per_language rows a language
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{letters}}}"), F.lit(0))
     at = F.pmod(F.xxhash64("text", F.lit(1)), F.size("cut")) + 1

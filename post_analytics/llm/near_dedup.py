@@ -96,7 +96,10 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     agreed = chains[0]
     for chain in chains[1:]:
         agreed = agreed | chain
-    left = prints.select(F.col("fingerprint").alias("a"), F.inline(F.array(*probes)))
+    # A fingerprint is small but makes many probes, so their number of tasks must not follow from the bytes read.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = prints.repartition(tasks, "fingerprint")
+    left = dealt.select(F.col("fingerprint").alias("a"), F.inline(F.array(*probes)))
     right = prints.select(F.col("fingerprint").alias("b"), F.inline(F.array(*keys)))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return left.join(right, ["segment", "key"]).filter((F.col("a") < F.col("b")) & agreed & near).select("a", "b")

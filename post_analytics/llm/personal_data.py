@@ -243,7 +243,7 @@ def find_personal_data(text: str, field: MentionField, certainty: float = 0.9) -
     """Spans (kind, start, end, whether a pattern accepts it) by kind, then start."""
     found = mentions(text)
     spans = [(m.label, m.start, m.end, True) for m in found if m.label]
-    if spans and len(spans) < len(found):
+    if len(spans) < len(found):
         likely = field.label(text, found)
         best = likely[:, 1:].argmax(axis=1) + 1
         spans += [

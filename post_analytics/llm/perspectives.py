@@ -9,10 +9,15 @@ its whole text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def escaped(said: Column) -> Column:
+    """Text in which nothing reads as a turn mark: ``<|`` becomes ``<\\|``, and what looks escaped gets one more backslash."""
+    return F.regexp_replace(said, r"<(\\*)\|", r"<$1\\|")
+
+
 def render_perspectives(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -32,12 +37,13 @@ def render_perspectives(
     ``system`` turns speak to everyone and are no participant's, so a dialogue with
     no other turns gives no row. A missing speaker is called ``unknown``, a missing text is empty,
     turns without a conversation form one together, and repeated turns are rendered as often as they occur.
+    Turns with one number follow in order of ``rendered``. Turn marks within texts and names are escaped.
     """
     said = turns.select(
         F.col(conversation).alias("conv_id"),
         F.col(turn).alias("turn"),
         F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
+        escaped(F.coalesce(F.col(text), F.lit(""))).alias("text"),
     )
     participants = (
         said.filter(F.col("speaker") != system)
@@ -51,7 +57,8 @@ def render_perspectives(
         .otherwise("user")
     )
     named = seen.withColumn("role", role).withColumn("name", F.when(F.col("role") == "user", F.col("speaker")))
-    head = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("|>\n"))
+    shown = F.regexp_replace(escaped(F.col("name")), r"[|>\s]", "_")  # a name cannot end its mark
+    head = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), shown), F.lit("")), F.lit("|>\n"))
     rendered = named.withColumn("head", head).withColumn("rendered", F.concat("head", "text", F.lit("<|end|>\n")))
     own = F.col("role") == "assistant"
     return rendered.select(

@@ -54,10 +54,22 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.array(none, *fits))
 
 
+def _resolved(path: Column) -> Column:
+    """A path without ``.`` and ``..`` steps; an empty one is the site's root."""
+    parts = F.split(F.regexp_replace(path, r"/\.{1,2}\z", "$0/"), "/")
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    whole = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+    return F.when(path.rlike(r"/\.{1,2}(?:/|\z)"), whole).when(path == "", "/").otherwise(path)
+
+
 def page_key(url: Column) -> Column:
-    """What identifies a page among URLs: host, path and query, without scheme and fragment; null without host."""
+    """What identifies a page among URLs: host, resolved path and query, without scheme and fragment; null without host."""
     query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
-    return F.when(host_of(url) != "", F.concat(host_of(url), path_of(url), query))
+    return F.when(host_of(url) != "", F.concat(host_of(url), _resolved(path_of(url)), query))
 
 
 # Tags that name another address of the page they stand in.
@@ -86,6 +98,7 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     )
     marked = pages.filter(F.col(html).rlike(r"(?i)canonical|refresh"))
     found = marked.select(F.col(url).alias("from"), F.explode(targets).alias("to"))
+    found = found.withColumn("to", F.regexp_replace("to", "&(?:amp|#38|#x26);", "&"))
     return found.select(page_key(F.col("from")).alias("a"), page_key(absolute(F.col("to"), F.col("from"))).alias("b"))
 
 

@@ -25,3 +25,10 @@ def test_only_the_rows_with_a_passage_are_dropped(spark, scratch):
     docs = spark.createDataFrame([(1, held), (1, clean), (None, held), (None, clean)], "doc_id bigint, text string")
     kept = corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()
     assert sorted(map(tuple, kept), key=str) == [(1, clean), (None, clean)]
+
+
+def test_languages_keep_columns_with_clashing_names(spark, data_root):
+    rows = [(i, t, "en", 0.5, "x") for i, t in enumerate(_texts(6))] + [(9, "12 ½", "en", 0.5, "x"), (10, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, score double, lang_pred string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_root)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows[:6]
