@@ -27,8 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = jobs.fit_on_labelled_documents(docs)
     if not model.languages:  # nothing is labelled, so only the letters can tell
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    judged = language.detect_languages(docs, model)
-    return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # so that no column of theirs is replaced
+    judged = language.detect_languages(rows, model)
+    return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
 def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
