@@ -270,7 +270,7 @@ def sample_passages(
     # Only the luckiest texts, some three times as many as wanted, are ranked, however many tasks read the table.
     texts = known.groupBy("lang").agg(F.approx_count_distinct("luck").alias("texts"))
     chance = F.col("luck") / 2.0**64 + 0.5
-    lucky = known.select("lang", "luck").join(texts, "lang").filter(chance * F.col("texts") < 3 * per_language + 30)
+    lucky = known.select("lang", "luck").join(F.broadcast(texts), "lang").filter(chance * F.col("texts") < 3 * per_language + 30)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("luck"))
     drawn = lucky.select("lang", "luck").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
     picked = known.join(F.broadcast(drawn.select("lang", "luck")), ["lang", "luck"])  # per_language rows a language
