@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from post_analytics.functions.status import is_located
 from post_analytics.operators import evaluation as ev
+from post_analytics.operators.calibration import calibrate
+from post_analytics.session import scratch_path
 from post_analytics.sources.tables import read_media_scores, read_statuses
 
+log = logging.getLogger("post_analytics")
+
 _SCORES = """SELECT post_id, model_id, timezone('UTC', created_at) AS created_at,
        timezone('UTC', scored_at) AS scored_at, label, prediction, probability FROM media_scores"""
 
@@ -102,3 +108,21 @@ SELECT model_id, geotagged, n, tp, fp, fn, tn,
        (places - (tp + fn) * (tp + fn + 1) / 2) / nullif((tp + fn) * (fp + tn), 0) AS auc
 FROM totals
 """
+
+
+def calibrate_media_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Correct the latest week's probabilities by how often earlier scored posts really had media.
+
+    Stores each model's function under ``<target>/functions/<number>``, with the errors before and after and
+    the functions' paths in ``<target>/errors``.
+    """
+    target = target or scratch_path(spark, "calibration")
+    found = calibrate(read_media_scores(spark, data_dir))
+    paths = {name: f"{target}/functions/{i}" for i, name in enumerate(found.functions)}
+    for name, function in found.functions.items():
+        function.write().overwrite().save(paths[name])
+    named = spark.createDataFrame(list(paths.items()), "model_id string, function string")
+    found.errors.join(F.broadcast(named), "model_id", "left").write.mode("overwrite").parquet(f"{target}/errors")
+    for row in spark.read.parquet(f"{target}/errors").collect():  # one for each model
+        log.info("%s: mean squared error %s before, %s after calibration", row.model_id, row.before, row.after)
+    return found.scores

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from post_analytics.operators import cells as ops
+from post_analytics.operators import hotspots
 from post_analytics.operators.posts import normalize_statuses
 from post_analytics.plans.sql_fragments import ALPHABET_SQL, CELL_COUNTS3, CELLS3, STATUS_POSTS
 from post_analytics.session import scratch_path
@@ -221,3 +222,8 @@ SELECT precision::INTEGER AS precision,
        count(*) AS c
 FROM coded GROUP BY ALL
 """
+
+
+def hot_cells(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """How far each cell and its neighbours stand out in number of authors from all occupied cells."""
+    return hotspots.hot_cells(normalize_statuses(read_statuses(spark, data_dir)), n)

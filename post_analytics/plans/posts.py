@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from post_analytics.operators import authors
+from post_analytics.operators import authors, movement
 from post_analytics.operators import posts as post_ops
 from post_analytics.operators import profile, sampling, windows
 from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
@@ -245,3 +245,8 @@ expected AS (
 SELECT *, authors * ln(authors / expected) AS score FROM expected
 QUALIFY row_number() OVER (PARTITION BY geohash ORDER BY score DESC, word) <= 10
 """
+
+
+def impossible_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors whose next post is farther away than anyone can travel in the time between."""
+    return movement.impossible_journeys(post_ops.latest_posts(read_statuses(spark, data_dir)))
