@@ -14,7 +14,7 @@ join and no window over all cells, which would pull every cell into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from post_analytics.functions.geohash import (
@@ -24,6 +24,7 @@ from post_analytics.functions.geohash import (
     geohash_to_code,
     with_box,
     with_cell_code,
+    with_geohash_box,
 )
 
 LAT = "location.latitude"
@@ -123,10 +124,11 @@ def cell_polygons(posts: DataFrame, n: int = 3) -> DataFrame:
     return boxed.select("geohash", box_ring("box").alias("ring"))
 
 
-def features_of(cells: DataFrame, n: int, counter_clockwise: bool = False) -> DataFrame:
+def features_of(cells: DataFrame, n: int | Column, counter_clockwise: bool = False) -> DataFrame:
     """Styled map features from heat-map cells (``geohash, c, p, p_scaled``).
 
-    Keeps ``c`` and ``p`` for ordering. Uses the ``cell`` code when present.
+    Keeps ``c`` and ``p`` for ordering. Uses the ``cell`` code when present. ``n`` is the cells' length,
+    or a column with the length of each.
     """
     if "cell" not in cells.columns:
         cells = cells.withColumn("cell", geohash_to_code("geohash"))
@@ -189,3 +191,29 @@ def media_share_by_cell(posts: DataFrame, n: int = 3) -> DataFrame:
         "c_media",
         (F.col("c_media") / F.col("c")).alias("media_share"),
     )
+
+
+def adaptive_cells(posts: DataFrame, most: int = 100, longest: int = 8) -> DataFrame:
+    """Cells that are small where posts are dense: each is split until it holds at most ``most`` posts or has length ``longest``.
+
+    Returns ``geohash``, ``c`` and ``density`` (posts per square kilometre). No cell lies within another, and every post
+    with a valid point is in exactly one.
+    """
+    counts = multi_precision_cells(posts, tuple(range(1, check_length(longest) + 1)))
+    whole_map = posts.sparkSession.createDataFrame([("",)], "parent string")
+    split = counts.where((F.col("c") > most) & (F.col("precision") < longest)).select(F.col("geohash").alias("parent")).union(whole_map)
+    ends = counts.where((F.col("c") <= most) | (F.col("precision") == longest))
+    parent = F.col("geohash").substr(F.lit(1), F.col("precision") - 1)
+    boxed = with_geohash_box(ends.withColumn("parent", parent).join(split, "parent", "left_semi"), "geohash")
+    height = F.sin(F.radians("box.north")) - F.sin(F.radians("box.south"))
+    area = 6371.0**2 * F.radians(F.col("box.east") - F.col("box.west")) * height
+    return boxed.select("geohash", "c", (F.col("c") / area).alias("density"))
+
+
+def adaptive_features(cells: DataFrame) -> DataFrame:
+    """Styled map features of :func:`adaptive_cells`; the densest cell is filled most."""
+    overall = cells.agg(F.sum("c").alias("total"), F.max("density").alias("densest"))
+    scaled = cells.crossJoin(F.broadcast(overall)).withColumns(  # one row
+        {"p": 100.0 * F.col("c") / F.col("total"), "p_scaled": F.col("density") / F.col("densest"), "length": F.length("geohash")}
+    )
+    return features_of(scaled, F.col("length"))

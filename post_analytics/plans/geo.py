@@ -224,6 +224,17 @@ FROM coded GROUP BY ALL
 """
 
 
+def adaptive_heatmap(spark: SparkSession, data_dir: str, k: int = 100, m: int = 8, path: str | None = None) -> DataFrame:
+    """Heat map of the consolidated archive with cells of at most ``k`` posts, or of length ``m``.
+
+    Also writes them as one GeoJSON FeatureCollection under ``path``.
+    """
+    posts = consolidated_to_posts(read_archive_windows(spark, data_dir))
+    cells = ops.adaptive_cells(posts, k, m).checkpoint()
+    export_features(ops.adaptive_features(cells), path or scratch_path(spark, "adaptive-geojson"), 0)
+    return cells
+
+
 def hot_cells(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """How far each cell and its neighbours stand out in number of authors from all occupied cells."""
     return hotspots.hot_cells(normalize_statuses(read_statuses(spark, data_dir)), n)
