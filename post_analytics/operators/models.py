@@ -25,10 +25,8 @@ def tree_pipeline(
 ) -> Pipeline:
     """Tokens -> size-3 word vectors -> label index -> Gini decision tree.
 
-    Pass fitted word vectors or a fitted indexer to reuse them unchanged;
-    :func:`post_analytics.operators.features.fit_word_vectors` fits vectors
-    in as many tasks as the input warrants, while the built-in estimator
-    trains in one.
+    Pass fitted word vectors or a fitted indexer to reuse them unchanged.
+    Word vectors train in one task, so that they repeat.
     """
     tree = DecisionTreeClassifier(
         labelCol=INDEXED_LABEL,

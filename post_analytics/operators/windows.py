@@ -2,7 +2,7 @@
 
 Windows are epoch-aligned and half-open: 00:04:59.999 falls in [00:00, 00:05)
 and 00:05:00.000 in [00:05, 00:10). They are Spark's tumbling ``window``
-column, so the same expression groups batch tables and watermarked streams.
+column, so the same expression groups batch tables and streams.
 """
 
 from __future__ import annotations
