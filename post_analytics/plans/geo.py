@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from post_analytics.operators import cells as ops
-from post_analytics.operators import hotspots
+from post_analytics.operators import hotspots, reach
 from post_analytics.operators.posts import normalize_statuses
 from post_analytics.plans.sql_fragments import ALPHABET_SQL, CELL_COUNTS3, CELLS3, STATUS_POSTS
 from post_analytics.session import scratch_path
@@ -238,3 +238,23 @@ def adaptive_heatmap(spark: SparkSession, data_dir: str, k: int = 100, m: int =
 def hot_cells(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """How far each cell and its neighbours stand out in number of authors from all occupied cells."""
     return hotspots.hot_cells(normalize_statuses(read_statuses(spark, data_dir)), n)
+
+
+def area_authors(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """How many different people posted in each area on each day and in each week.
+
+    Adds the posts to the daily summaries under ``path`` (by default a new folder) and answers from these alone.
+    """
+    path = path or scratch_path(spark, "daily-authors")
+    reach.add_posts(_posts(spark, data_dir), path)
+    return reach.area_authors(reach.read_summaries(spark, path))
+
+
+EXACT_AREA_AUTHORS_SQL = f"""
+WITH {STATUS_POSTS}, {CELLS3},
+placed AS (SELECT DISTINCT user_id, geohash, created_at::DATE AS day FROM located WHERE user_id IS NOT NULL),
+areas AS (SELECT user_id, day, left(geohash, unnest([1, 2, 3])) AS geohash FROM placed)
+SELECT geohash, 'day' AS period, day AS period_start, count(DISTINCT user_id) AS authors FROM areas GROUP BY ALL
+UNION ALL
+SELECT geohash, 'week', date_trunc('week', day)::DATE, count(DISTINCT user_id) FROM areas GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from post_analytics.operators import models, sampling
 from post_analytics.operators.posts import with_label
+from post_analytics.operators.sessions import sessions
 from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
 from post_analytics.plans.training import consolidated_posts, fit_tree, log_metrics, outcome_metrics, train_linear, train_tree
 from post_analytics.session import scratch_path
@@ -261,3 +262,31 @@ SELECT user_id, id, text, {'latitude': xy[2], 'longitude': xy[1]} AS location, h
        (epoch_ms(created_at) // 300000) * 300000 + 300000 AS window_end_ms
 FROM s WHERE xy[1] IS NOT NULL AND xy[2] IS NOT NULL
 """
+
+
+def author_sessions(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, continuous: bool = False
+) -> DataFrame:
+    """Each author's sessions of streamed posts, which end after 30 minutes without one.
+
+    While the stream runs, every batch stores its parts of sessions under ``table``; they can be put together at any
+    time. A late post extends a session or joins two, however late it comes.
+    """
+    run = _run(spark, "author-sessions", table, checkpoint, continuous)
+    statuses = stream_table(spark, data_dir, "statuses")
+    run_to_end(start_counts(statuses, jobs.session_part_rows, run.table, run.checkpoint, run.trigger, "sessions"))
+    return sessions(read_output(spark, run.table, jobs.session_part_rows(statuses).schema))
+
+
+AUTHOR_SESSIONS_SQL = f"""
+WITH {STATUS_POSTS},
+gaps AS (
+  SELECT user_id, id, created_at, created_at - lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) AS pause
+  FROM posts WHERE user_id IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause >= INTERVAL 30 MINUTES) OVER (PARTITION BY user_id ORDER BY created_at) AS k FROM gaps
+)
+SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(DISTINCT id) AS posts
+FROM numbered GROUP BY user_id, k
+"""

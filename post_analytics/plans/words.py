@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from post_analytics.operators import profile
+from post_analytics.operators import bursts, profile
+from post_analytics.operators import phrases as phrase_ops
 from post_analytics.operators import words as word_ops
-from post_analytics.operators.posts import normalize_statuses
+from post_analytics.operators.posts import latest_posts, normalize_statuses
 from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
 from post_analytics.sources.archive import consolidated_to_posts
 from post_analytics.sources.tables import read_archive_windows, read_statuses
@@ -124,3 +125,39 @@ r AS (SELECT word, c, (rank() OVER (ORDER BY c DESC))::INTEGER AS rank,
              row_number() OVER (ORDER BY c DESC, word) AS rn FROM c)
 SELECT word, c, rank FROM r WHERE rn <= 20
 """
+
+
+def phrases(spark: SparkSession, data_dir: str, least_authors: int = 5, least_score: float = 10.83) -> DataFrame:
+    """Neighbouring words that several authors put together more often than chance would."""
+    return phrase_ops.phrases(latest_posts(read_statuses(spark, data_dir)), least_authors, least_score)
+
+
+PHRASE_SCORES_SQL = """
+WITH latest AS (
+  SELECT "user".id AS user_id, list_filter(string_split_regex(lower(text), '[ \\t\\n\\x0B\\f\\r]+'), lambda w: w <> '') AS words
+  FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1
+),
+said AS (SELECT user_id, words, unnest(range(1, len(words))) AS i FROM latest),
+pairs AS (SELECT user_id, words[i] AS word1, words[i + 1] AS word2 FROM said),
+counted AS (SELECT word1, word2, count(*) AS c, count(DISTINCT user_id) AS authors FROM pairs GROUP BY ALL),
+sums AS (
+  SELECT *, sum(c) OVER (PARTITION BY word1)::DOUBLE AS f, sum(c) OVER (PARTITION BY word2)::DOUBLE AS g, sum(c) OVER ()::DOUBLE AS n
+  FROM counted
+),
+cells AS (
+  SELECT *, f * g / n AS expected, [c, f - c, g - c, n - f - g + c] AS seen,
+         [f * g / n, f * (n - g) / n, (n - f) * g / n, (n - f) * (n - g) / n] AS chance
+  FROM sums
+),
+scored AS (
+  SELECT word1, word2, c, authors, expected,
+         2 * list_sum(list_transform([1, 2, 3, 4], lambda k: CASE WHEN seen[k] > 0 THEN seen[k] * ln(seen[k] / chance[k]) ELSE 0 END)) AS score
+  FROM cells
+)
+SELECT * FROM scored WHERE c > expected AND authors >= 5 AND score >= 10.83
+"""
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """The stretches of hours in which each hashtag was used far more than usual."""
+    return bursts.hashtag_bursts(latest_posts(read_statuses(spark, data_dir)), factor)

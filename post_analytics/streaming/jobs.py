@@ -22,6 +22,7 @@ from post_analytics.functions.text import hashtags, split_words
 from post_analytics.operators.cells import with_cells
 from post_analytics.operators.models import score
 from post_analytics.operators.posts import geotagged, normalize_statuses, with_label
+from post_analytics.operators.sessions import session_parts
 from post_analytics.operators.windows import WINDOW, window_end_ms, window_of
 from post_analytics.sources.landing import lines_to_posts, parse_status_lines
 from post_analytics.streaming.sinks import start_counts, start_files
@@ -184,3 +185,8 @@ def hashtag_count_rows(statuses: DataFrame) -> DataFrame:
     tags = normalize_statuses(statuses).select(w.alias("window"), F.explode(hashtags("text")).alias("hashtag"))
     counts = tags.groupBy("window", "hashtag").agg(F.count(F.lit(1)).alias("c"))
     return counts.select(F.col("window.start").alias("window_start"), "hashtag", "c")
+
+
+def session_part_rows(statuses: DataFrame) -> DataFrame:
+    """The parts of authors' sessions in streamed posts; :func:`post_analytics.operators.sessions.sessions` puts them together."""
+    return session_parts(normalize_statuses(statuses))
