@@ -18,6 +18,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from post_analytics.llm.bytelevel import BYTE_TO_CHAR, to_bytes
 from post_analytics.llm.remembered import at_work
@@ -25,6 +26,9 @@ from post_analytics.llm.remembered import at_work
 # How byte-level vocabularies cut a text before merging: contractions, then words, numbers, other signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Scripts in which the tokenizers library does not know the letters that were assigned last, so that it cuts there otherwise.
+_GROWING_SCRIPTS = re.compile("[\u0530-\u1fff\u2080-\U0010ffff]")
+
 # Words remembered by a Python worker, so that frequent words are merged once.
 REMEMBERED_WORDS = 400_000
 
@@ -105,6 +109,7 @@ class BytePairCodec:
         spelling |= {i: content.encode() for content, i in self.special.items()}
         self.spelling = [spelling.get(i, b"") for i in range(max(spelling) + 1)]
         self.cut = regex.compile(SPLIT_PATTERN)
+        self.library_cut = ByteLevel(add_prefix_space=False, use_regex=True)
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.special_cut = regex.compile("(" + "|".join(names) + ")") if names else None
         self.merged = functools.lru_cache(maxsize=REMEMBERED_WORDS)(self._merged)
@@ -118,8 +123,13 @@ class BytePairCodec:
         ids = merge_pairs([self.byte_ids[b] for b in word.encode()], self.merges)
         return np.array(ids, dtype="<u4").tobytes()
 
+    def _pieces(self, text: str) -> list[str]:
+        if _GROWING_SCRIPTS.search(text):
+            return [text[start:end] for _, (start, end) in self.library_cut.pre_tokenize_str(text)]
+        return self.cut.findall(text)
+
     def _encode_plain(self, text: str) -> bytes:
-        return b"".join([self.merged(w) if len(w) < 64 else self._merged(w) for w in self.cut.findall(text)])
+        return b"".join([self.merged(w) if len(w) < 64 else self._merged(w) for w in self._pieces(text)])
 
     def _encode_whole(self, text: str) -> bytes:
         if self.special_cut is None:

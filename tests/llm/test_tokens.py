@@ -32,6 +32,16 @@ def test_byte_pairs_equal_the_library(folder):
         assert codec.decode(codec.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_letters_of_all_scripts_are_cut_as_in_the_library(folder):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    library, codec, chance = Tokenizer.from_file(path), load_codec(path), random.Random(5)
+    late = [0x558, 0x58B, 0x88F, 0xC5C, 0x208F, 0xA7CE, 0x3FC3F]
+    every = [c for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    for code in late + list(range(0x80, 0x530)) + list(range(0x2000, 0x2090)) + chance.sample(every, 5_000):
+        text = f"a{chr(code)}'s 1{chr(code)}2 {chr(code)} b"
+        assert np.frombuffer(codec.encode(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_very_long_words_encode_and_decode(folder):
     codec = load_codec(os.path.join(folder, "byte_bpe_50k.json"))
     text = "abcdefgh" * 20_000
