@@ -205,7 +205,9 @@ def adaptive_cells(posts: DataFrame, most: int = 100, longest: int = 8) -> DataF
     ends = counts.where((F.col("c") <= most) | (F.col("precision") == longest))
     parent = F.col("geohash").substr(F.lit(1), F.col("precision") - 1)
     boxed = with_geohash_box(ends.withColumn("parent", parent).join(split, "parent", "left_semi"), "geohash")
-    height = F.sin(F.radians("box.north")) - F.sin(F.radians("box.south"))
+    # The difference of the edges' sines, exact also for tiny cells.
+    north, south = F.col("box.north"), F.col("box.south")
+    height = 2 * F.sin(F.radians((north - south) / 2)) * F.cos(F.radians((north + south) / 2))
     area = 6371.0**2 * F.radians(F.col("box.east") - F.col("box.west")) * height
     return boxed.select("geohash", "c", (F.col("c") / area).alias("density"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from post_analytics.operators import cells as ops
 from post_analytics.operators import hotspots, reach
 from post_analytics.operators.posts import normalize_statuses
-from post_analytics.plans.sql_fragments import ALPHABET_SQL, CELL_COUNTS3, CELLS3, STATUS_POSTS
+from post_analytics.plans.sql_fragments import ALPHABET_SQL, CELL_COUNTS3, CELLS3, STATUS_POSTS, cells_sql
 from post_analytics.session import scratch_path
 from post_analytics.sources.geojson import export_features
 from post_analytics.sources.archive import consolidated_to_posts
@@ -235,11 +235,36 @@ def adaptive_heatmap(spark: SparkSession, data_dir: str, k: int = 100, m: int =
     return cells
 
 
+ADAPTIVE_HEATMAP_SQL = f"""
+WITH posts AS (SELECT location.latitude AS latitude, location.longitude AS longitude FROM archive_windows),
+{cells_sql(8)},
+counts AS (SELECT n, left(geohash, n) AS geohash, count(*) AS c,
+                  min(qx >> (20 - (5 * n + 1) // 2)) AS x, min(qy >> (20 - 5 * n // 2)) AS y,
+                  360.0::DOUBLE / (1 << ((5 * n + 1) // 2)) AS width, 180.0::DOUBLE / (1 << (5 * n // 2)) AS height
+           FROM located, range(1, 9) lengths(n) GROUP BY ALL),
+split AS (SELECT geohash FROM counts WHERE c > 100 UNION ALL SELECT '')
+SELECT geohash, c,
+       c / (6371.0::DOUBLE ^ 2 * radians(width) * 2 * sin(radians(height) / 2) * cos(radians(-90 + (y + 0.5::DOUBLE) * height))) AS density
+FROM counts WHERE (c <= 100 OR n = 8) AND left(geohash, n - 1) IN (FROM split)
+"""
+
+
 def hot_cells(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """How far each cell and its neighbours stand out in number of authors from all occupied cells."""
     return hotspots.hot_cells(normalize_statuses(read_statuses(spark, data_dir)), n)
 
 
+HOT_CELLS_SQL = f"""
+WITH {STATUS_POSTS}, {CELLS3},
+cells AS (SELECT geohash, qx, qy, count(DISTINCT user_id) AS authors FROM located WHERE user_id IS NOT NULL GROUP BY ALL),
+grouped AS (SELECT a.geohash, a.authors, count(*) AS w, sum(b.authors) AS near
+            FROM cells a JOIN cells b ON abs(a.qy - b.qy) <= 1 AND (a.qx - b.qx + 257) % 256 <= 2 GROUP BY ALL),
+overall AS (SELECT count(*) AS n, avg(authors) AS m, stddev_pop(authors) AS s FROM cells)
+SELECT geohash, authors, CASE WHEN n > 1 AND w < n AND s > 0 THEN (near - w * m) / (s * sqrt(w * (n - w) / (n - 1))) END AS z
+FROM grouped, overall
+"""
+
+
 def area_authors(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """How many different people posted in each area on each day and in each week.
 

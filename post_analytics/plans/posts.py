@@ -250,3 +250,26 @@ QUALIFY row_number() OVER (PARTITION BY geohash ORDER BY score DESC, word) <= 10
 def impossible_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors whose next post is farther away than anyone can travel in the time between."""
     return movement.impossible_journeys(post_ops.latest_posts(read_statuses(spark, data_dir)))
+
+
+IMPOSSIBLE_JOURNEYS_SQL = f"""
+WITH newest AS (SELECT id, max(received_at) AS received_at FROM statuses GROUP BY id),
+latest AS (SELECT DISTINCT ON (s.id) s.* FROM statuses s JOIN newest USING (id, received_at)),
+{STATUS_POSTS.replace("FROM statuses s", "FROM latest s")},
+steps AS (
+  SELECT user_id, id, latitude, longitude, created_at, lag(id) OVER steps AS previous_id,
+         lag(latitude) OVER steps AS from_latitude, lag(longitude) OVER steps AS from_longitude,
+         epoch_us(created_at) - lag(epoch_us(created_at)) OVER steps AS us
+  FROM posts
+  WHERE user_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  WINDOW steps AS (PARTITION BY user_id ORDER BY created_at, id)
+),
+measured AS (
+  SELECT user_id, previous_id, id,
+         2 * 6371.0::DOUBLE * asin(sqrt(least(1, sin(radians(latitude - from_latitude) / 2) ^ 2
+           + cos(radians(latitude)) * cos(radians(from_latitude)) * sin(radians(longitude - from_longitude) / 2) ^ 2))) AS km,
+         us / 3600000000.0::DOUBLE AS hours
+  FROM steps WHERE previous_id IS NOT NULL
+)
+SELECT * FROM measured WHERE km > 100 AND km > 1000 * hours
+"""

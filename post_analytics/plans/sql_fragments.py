@@ -1,7 +1,7 @@
 """Shared DuckDB SQL fragments for the reference queries.
 
-``STATUS_POSTS`` is the post record of every ``statuses`` row; ``CELLS3`` adds
-the length-3 geohash by explicit bisection arithmetic. Both are plain text
+``STATUS_POSTS`` is the post record of every ``statuses`` row; ``cells_sql`` adds
+geohashes by explicit bisection arithmetic, ``CELLS3`` those of length 3. All are plain text
 used to build the per-job reference statements.
 """
 
@@ -23,44 +23,50 @@ posts AS (
   FROM statuses s
 )"""
 
-# Length 3: 8 longitude bits (cells of 1.40625 degrees) and 7 latitude bits
-# (cells of 1.40625 degrees).
-CELLS3 = """
+
+def cells_sql(n: int) -> str:
+    """Adds the length-``n`` geohash, the cell's column and row (``qx``, ``qy``) and its box to ``posts``, as ``located``."""
+    lon_bits, lat_bits = (5 * n + 1) // 2, 5 * n // 2
+    width, height = f"{360 / 2**lon_bits!r}::DOUBLE", f"{180 / 2**lat_bits!r}::DOUBLE"
+    return f"""
 est AS (
   SELECT *,
-         least(floor((longitude + 180) / 1.40625), 255)::BIGINT AS qx0,
-         least(floor((latitude + 90) / 1.40625), 127)::BIGINT AS qy0
+         least(floor((longitude + 180) / {width}), {2**lon_bits - 1})::BIGINT AS qx0,
+         least(floor((latitude + 90) / {height}), {2**lat_bits - 1})::BIGINT AS qy0
   FROM posts
   WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
     AND NOT isnan(latitude) AND NOT isnan(longitude)
 ),
 q AS (
   SELECT *,
-         CASE WHEN longitude < -180 + qx0 * 1.40625 THEN qx0 - 1
-              WHEN qx0 < 255 AND longitude >= -180 + (qx0 + 1) * 1.40625 THEN qx0 + 1
+         CASE WHEN longitude < -180 + qx0 * {width} THEN qx0 - 1
+              WHEN qx0 < {2**lon_bits - 1} AND longitude >= -180 + (qx0 + 1) * {width} THEN qx0 + 1
               ELSE qx0 END AS qx,
-         CASE WHEN latitude < -90 + qy0 * 1.40625 THEN qy0 - 1
-              WHEN qy0 < 127 AND latitude >= -90 + (qy0 + 1) * 1.40625 THEN qy0 + 1
+         CASE WHEN latitude < -90 + qy0 * {height} THEN qy0 - 1
+              WHEN qy0 < {2**lat_bits - 1} AND latitude >= -90 + (qy0 + 1) * {height} THEN qy0 + 1
               ELSE qy0 END AS qy
   FROM est
 ),
 coded AS (
   SELECT *,
-         list_sum(list_transform(range(15), lambda p:
-            CASE WHEN p % 2 = 0 THEN ((qx >> (7 - p // 2)) & 1) ELSE ((qy >> (6 - p // 2)) & 1) END
-            << (14 - p)))::BIGINT AS code
+         list_sum(list_transform(range({5 * n}), lambda p:
+            CASE WHEN p % 2 = 0 THEN ((qx >> ({lon_bits - 1} - p // 2)) & 1) ELSE ((qy >> ({lat_bits - 1} - p // 2)) & 1) END
+            << ({5 * n - 1} - p)))::BIGINT AS code
   FROM q
 ),
 located AS (
   SELECT *,
-         array_to_string(list_transform(range(3), lambda i:
-            substr('0123456789bcdefghjkmnpqrstuvwxyz', ((code >> (5 * (2 - i))) & 31)::INTEGER + 1, 1)), '')
+         array_to_string(list_transform(range({n}), lambda i:
+            substr({ALPHABET_SQL}, ((code >> (5 * ({n - 1} - i))) & 31)::INTEGER + 1, 1)), '')
            AS geohash,
-         -180 + qx * 1.40625 AS west, -90 + qy * 1.40625 AS south,
-         -180 + (qx + 1) * 1.40625 AS east, -90 + (qy + 1) * 1.40625 AS north
+         -180 + qx * {width} AS west, -90 + qy * {height} AS south,
+         -180 + (qx + 1) * {width} AS east, -90 + (qy + 1) * {height} AS north
   FROM coded
 )"""
 
+
+CELLS3 = cells_sql(3)
+
 CELL_COUNTS3 = """
 cells AS (SELECT geohash, count(*) AS c, min(west) AS west, min(south) AS south,
                  min(east) AS east, min(north) AS north
