@@ -100,7 +100,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = prints.repartition(tasks, "fingerprint")
     left = dealt.select(F.col("fingerprint").alias("a"), F.inline(F.array(*probes)))
-    right = prints.select(F.col("fingerprint").alias("b"), F.inline(F.array(*keys)))
+    # Spark guesses the keys' size from the fingerprints alone, and would broadcast far more rows than the driver can hold.
+    right = prints.select(F.col("fingerprint").alias("b"), F.inline(F.array(*keys))).hint("merge")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return left.join(right, ["segment", "key"]).filter((F.col("a") < F.col("b")) & agreed & near).select("a", "b")
 

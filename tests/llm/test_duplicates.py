@@ -58,6 +58,12 @@ def test_close_pairs_match_brute_force(spark):
         assert {(r.a, r.b) for r in close_pairs(prints, most).collect()} == want
 
 
+def test_no_side_of_the_candidate_join_is_held_whole(spark, capsys):
+    close_pairs(spark.range(50).select(F.col("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_reach_across_links(spark):
     base = [f"word{i}" for i in range(400)]
     near = " ".join([*base[:399], "other"])
