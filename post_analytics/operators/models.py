@@ -7,26 +7,26 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import StringIndexerModel, Word2Vec, Word2VecModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from post_analytics.operators import features as fx
+from post_analytics.operators.word_vectors import WordVectorModel, WordVectors
 
 INDEXED_LABEL = "indexedLabel"
 
 
 def tree_pipeline(
-    word_vectors: Word2Vec | Word2VecModel | None = None,
+    word_vectors: WordVectors | WordVectorModel | None = None,
     indexer: Transformer | None = None,
     max_depth: int = 5,
     max_bins: int = 32,
     seed: int = 1,
 ) -> Pipeline:
-    """Tokens -> size-3 word vectors -> label index -> Gini decision tree.
+    """Tokens -> label index -> size-3 word vectors -> Gini decision tree.
 
     Pass fitted word vectors or a fitted indexer to reuse them unchanged.
-    Word vectors train in one task, so that they repeat.
     """
     tree = DecisionTreeClassifier(
         labelCol=INDEXED_LABEL,
@@ -40,8 +40,8 @@ def tree_pipeline(
         stages=[
             fx.fill_text_stage(),
             fx.tokenizer_stage(),
-            word_vectors or fx.word2vec_estimator(seed=seed),
             indexer or fx.label_indexer(),
+            word_vectors or WordVectors(seed=seed),
             tree,
         ]
     )
