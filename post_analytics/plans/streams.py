@@ -148,7 +148,7 @@ def stream_score(spark: SparkSession, data_dir: str, model_path: str | None = No
     run = _run(spark, "stream-score", None, None, False)
     statuses = stream_table(spark, data_dir, "statuses")
     run_to_end(jobs.start_scoring(statuses, model, run.table, run.checkpoint, run.trigger))
-    return read_output(spark, run.table, jobs.scored_rows(statuses, model).schema)
+    return read_output(spark, run.table, jobs.scored_rows(statuses, model).schema).select("id", "label", "prediction")
 
 
 def stream_window_accuracy(

@@ -20,10 +20,11 @@ from post_analytics.functions.geohash import check_length, code_to_geohash
 from post_analytics.functions.sampling import unit_hash
 from post_analytics.functions.text import hashtags, split_words
 from post_analytics.operators.cells import with_cells
-from post_analytics.operators.models import score
+from post_analytics.operators.models import find_stage, score
 from post_analytics.operators.posts import geotagged, normalize_statuses, with_label
 from post_analytics.operators.sessions import session_parts
 from post_analytics.operators.windows import WINDOW, window_end_ms, window_of
+from post_analytics.operators.word_vectors import WordVectorModel
 from post_analytics.sources.landing import lines_to_posts, parse_status_lines
 from post_analytics.streaming.sinks import start_counts, start_files
 
@@ -97,6 +98,8 @@ def start_scoring(
     statuses: DataFrame, model: PipelineModel, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Label and score streamed posts with ``model``; predictions are in label terms."""
+    if find_stage(model, WordVectorModel):  # joins its table of words, which takes whole batches
+        return start_counts(statuses, partial(scored_rows, model=model), path, checkpoint, trigger)
     return start_files(scored_rows(statuses, model), path, checkpoint, trigger)
 
 

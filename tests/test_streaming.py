@@ -87,6 +87,15 @@ def test_stream_scoring_equals_batch_scoring(spark, scratch):
     assert streamed == batch
 
 
+def test_a_tree_scores_a_stream_as_it_scores_a_batch(spark, scratch):
+    rows = [status(i, text=("photo cam" if i % 3 == 0 else "lunch now"), media=([i] if i % 3 == 0 else None)) for i in range(60)]
+    _land(spark, scratch, rows)
+    train = normalize_statuses(statuses(spark, rows)).withColumn("label", F.col("has_media").cast("double"))
+    path = models.save_model(models.tree_pipeline(seed=1).fit(train), f"{scratch}/tree")
+    streamed = {r.id: r.prediction for r in streams.stream_score(spark, scratch, path).collect()}
+    assert streamed == {r.id: r.prediction for r in models.score(models.load_model(path), train).collect()}
+
+
 def test_monitor_counts_each_window_on_its_own(spark, scratch):
     rows = [
         status(i, text=("photo cam" if i % 2 else "lunch"), media=([i] if i % 2 else None), ts_ms=str(BASE_MS + i * 10_000))
