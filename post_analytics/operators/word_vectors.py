@@ -172,7 +172,8 @@ class WordVectors(Estimator):
         parts = trained(dealt.where("shard = 0"), None).checkpoint()
         if shards > 1:
             start = parts.where(F.col("n") >= COMMON_USES).orderBy("word").toPandas()
-            parts = parts.unionByName(trained(dealt.where("shard > 0"), start))
+            others = dealt.where("shard > 0").repartition(shards, "shard")  # little data but much work, so not to be coalesced
+            parts = parts.unionByName(trained(others, start))
         sums = [F.sum(F.rint(F.col("vector")[i] * F.col("n") * GRID).cast("bigint")) for i in range(size)]
         vector = F.array(*(F.rint(s / F.sum("n")) / GRID for s in sums))
         learned = parts.groupBy("word").agg(vector.alias("vector"), F.sum("n").alias("n"))
