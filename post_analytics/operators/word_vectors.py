@@ -39,9 +39,12 @@ def _starting_vectors(words: np.ndarray, size: int, seed: int) -> np.ndarray:
     return np.stack([(k >> np.uint64(11)) / 2.0**53 - 0.5 for k in keys]) / size
 
 
-def _held(ids: np.ndarray, size: int) -> np.ndarray:
-    """For each id, the share of its pulls that counts."""
-    return 1.0 / np.maximum(np.bincount(ids, minlength=size)[ids] / MOST_PULLS, 1.0)
+def _held(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each id, the share of its pulls that counts. ``counts`` has a zero for every word, before and after."""
+    np.add.at(counts, ids, 1.0)
+    share = 1.0 / np.maximum(counts[ids] / MOST_PULLS, 1.0)
+    counts[ids] = 0.0
+    return share
 
 
 def train_shard(
@@ -61,24 +64,25 @@ def train_shard(
         known = pd.Index(start["word"]).get_indexer(words)
         inner[:, known >= 0] = np.stack(start["vector"])[known[known >= 0]].T
         outer[:, known >= 0] = np.stack(start["context"])[known[known >= 0]].T
-    wanted = np.zeros(1 + NOISE_WORDS)
+    wanted = np.zeros((1 + NOISE_WORDS, 1))
     wanted[0] = 1.0
+    counts = np.zeros(len(words))
     for first in range(0, len(ids), _BATCH):
         at = np.arange(first, min(first + _BATCH, len(ids)))[:, None]
         near = np.clip(at + offsets, 0, len(ids) - 1)
         used = (near == at + offsets) & (post[near] == post[at]) & (np.abs(offsets) <= reach[at])
         word = ids[np.broadcast_to(at, near.shape)[used]]
         noise = ids[chance.integers(0, len(ids), (len(word), NOISE_WORDS))]
-        others = np.column_stack([ids[near[used]], noise])
-        v, u = inner[:, word], outer[:, others]
-        expected = 1.0 / (1.0 + np.exp(-np.clip((v[:, :, None] * u).sum(axis=0), -30, 30)))
+        others = np.vstack([ids[near[used]], noise.T])
+        v, u = [row[word] for row in inner], [row[others] for row in outer]
+        expected = 1.0 / (1.0 + np.exp(-np.clip(sum(a * b for a, b in zip(v, u)), -30, 30)))
         pull = step * max(1 - first / len(ids), 1e-4) * (wanted - expected)
         # All pairs of a batch pull at once, so the pulls on a very common word are held to those of a few pairs.
-        word_share = _held(word, len(words))
-        other_share = _held(others.ravel(), len(words)).reshape(others.shape)
+        pulled = others.T.ravel()
+        word_share, pulled_share = _held(word, counts), _held(pulled, counts)
         for d in range(size):
-            np.add.at(inner[d], word, (pull * u[d]).sum(axis=1) * word_share)
-            np.add.at(outer[d], others.ravel(), (pull * v[d][:, None] * other_share).ravel())
+            np.add.at(inner[d], word, (pull * u[d]).sum(axis=0) * word_share)
+            np.add.at(outer[d], pulled, (pull * v[d]).T.ravel() * pulled_share)
     uses = np.bincount(ids, minlength=len(words))
     return pd.DataFrame({"word": words, "n": uses, "vector": list(inner.T), "context": list(outer.T)})
 
@@ -88,6 +92,15 @@ def _list_key(tokens: str) -> Column:
     return F.unhex(F.md5(F.concat_ws(" ", F.size(tokens).cast("string"), F.col(tokens)).cast("binary")))
 
 
+def one_task_each(dealt: DataFrame, shards: int) -> DataFrame:
+    """The same rows with each shard in a task of its own: it holds little data but makes much work.
+
+    A hash would put several shards into some tasks and none into others. Shards are of like size, so
+    with two ranges for each, some range ends in every shard.
+    """
+    return dealt.repartitionByRange(2 * shards, "shard")
+
+
 class WordVectorModel(Model, MLWritable, MLReadable):
     """Learned word vectors; adds to each row the mean of its tokens' vectors, where unknown tokens count as zero."""
 
@@ -154,10 +167,11 @@ class WordVectors(Estimator):
     def _fit(self, dataset: DataFrame) -> WordVectorModel:
         size, window, step, seed = self.vector_size, self.window_size, self.step_size, self.seed
         posts = dataset.select(F.col(self.tokens).alias("post")).where(F.size("post") > 0)
-        uses = posts.agg(F.sum(F.size("post"))).first()[0] or 0
+        posts = posts.groupBy("post").count().checkpoint()  # splitting texts takes long, so it is done once
+        uses = posts.agg(F.sum(F.size("post") * F.col("count"))).first()[0] or 0
         shards = -(-uses // SHARD_TOKENS) or 1
         # Copies of a post are numbered, so that many of them are dealt out like different posts.
-        copies = posts.groupBy("post").count().select("post", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
+        copies = posts.select("post", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
         place = F.xxhash64(F.lit(seed), "copy", "post")
         dealt = copies.select("post", place.alias("place"), F.pmod(place, F.lit(shards)).alias("shard"))
 
@@ -172,7 +186,7 @@ class WordVectors(Estimator):
         parts = trained(dealt.where("shard = 0"), None).checkpoint()
         if shards > 1:
             start = parts.where(F.col("n") >= COMMON_USES).orderBy("word").toPandas()
-            others = dealt.where("shard > 0").repartition(shards, "shard")  # little data but much work, so not to be coalesced
+            others = one_task_each(dealt.where("shard > 0"), shards)
             parts = parts.unionByName(trained(others, start))
         sums = [F.sum(F.rint(F.col("vector")[i] * F.col("n") * GRID).cast("bigint")) for i in range(size)]
         vector = F.array(*(F.rint(s / F.sum("n")) / GRID for s in sums))

@@ -22,6 +22,13 @@ def test_every_word_gets_a_vector_whatever_the_number_of_shards(spark, monkeypat
     assert np.isfinite(list(found[0].values())).all()
 
 
+def test_no_task_trains_two_shards(spark):
+    place = F.xxhash64("id")
+    dealt = spark.range(20_000).select(F.pmod(place, F.lit(40)).alias("shard"), place.alias("place"))
+    tasks = word_vectors.one_task_each(dealt, 40).groupBy(F.spark_partition_id()).agg(F.count_distinct("shard").alias("n"))
+    assert [r.n for r in tasks.collect()] == [1] * 40
+
+
 def test_vectors_stay_small_however_common_a_word_is():
     posts = [np.array(["a", "a", "b", "a", f"c{i % 3}"], dtype=object) for i in range(40_000)]
     trained = train_shard(posts, size=3, window=5, step=0.025, seed=1)
