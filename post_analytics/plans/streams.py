@@ -21,9 +21,7 @@ from post_analytics.plans.sql_fragments import CELLS3, STATUS_POSTS
 from post_analytics.plans.training import consolidated_posts, fit_tree, log_metrics, outcome_metrics, train_linear, train_tree
 from post_analytics.session import scratch_path
 from post_analytics.sources.archive import (
-    LEGACY_COLUMNS,
-    compact,
-    posts_to_consolidated,
+    join_archives,
     read_consolidated_table,
     read_legacy_window_folders,
 )
@@ -60,13 +58,19 @@ def status_stream_read(
     return read_output(spark, run.table, jobs.status_rows(lines).schema)
 
 
+def _archive(lines: DataFrame, run: Run) -> None:
+    """Archive landed lines. A run over what has landed meets many windows, and writes one file for each of them."""
+    files = 1 if run.trigger == UNTIL_DONE else 8
+    run_to_end(jobs.start_archive(lines, run.table, run.checkpoint, run.trigger, files_per_window=files))
+
+
 def archive_stream(
     spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None, continuous: bool = False
 ) -> DataFrame:
     """The post archive written by the streaming archiver from landed lines."""
     run = _run(spark, "archive-stream", table, checkpoint, continuous)
     lines = stream_table(spark, data_dir, "status_lines")
-    run_to_end(jobs.start_archive(lines, run.table, run.checkpoint, run.trigger))
+    _archive(lines, run)
     schema = jobs.archive_rows(lines).schema
     return read_output(spark, run.table, schema).select(*schema.fieldNames())
 
@@ -91,7 +95,7 @@ def train_on_archives(
     its rows with their ``split`` and, on the test side, the ``prediction``.
     """
     spark = streamed.sparkSession
-    compact(posts_to_consolidated(streamed).unionByName(legacy.select(*LEGACY_COLUMNS)), consolidated, max_files)
+    join_archives(streamed, legacy, consolidated, max_files)
     sided = sampling.with_side(with_label(read_consolidated_table(spark, consolidated)), (0.7, 0.3), seed=seed, out="split")
     model = fit_tree(sided.where("split = 'train'"), seed)
     models.save_model(model, model_path)
@@ -121,7 +125,7 @@ def archive_to_model(
     """
     run = _run(spark, "archive-stream", table, checkpoint, False)
     lines = stream_landed_text(spark, landed) if landed else stream_table(spark, data_dir, "status_lines")
-    run_to_end(jobs.start_archive(lines, run.table, run.checkpoint, run.trigger))
+    _archive(lines, run)
     streamed = read_output(spark, run.table, jobs.archive_rows(lines).schema)
     legacy = read_legacy_window_folders(spark, windows) if windows else read_archive_windows(spark, data_dir)
     consolidated = consolidated or scratch_path(spark, "consolidated")

@@ -75,6 +75,16 @@ def compact(df: DataFrame, target: str, max_files: int = 100) -> int:
     return df.sparkSession.read.parquet(target).count()
 
 
+def join_archives(streamed: DataFrame, legacy: DataFrame, target: str, max_files: int = 100) -> int:
+    """Write post records and legacy archive rows to one consolidated table; see :func:`compact`.
+
+    A streamed archive has a small file for every window. Merged as they come, those would fill most
+    files and leave all legacy rows to the few others, so rows are dealt out evenly first.
+    """
+    joined = posts_to_consolidated(streamed).unionByName(legacy.select(*LEGACY_COLUMNS))
+    return compact(joined.hint("rebalance"), target, max_files)
+
+
 def replace_table(spark: SparkSession, made: str, target: str) -> str | None:
     """Put the finished table ``made`` in the place of ``target`` by renaming, on one file system.
 

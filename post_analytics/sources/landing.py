@@ -51,7 +51,9 @@ def with_parsed(
     The line is read as the only element of an array, which shows any text after the object.
     """
     listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), ArrayType(schema), STRICT_JSON)
-    return lines.withColumn(out, F.when(F.size(listed) == 1, F.get(listed, 0)))
+    # Spark parses a plain column again for every use of it in a filter, but a generated one only once.
+    parsed = lines.select("*", F.explode(F.array(listed)).alias("__listed"))
+    return parsed.withColumn(out, F.when(F.size("__listed") == 1, F.get("__listed", 0))).drop("__listed")
 
 
 def is_status(parsed: str = "status") -> Column:

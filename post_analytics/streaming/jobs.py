@@ -60,13 +60,14 @@ def start_archive(
     Rows are hash-partitioned on (window, a hash of
     the id modulo ``files_per_window``): each micro-batch then writes at most
     that many files per window, and the current window, which holds most of
-    a batch, is still written by that many tasks. With None, each input task writes
-    its own file for every window it meets.
+    a batch, is still written by that many tasks. A backlog is spread over many windows, so
+    one file for each keeps the archive small. Posts without a time have no window and are dealt
+    out over all tasks. With None, each input task writes its own file for every window it meets.
     """
     rows = archive_rows(lines)
     if files_per_window:
         n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64("id"), F.lit(files_per_window))
+        salt = F.pmod(F.xxhash64("id"), F.when(F.col("window_end_ms").isNull(), n).otherwise(files_per_window))
         rows = rows.repartition(n, F.col("window_end_ms"), salt)
     return start_files(rows, path, checkpoint, trigger, partition_by=("window_end_ms",))
 

@@ -5,7 +5,7 @@ import pytest
 
 from post_analytics.plans.archive import backfill_posts, consolidate
 from post_analytics.schemas import LEGACY_WINDOW
-from post_analytics.sources.archive import read_legacy_window_folders, read_window_archive
+from post_analytics.sources.archive import join_archives, legacy_windows_to_posts, read_legacy_window_folders, read_window_archive
 from tests.rows import status, statuses
 
 
@@ -89,3 +89,17 @@ def test_read_consolidated_table_as_posts(spark, scratch):
     posts = read_consolidated_table(spark, target)
     assert posts.columns == ["user_id", "id", "text", "location", "has_media", "created_at"]
     assert posts.count() == 4 and posts.where("created_at IS NULL").count() == 4
+
+
+def test_many_small_streamed_files_do_not_crowd_out_legacy_rows(spark, scratch):
+    rows = [(300000, 1, i, "a", (1.0, 2.0), True) for i in range(1000)]
+    legacy = spark.createDataFrame(rows, LEGACY_WINDOW).repartition(2)
+    streamed = legacy_windows_to_posts(spark.createDataFrame(rows[:40], LEGACY_WINDOW).repartition(40))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # it would put this little data into one file
+    spark.conf.set(merging, "false")
+    try:
+        assert join_archives(streamed, legacy, f"{scratch}/joined", max_files=4) == 1040
+    finally:
+        spark.conf.unset(merging)
+    files = spark.read.parquet(f"{scratch}/joined").groupBy("_metadata.file_name").count().collect()
+    assert len(files) == 4 and max(r["count"] for r in files) < 400

@@ -82,3 +82,8 @@ def test_times_out_of_range_are_no_times(spark):
     line = '{"id":1,"user":{"id":2},"timestamp_ms":"9223372036854775807"}'
     lines = spark.createDataFrame([("p", 1, line)], "path string, line_no long, value string")
     assert [r.created_at for r in lines_to_posts(lines).collect()] == [None]
+
+
+def test_lines_are_parsed_once_however_many_fields_are_used(spark):
+    for rows in (lines_to_posts(_lines(spark)), parse_status_lines(_lines(spark)), reject_status_lines(_lines(spark))):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("from_json") == 1

@@ -150,6 +150,17 @@ def test_archive_stream_with_bounded_files_per_window(spark, scratch):
     assert spark.read.parquet(out).count() == 200
 
 
+def test_a_backlog_is_archived_as_one_file_per_window(spark, scratch):
+    rows = [
+        ("p", i, f'{{"id":{i},"user":{{"id":1}},"timestamp_ms":"{BASE_MS + i * 10_000}","coordinates":{{"coordinates":[1.0,2.0]}}}}')
+        for i in range(90)
+    ]
+    lines = spark.createDataFrame(rows, "path string, line_no long, value string")
+    lines.repartition(4).write.parquet(f"{scratch}/status_lines.parquet")
+    stored = streams.archive_stream(spark, scratch, f"{scratch}/archive", f"{scratch}/ckpt")
+    assert stored.count() == 90 and len(stored.inputFiles()) == 3
+
+
 def test_archive_stream_keeps_located_posts_without_a_time(spark, scratch):
     lines = [("p", 1, '{"id":1,"user":{"id":1},"coordinates":{"coordinates":[1.0,2.0]}}')]
     spark.createDataFrame(lines, "path string, line_no long, value string").write.parquet(f"{scratch}/status_lines.parquet")
